@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipscope.operators import aggregates as A
+from tipscope.operators import clusters as K
+from tipscope.operators import model as M
 from tipscope.operators import quality as Q
 from tipscope.operators.lookup import (
     lookup_misses as anti_lookup,
@@ -279,3 +281,16 @@ def tipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("histogram").alias("section"), F.col("bin").alias("item"), F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("double").alias("value"), "lower", "upper", F.col("frequency").alias("count"))
     return top.unionByName(boroughs).unionByName(histogram)
+
+
+# Model and clusters ----------------------------------------------------------------
+
+def tip_pct_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median tip percentage per zone and hour, with zone and global fallbacks, from every clean trip."""
+    return M.train_tip_model(jobs.clean_trips(spark, _dataset(data_dir)))
+
+
+def zone_tip_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones grouped by the shape of their 24-hour median tip percentage profile."""
+    ds = _dataset(data_dir)
+    return K.zone_profile_clusters(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))

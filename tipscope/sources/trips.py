@@ -105,19 +105,24 @@ def scan_group(spark: SparkSession, group: TripFileGroup, names: Iterable[str])
     return spark.read.schema(T.StructType(fields)).parquet(*group.files)
 
 
-def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids: bool = False,
+def used_fields(group: TripFileGroup) -> T.StructType:
+    """The stored fields of the four used columns that the group's files have."""
+    return T.StructType([f for f in (group.field(n) for n in USED_COLUMNS) if f is not None])
+
+
+def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False) -> DataFrame:
-    """One file group's trips as ``TRIP_SCHEMA`` rows.
+    """Rows of ``df`` (a batch or streaming scan of ``group``'s files) as ``TRIP_SCHEMA``.
 
     With ``drop_invalid_ids`` trips whose id reads below 0 (null and
     unreadable ids read as -1) are dropped. For integer ids the predicate is
     put on the stored column, so it reaches the Parquet scan.
     """
-    df = scan_group(spark, group, USED_COLUMNS)
     id_field, time_field = group.field(PICKUP_ID), group.field(PICKUP_TIME)
     fare_field, tip_field = group.field(FARE), group.field(TIP)
+    integral_id = id_field is not None and isinstance(id_field.dataType, C._INTEGRAL)
 
-    if drop_invalid_ids and id_field is not None and isinstance(id_field.dataType, C._INTEGRAL):
+    if drop_invalid_ids and integral_id:
         df = df.where(F.col(id_field.name) >= 0)
 
     pickup_id = (C.trip_id(id_field.name, id_field.dataType) if id_field is not None
@@ -132,11 +137,17 @@ def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids:
     if with_source:
         cols = [F.lit(group.source).alias("source")] + cols
     out = df.select(*cols)
-    if drop_invalid_ids and not (id_field is not None and isinstance(id_field.dataType, C._INTEGRAL)):
+    if drop_invalid_ids and not integral_id:
         out = out.where(F.col("PULocationID") >= 0)
     return out
 
 
+def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids: bool = False,
+                    with_source: bool = False) -> DataFrame:
+    """Scan one file group, reading the four used columns, as ``TRIP_SCHEMA`` rows."""
+    return normalise_trips(scan_group(spark, group, USED_COLUMNS), group, drop_invalid_ids, with_source)
+
+
 def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
     """``UNION ALL`` of trip frames by column name; repeated rows are kept."""
     return reduce(DataFrame.unionByName, frames)
