@@ -47,3 +47,11 @@ def spark():
 def scratch(tmp_path) -> Path:
     """A fresh folder for files a test writes."""
     return tmp_path
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(spark, tmp_path_factory) -> Path:
+    """The hand-computed dataset of :mod:`tiny_data`, written once per session."""
+    from tiny_data import write_tiny_dataset
+
+    return write_tiny_dataset(spark, tmp_path_factory.mktemp("tiny"))

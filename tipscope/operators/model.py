@@ -22,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipscope.operators.lookup import MAX_BROADCAST_LOOKUP_ROWS, lookup_fits_broadcast
+from tipscope.session import materialize
+
 # Training trips a zone-hour pair (or zone) needs before it gets its own prediction.
 MIN_TRIPS = 20
 
@@ -60,44 +63,51 @@ def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, accuracy: int
     return pairs.unionByName(zones).unionByName(overall)
 
 
-def predict_tip_pct(trips: DataFrame, model: DataFrame) -> DataFrame:
+def predict_tip_pct(trips: DataFrame, model: DataFrame,
+                    max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
     """Add ``predicted_tip_pct`` to trips, from the most specific model level available.
 
     The model has at most one row per zone and hour, so the joins keep the
-    trips' row count; the single global row is a scalar subquery.
+    trips' row count. The model is broadcast (no shuffle of the trips, so a
+    busy zone does not land in one task) when its row count is within
+    ``max_broadcast_rows``, and joined by the planner otherwise. The single
+    global row is fetched once.
     """
     pair = model.where(F.col("level") == "zone_hour").select(
         "PULocationID", "pickup_hour", F.col("predicted_tip_pct").alias("_pair"))
     zone = model.where(F.col("level") == "zone").select("PULocationID", F.col("predicted_tip_pct").alias("_zone"))
-    overall = model.where(F.col("level") == "global").select("predicted_tip_pct").scalar()
+    overall = model.where(F.col("level") == "global").select("predicted_tip_pct").first()[0]
+    if lookup_fits_broadcast(model, max_broadcast_rows):
+        pair, zone = F.broadcast(pair), F.broadcast(zone)
     return (
         trips.join(pair, ["PULocationID", "pickup_hour"], "left")
         .join(zone, "PULocationID", "left")
-        .withColumn("predicted_tip_pct", F.coalesce("_pair", "_zone", overall))
+        .withColumn("predicted_tip_pct", F.coalesce("_pair", "_zone", F.lit(overall)))
         .drop("_pair", "_zone")
     )
 
 
 def split_by_hash(trips: DataFrame, test_percent: int = 20, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train/test split of trips by a hash of all their columns and a row tag.
+    """Deterministic train/test split of trips by a hash of their values.
 
-    Repeated rows are told apart by ``monotonically_increasing_id`` before
-    hashing, so each copy lands in either part independently.
+    Repeated rows hash alike and land in the same part, so a copied trip
+    never appears on both sides; the split does not depend on partitioning.
     """
-    tagged = trips.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id(),
-                                                          *trips.columns), F.lit(100)))
-    test = tagged.where(F.col("_bucket") < test_percent).drop("_bucket")
-    train = tagged.where(F.col("_bucket") >= test_percent).drop("_bucket")
-    return train, test
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *trips.columns), F.lit(100))
+    return trips.where(bucket >= test_percent), trips.where(bucket < test_percent)
 
 
 def evaluate_tip_model(train: DataFrame, test: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
-    """Mean absolute error on ``test`` of the model and of the global-median baseline."""
-    model = train_tip_model(train, min_trips)
+    """Mean absolute error on ``test`` of the model and of the global-median baseline.
+
+    The model is trained once and checkpointed (it is small), so scoring reads
+    it instead of aggregating the training trips again.
+    """
+    model = materialize(train_tip_model(train, min_trips))
     scored = predict_tip_pct(test.where(~F.isnan("tip_pct")), model)
-    baseline = model.where(F.col("level") == "global").select("predicted_tip_pct").scalar()
+    baseline = model.where(F.col("level") == "global").select("predicted_tip_pct").first()[0]
     return scored.agg(
         F.avg(F.abs(F.col("tip_pct") - F.col("predicted_tip_pct"))).alias("model_mae"),
-        F.avg(F.abs(F.col("tip_pct") - baseline)).alias("baseline_mae"),
+        F.avg(F.abs(F.col("tip_pct") - F.lit(baseline))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("test_trips"),
     )

@@ -10,9 +10,9 @@ merge, with no global sort.
 
 A full ranking needs every row's position. Instead of one window over all
 rows (which Spark runs in a single task), :func:`with_position` range-
-partitions the rows by the order, numbers rows inside each range, and adds
-the number of rows in all earlier ranges. Only one count per partition
-travels to the offsets, so no task holds more than one range.
+partitions the rows by the order, sorts and numbers rows inside each range,
+and adds the number of rows in all earlier ranges. Only one count per
+partition travels to the offsets, so no task holds more than one range.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipscope.session import materialize
+
 
 def tip_order(value: str = "avg_tip_pct", key: str = "PULocationID") -> list[Column]:
     """Sort keys: value descending (NaN first), then key ascending."""
@@ -43,20 +45,31 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank",
     """Add the 1-based position of each row under ``order`` (a total order).
 
     Positions run from 1 to the row count without gaps. The rows are
-    range-partitioned by ``order``; partitions hold consecutive ranges in
-    order, so a row's position is its number inside its partition plus the
-    sizes of all earlier partitions.
+    range-partitioned by ``order`` and sorted inside each partition, so
+    partitions hold consecutive ranges in order and a row's position is its
+    index inside its partition plus the sizes of all earlier partitions.
+
+    The numbered rows are checkpointed once: partition bounds come from
+    sampling, so the sizes and the rows they offset must come from the same
+    materialised partitioning rather than from two evaluations of the plan.
+    The offsets table has one row per partition, so broadcasting it is safe.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
-    sizes = local.groupBy("_slice").agg(F.max("_local").alias("_size"))
+    # monotonically_increasing_id is (partition index << 33) + index within the
+    # partition; evaluated right after the sort, the low bits count rows in order.
+    numbered = materialize(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id"))
+    )
+    local = F.col("_id") - F.shiftleft(F.col("_slice").cast("long"), 33) + F.lit(1)
+    sizes = numbered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_slice")
-        .select(*[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+        numbered.join(F.broadcast(offsets), "_slice")
+        .select(*[F.col(c) for c in df.columns], (F.col("_offset") + local).cast("int").alias(name))
     )
 
 

@@ -41,16 +41,19 @@ def tip_histogram(zones: DataFrame, bins: int = HISTOGRAM_BINS, value: str = "av
     returned, empty ones with frequency 0; there are no rows when no value
     remains. Columns: ``bin, lower, upper, frequency``.
 
-    The minimum and maximum are scalar subqueries, evaluated once; values are
-    then binned where they lie and only per-bin counts are shuffled.
+    The minimum and maximum come from one aggregation (a single row reaches
+    the driver); values are then binned where they lie and only per-bin
+    counts are shuffled. ``zones`` is read twice, so pass a materialised
+    table when it is expensive to compute.
     """
     v = F.col(value)
     values = zones.where(_finite(v)).select(v.cast("double").alias("v"))
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo0, hi0 = stats.select("lo").scalar(), stats.select("hi").scalar()
-    same = lo0 == hi0
-    lo = F.when(same, lo0 - F.lit(0.5)).otherwise(lo0)
-    hi = F.when(same, hi0 + F.lit(0.5)).otherwise(hi0)
+    lo0, hi0 = values.agg(F.min("v"), F.max("v")).first()
+    if lo0 is None:
+        return zones.sparkSession.createDataFrame([], "bin INT, lower DOUBLE, upper DOUBLE, frequency BIGINT")
+    if lo0 == hi0:
+        lo0, hi0 = lo0 - 0.5, hi0 + 0.5
+    lo, hi = F.lit(lo0), F.lit(hi0)
     width = (hi - lo) / F.lit(bins)
 
     guess = F.least(F.greatest(F.floor((F.col("v") - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
@@ -67,7 +70,6 @@ def tip_histogram(zones: DataFrame, bins: int = HISTOGRAM_BINS, value: str = "av
     edges = zones.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (
         edges.join(counts, "bin", "left")
-        .where(lo0.isNotNull())
         .select(
             "bin",
             (lo + F.col("bin") * width).alias("lower"),

@@ -27,7 +27,7 @@ from tipscope.operators.lookup import (
 from tipscope.operators.ranking import rank_by_tip, top_zones
 from tipscope.operators.report import borough_average, tip_histogram
 from tipscope.plans import jobs
-from tipscope.session import output_path
+from tipscope.session import materialize, output_path
 from tipscope.sources.layout import CURRENT_TRIP_TABLE, TripDataset
 from tipscope.sources.rankings import (
     ZONE_HOUR_SCHEMA,
@@ -131,19 +131,21 @@ def write_zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_tip_ranking_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone by trip-weighted mean tip percentage, with its rank."""
     ds = _dataset(data_dir)
-    return rank_by_tip(A.zone_trip_weighted(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
+    zones = A.zone_trip_weighted(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    return rank_by_tip(materialize(zones))
 
 
 def zone_tip_ranking_hour_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone by mean of hourly mean tip percentages, with its rank."""
     ds = _dataset(data_dir)
-    return rank_by_tip(A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
+    zones = A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    return rank_by_tip(materialize(zones))
 
 
 def rank_shift_between_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's rank under both statistics and how far it moves."""
     ds = _dataset(data_dir)
-    stats = A.zone_statistics(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    stats = materialize(A.zone_statistics(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
     ranked = rank_by_tip(stats.select("PULocationID", "trip_weighted_pct", "hour_balanced_pct"),
                          value="trip_weighted_pct", name="rank_trip_weighted")
     ranked = rank_by_tip(ranked, value="hour_balanced_pct", name="rank_hour_balanced")
@@ -256,7 +258,8 @@ def borough_tip_average_all_zones(spark: SparkSession, data_dir: str) -> DataFra
 def tip_pct_histogram_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of every zone's hour-balanced mean tip percentage."""
     ds = _dataset(data_dir)
-    return tip_histogram(A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
+    zones = materialize(A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
+    return tip_histogram(zones)
 
 
 def tipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
