@@ -70,3 +70,22 @@ def test_results_do_not_depend_on_file_split(spark, tmp_path):
                       jobs.compare_job(spark, ds, str(tmp_path / ("out_" + folder.name)))[0].collect())
 
     assert stats(one) == stats(three)
+
+
+def test_many_files_are_grouped_by_a_spark_job(spark, tmp_path):
+    from tipscope.sources.trips import _schemas_by_spark_job, list_files
+
+    folder = tmp_path / "many"
+    ints = spark.range(60).selectExpr("CAST(id AS INT) AS PULocationID", "10.0 AS fare_amount", "1.0 AS tip_amount")
+    text = spark.range(40).selectExpr("CAST(id AS STRING) AS PULocationID", "10.0 AS fare_amount", "2.0 AS tip_amount")
+    ints.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(folder))
+    text.coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(str(folder))
+    files = list_files(spark, str(folder))
+    assert len(files) == 100
+    grouped = _schemas_by_spark_job(spark, files)
+    assert grouped is not None
+    assert sorted(len(fs) for fs in grouped) == [40, 60]
+    groups = trip_file_groups(spark, {"many": str(folder)})
+    assert sorted(g.field("PULocationID").dataType.simpleString() for g in groups) == ["int", "string"]
+    got = load_trip_batches(spark, {"many": str(folder)})
+    assert got.count() == 100 and got.where("PULocationID >= 0").count() == 100

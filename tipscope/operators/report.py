@@ -28,7 +28,9 @@ def borough_average(zones: DataFrame, with_zone_count: bool = False) -> DataFram
     aggs = [F.avg("avg_tip_pct").alias("avg_tip_pct")]
     if with_zone_count:
         aggs.append(F.count(F.lit(1)).alias("zones"))
-    return kept.groupBy("Borough").agg(*aggs).orderBy(F.col("avg_tip_pct").desc(), F.col("Borough").asc())
+    # One row per borough label, a handful: ordered inside one task, not by a global sort.
+    return (kept.groupBy("Borough").agg(*aggs).coalesce(1)
+            .sortWithinPartitions(F.col("avg_tip_pct").desc(), F.col("Borough").asc()))
 
 
 def tip_histogram(zones: DataFrame, bins: int = HISTOGRAM_BINS, value: str = "avg_tip_pct") -> DataFrame:
@@ -76,5 +78,6 @@ def tip_histogram(zones: DataFrame, bins: int = HISTOGRAM_BINS, value: str = "av
             (lo + (F.col("bin") + 1) * width).alias("upper"),
             F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
         )
-        .orderBy("bin")
+        .coalesce(1)
+        .sortWithinPartitions("bin")
     )

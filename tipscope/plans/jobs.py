@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tipscope.operators.aggregates import (
 )
 from tipscope.operators.cleaning import with_tip_pct
 from tipscope.operators.lookup import attach_zone_labels, dedupe_zones
-from tipscope.operators.ranking import sort_by_tip, top_zones
+from tipscope.operators.ranking import tip_order, top_zones
 from tipscope.session import materialize, output_path
 from tipscope.sources.layout import CURRENT_TRIP_TABLE, TripDataset
 from tipscope.sources.rankings import (
@@ -68,10 +69,18 @@ def clean_zone_lookup(spark: SparkSession, dataset: TripDataset) -> DataFrame:
     return dedupe_zones(scan_zones(spark, dataset.zone_lookup))
 
 
+def clean_inputs(spark: SparkSession, dataset: TripDataset) -> tuple[DataFrame, DataFrame]:
+    """Clean trips and the clean lookup, their files inspected concurrently."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips = pool.submit(clean_trips, spark, dataset)
+        lookup = pool.submit(clean_zone_lookup, spark, dataset)
+        return trips.result(), lookup.result()
+
+
 def enrich_trips(spark: SparkSession, dataset: TripDataset) -> DataFrame:
     """Clean trips labelled with their zone; unknown ids get ``'Unknown'``."""
-    trips = clean_trips(spark, dataset)
-    labelled = attach_zone_labels(trips, clean_zone_lookup(spark, dataset))
+    trips, lookup = clean_inputs(spark, dataset)
+    labelled = attach_zone_labels(trips, lookup)
     return labelled.select("PULocationID", "pickup_hour", "tip_pct", "Borough", "Zone")
 
 
@@ -88,7 +97,8 @@ def publish_ranking(top: DataFrame, csv_path: str, json_path: str) -> DataFrame:
     frame are read from that file.
     """
     write_ranking_json(top, json_path)
-    saved = sort_by_tip(read_ranking_json(top.sparkSession, json_path))
+    # At most k rows: ordered inside one task rather than by a global sort.
+    saved = read_ranking_json(top.sparkSession, json_path).coalesce(1).sortWithinPartitions(*tip_order())
     write_ranking_csv(saved, csv_path)
     return saved
 
@@ -96,14 +106,14 @@ def publish_ranking(top: DataFrame, csv_path: str, json_path: str) -> DataFrame:
 def trip_weighted_job(spark: SparkSession, dataset: TripDataset, base: str | None = None,
                       k: int = TOP_K) -> DataFrame:
     """Job 1: top ``k`` zones by trip-weighted mean tip percentage, written as CSV and JSON."""
-    top = top_zones(zone_trip_weighted(clean_trips(spark, dataset), clean_zone_lookup(spark, dataset)), k)
+    top = top_zones(zone_trip_weighted(*clean_inputs(spark, dataset)), k)
     return publish_ranking(top, *ranking_paths(spark, TRIP_WEIGHTED_OUTPUT, base))
 
 
 def hour_balanced_job(spark: SparkSession, dataset: TripDataset, base: str | None = None,
                       k: int = TOP_K) -> DataFrame:
     """Job 2: top ``k`` zones by mean of hourly mean tip percentages, written as CSV and JSON."""
-    top = top_zones(zone_hour_balanced(clean_trips(spark, dataset), clean_zone_lookup(spark, dataset)), k)
+    top = top_zones(zone_hour_balanced(*clean_inputs(spark, dataset)), k)
     return publish_ranking(top, *ranking_paths(spark, HOUR_BALANCED_OUTPUT, base))
 
 
@@ -114,7 +124,7 @@ def compare_job(spark: SparkSession, dataset: TripDataset, base: str | None = No
     The per-zone table of both statistics is checkpointed once; both top-k
     rankings are written from it. Returns (comparison, job 1 top, job 2 top).
     """
-    stats = materialize(zone_statistics(clean_trips(spark, dataset), clean_zone_lookup(spark, dataset)))
+    stats = materialize(zone_statistics(*clean_inputs(spark, dataset)))
     first = publish_ranking(top_zones(trip_weighted_view(stats), k),
                             *ranking_paths(spark, TRIP_WEIGHTED_OUTPUT, base))
     second = publish_ranking(top_zones(hour_balanced_view(stats), k),

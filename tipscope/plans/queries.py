@@ -110,7 +110,8 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips per pickup id that the zone lookup lacks."""
     ds = _dataset(data_dir)
-    return anti_lookup(A.trips_per_zone(jobs.clean_trips(spark, ds)), jobs.clean_zone_lookup(spark, ds))
+    trips, lookup = jobs.clean_inputs(spark, ds)
+    return anti_lookup(A.trips_per_zone(trips), lookup)
 
 
 # Statistics -------------------------------------------------------------------
@@ -118,7 +119,7 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tip percentage and trips per zone and pickup hour."""
     ds = _dataset(data_dir)
-    return A.zone_hour_stats(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    return A.zone_hour_stats(*jobs.clean_inputs(spark, ds))
 
 
 def write_zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,21 +132,21 @@ def write_zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_tip_ranking_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone by trip-weighted mean tip percentage, with its rank."""
     ds = _dataset(data_dir)
-    zones = A.zone_trip_weighted(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    zones = A.zone_trip_weighted(*jobs.clean_inputs(spark, ds))
     return rank_by_tip(materialize(zones))
 
 
 def zone_tip_ranking_hour_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone by mean of hourly mean tip percentages, with its rank."""
     ds = _dataset(data_dir)
-    zones = A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    zones = A.zone_hour_balanced(*jobs.clean_inputs(spark, ds))
     return rank_by_tip(materialize(zones))
 
 
 def rank_shift_between_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's rank under both statistics and how far it moves."""
     ds = _dataset(data_dir)
-    stats = materialize(A.zone_statistics(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
+    stats = materialize(A.zone_statistics(*jobs.clean_inputs(spark, ds)))
     ranked = rank_by_tip(stats.select("PULocationID", "trip_weighted_pct", "hour_balanced_pct"),
                          value="trip_weighted_pct", name="rank_trip_weighted")
     ranked = rank_by_tip(ranked, value="hour_balanced_pct", name="rank_hour_balanced")
@@ -164,7 +165,7 @@ def hour_of_day_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-weighted mean tip percentage and trips per borough and hour."""
     ds = _dataset(data_dir)
-    return A.borough_hour_stats(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    return A.borough_hour_stats(*jobs.clean_inputs(spark, ds))
 
 
 def zone_tip_pct_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +212,7 @@ def run_by_job_number(spark: SparkSession, data_dir: str, deployment_mode: str =
 def write_ranking_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 1's top 20 written as one CSV file with a header and read back."""
     path = output_path(spark, "ranking_csv")
-    top = top_zones(A.zone_trip_weighted(jobs.clean_trips(spark, _dataset(data_dir)),
-                                         jobs.clean_zone_lookup(spark, _dataset(data_dir))))
+    top = top_zones(A.zone_trip_weighted(*jobs.clean_inputs(spark, _dataset(data_dir))))
     write_ranking_csv(top, path)
     return read_ranking_csv(spark, path)
 
@@ -220,8 +220,7 @@ def write_ranking_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
 def write_ranking_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 2's top 20 written as one JSON Lines file and read back."""
     path = output_path(spark, "ranking_json")
-    top = top_zones(A.zone_hour_balanced(jobs.clean_trips(spark, _dataset(data_dir)),
-                                         jobs.clean_zone_lookup(spark, _dataset(data_dir))))
+    top = top_zones(A.zone_hour_balanced(*jobs.clean_inputs(spark, _dataset(data_dir))))
     write_ranking_json(top, path)
     return read_ranking_json(spark, path)
 
@@ -251,14 +250,14 @@ def tip_pct_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_tip_average_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tip percentage per borough over every zone's hour-balanced mean."""
     ds = _dataset(data_dir)
-    zones = A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    zones = A.zone_hour_balanced(*jobs.clean_inputs(spark, ds))
     return borough_average(zones, with_zone_count=True)
 
 
 def tip_pct_histogram_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of every zone's hour-balanced mean tip percentage."""
     ds = _dataset(data_dir)
-    zones = materialize(A.zone_hour_balanced(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds)))
+    zones = materialize(A.zone_hour_balanced(*jobs.clean_inputs(spark, ds)))
     return tip_histogram(zones)
 
 
@@ -296,4 +295,4 @@ def tip_pct_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_tip_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped by the shape of their 24-hour median tip percentage profile."""
     ds = _dataset(data_dir)
-    return K.zone_profile_clusters(jobs.clean_trips(spark, ds), jobs.clean_zone_lookup(spark, ds))
+    return K.zone_profile_clusters(*jobs.clean_inputs(spark, ds))

@@ -16,6 +16,7 @@ so Parquet column pruning applies), normalises them with the expressions in
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 
 from tipscope.functions import columns as C
 
+log = logging.getLogger(__name__)
+
 # The four stored columns the tipping jobs use, by their usual names.
 PICKUP_ID = "PULocationID"
 PICKUP_TIME = "tpep_pickup_datetime"
@@ -37,9 +40,15 @@ USED_COLUMNS = (PICKUP_ID, PICKUP_TIME, FARE, TIP)
 # Schema of a normalised trip, whatever the batch it came from.
 TRIP_SCHEMA = "PULocationID BIGINT, pickup_hour INT, fare_amount DOUBLE, tip_amount DOUBLE"
 
-# How many footers are read at once when a batch folder holds many files.
+# How many footers the driver reads at once.
 _FOOTER_READERS = 16
 
+# Batches with more files than this have their footers read by a Spark job.
+_DRIVER_FOOTER_LIMIT = 64
+
+# Files whose footers one task of that job reads.
+_FILES_PER_FOOTER_TASK = 256
+
 
 @dataclass(frozen=True)
 class TripFileGroup:
@@ -62,33 +71,110 @@ def _as_paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Every Parquet data file under ``paths``, sorted, listed by Spark's file index.
+
+    A placeholder schema is given so that listing reads no footer.
+    """
+    return sorted(spark.read.schema("_listing_only INT").parquet(*_as_paths(paths)).inputFiles())
+
+
+def _footer_fingerprint_reader():
+    """A mapInPandas body hashing each file's footer schema, run on executors.
+
+    It is built inside a function and imports what it needs when it runs, so
+    it is shipped by value and executors need nothing of this package.
+    """
+
+    def read(batches):
+        import hashlib
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            prints = []
+            for path in batch["path"]:
+                # Arrow names the object-store schemes Hadoop calls s3a and s3n plain s3.
+                uri = "s3://" + path[6:] if path.startswith(("s3a://", "s3n://")) else path
+                fs, inner = pafs.FileSystem.from_uri(uri)
+                schema = pq.read_schema(inner, filesystem=fs)
+                spark_schema = (schema.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+                text = schema.remove_metadata().to_string(show_field_metadata=False) + "\n" + spark_schema.decode()
+                prints.append(hashlib.sha256(text.encode()).hexdigest())
+            yield pd.DataFrame({"path": batch["path"], "fingerprint": prints})
+
+    return read
+
+
+def _schemas_by_spark_job(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], T.StructType] | None:
+    """Group ``files`` by footer schema with one Spark job; None if Arrow cannot open them.
+
+    Executors read the footers (metadata only) and the files are grouped by a
+    hash of their schema; Spark then infers the schema of one file per group.
+    """
+    try:
+        listed = spark.createDataFrame([(f,) for f in files], "path STRING")
+        tasks = max(1, min(len(files) // _FILES_PER_FOOTER_TASK + 1, 10_000))
+        grouped = (
+            listed.repartition(tasks)
+            .mapInPandas(_footer_fingerprint_reader(), "path STRING, fingerprint STRING")
+            .groupBy("fingerprint")
+            .agg(F.sort_array(F.collect_list("path")).alias("files"))
+            .collect()
+        )
+    except Exception as error:
+        log.info("reading footers from the driver instead of a Spark job: %s", error)
+        return None
+    with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda row: spark.read.parquet(row.files[0]).schema, grouped))
+    return {tuple(row.files): schema for row, schema in zip(grouped, schemas)}
+
+
+def _schemas_from_driver(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], T.StructType]:
+    """Group ``files`` by schema, inferring each file's schema from the driver."""
+    with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
+        found = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    by_schema: dict[str, list[str]] = {}
+    kept: dict[str, T.StructType] = {}
+    for f, schema in zip(files, found):
+        key = schema.json()
+        by_schema.setdefault(key, []).append(f)
+        kept[key] = schema
+    return {tuple(fs): kept[k] for k, fs in by_schema.items()}
+
+
+def _batch_groups(spark: SparkSession, source: str, paths: str | Sequence[str]) -> list[TripFileGroup]:
+    files = list_files(spark, paths)
+    if not files:
+        # Let Spark report the empty input the way it reports any unreadable path.
+        spark.read.parquet(*_as_paths(paths))
+        raise ValueError(f"trip batch {source!r} holds no Parquet files")
+    if len(files) == 1:
+        schemas = {tuple(files): spark.read.parquet(files[0]).schema}
+    else:
+        schemas = None
+        if len(files) > _DRIVER_FOOTER_LIMIT:
+            schemas = _schemas_by_spark_job(spark, files)
+        if schemas is None:
+            schemas = _schemas_from_driver(spark, files)
+    return [TripFileGroup(source, schema, fs) for fs, schema in sorted(schemas.items())]
+
+
 def trip_file_groups(spark: SparkSession, batches: Mapping[str, str | Sequence[str]]) -> list[TripFileGroup]:
     """List every Parquet file of each batch and group the files by schema.
 
     ``batches`` maps a batch name (reported as ``source``) to a file, folder or
-    glob, or a list of them. Listing uses Spark's file index; each file's
-    footer is then read once (metadata only, several at a time), because the
-    types may change from one file to the next inside a folder.
+    glob, or a list of them. Listing uses Spark's file index. Each file's
+    footer is then read (metadata only), because the types may change from one
+    file to the next inside a folder: from the driver, several at a time, for
+    a few files, and by a Spark job over the file list for many. Batches are
+    inspected concurrently.
     """
-    groups: list[TripFileGroup] = []
-    for source, paths in batches.items():
-        listed = spark.read.parquet(*_as_paths(paths))
-        files = sorted(listed.inputFiles())
-        if len(files) <= 1:
-            schemas = {tuple(files): listed.schema}
-        else:
-            with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
-                found = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
-            by_schema: dict[str, list[str]] = {}
-            kept: dict[str, T.StructType] = {}
-            for f, s in zip(files, found):
-                key = s.json()
-                by_schema.setdefault(key, []).append(f)
-                kept[key] = s
-            schemas = {tuple(fs): kept[k] for k, fs in by_schema.items()}
-        for fs, schema in schemas.items():
-            groups.append(TripFileGroup(source, schema, fs))
-    return groups
+    with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
+        per_batch = list(pool.map(lambda item: _batch_groups(spark, *item), batches.items()))
+    return [g for groups in per_batch for g in groups]
 
 
 def scan_group(spark: SparkSession, group: TripFileGroup, names: Iterable[str]) -> DataFrame:
