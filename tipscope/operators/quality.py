@@ -88,43 +88,41 @@ def parse_pickup_ids(spark: SparkSession, batches: Batches) -> DataFrame:
 def _group_checks(spark: SparkSession, group: TripFileGroup, lookup_ids: DataFrame) -> DataFrame:
     """Check counts of one file group as (source, check, rows) rows."""
     stored = scan_group(spark, group, [f.name for f in group.schema.fields])
-    # One row per distinct stored row with its multiplicity; repeats and every
-    # other check are weighted sums over it.
-    distinct = stored.groupBy(*[F.col(f.name) for f in group.schema.fields]).agg(F.count(F.lit(1)).alias("_n"))
-
     id_f, time_f, fare_f, tip_f = (group.field(n) for n in USED_COLUMNS)
-    n = F.col("_n")
     read_id = C.trip_id(id_f.name, id_f.dataType) if id_f else F.lit(C.UNREADABLE).cast("long")
+    # One row per distinct stored row with its multiplicity (map-side combined,
+    # so a row repeated many times costs one row per task in the shuffle). The
+    # lookup is unique by id, so labelling the distinct rows keeps their count;
+    # every check is then a weighted sum in a single aggregation.
+    distinct = (
+        stored.groupBy(*[F.col(f.name) for f in group.schema.fields]).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_read_id", read_id)
+        .join(lookup_ids, F.col("_read_id") == F.col("_known_id"), "left")
+    )
+
+    n = F.col("_n")
     hour = C.pickup_hour(time_f.name, time_f.dataType) if time_f else F.lit(C.UNREADABLE)
     no = F.lit(False)
     fare = F.col(fare_f.name) if fare_f else None
     is_float_fare = fare_f is not None and isinstance(fare_f.dataType, (T.FloatType, T.DoubleType))
 
     def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
+        return F.coalesce(F.sum(F.when(cond, n).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
     flags = distinct.agg(
-        F.sum(n).cast("long").alias("rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
         weighted(F.col(id_f.name).isNull() if id_f else F.lit(True)).alias("null_pickup_id"),
-        weighted(read_id < 0).alias("invalid_pickup_id"),
+        weighted(F.col("_read_id") < 0).alias("invalid_pickup_id"),
         weighted(hour == C.UNREADABLE).alias("unknown_pickup_hour"),
         weighted(fare.isNull() if fare_f else F.lit(True)).alias("null_fare"),
         weighted(F.isnan(fare) if is_float_fare else no).alias("nan_fare"),
         weighted(fare <= 0 if fare_f else no).alias("nonpositive_fare"),
         weighted(F.col(tip_f.name).isNull() if tip_f else F.lit(True)).alias("null_tip"),
-        F.sum(n - F.lit(1)).cast("long").alias("repeated_row"),
-    )
-    misses = (
-        distinct.where(read_id >= 0)
-        .groupBy(read_id.alias("PULocationID")).agg(F.sum(n).alias("trips"))
-        .join(lookup_ids, "PULocationID", "left_anti")
-        .agg(F.sum("trips").cast("long").alias("lookup_miss"))
+        weighted((F.col("_read_id") >= 0) & F.col("_known_id").isNull()).alias("lookup_miss"),
+        F.coalesce(F.sum(n - F.lit(1)), F.lit(0)).cast("long").alias("repeated_row"),
     )
-    names = [c for c in QUALITY_CHECKS if c != "lookup_miss"]
-    long_flags = flags.unpivot([], names, "check", "rows")
-    long_misses = misses.unpivot([], ["lookup_miss"], "check", "rows")
-    return long_flags.unionByName(long_misses).select(
-        F.lit(group.source).alias("source"), "check", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    return flags.unpivot([], list(QUALITY_CHECKS), "check", "rows").select(
+        F.lit(group.source).alias("source"), "check", F.col("rows").cast("long").alias("rows")
     )
 
 
@@ -136,7 +134,7 @@ def trip_quality_report(spark: SparkSession, batches: Batches, lookup: DataFrame
     tested before any null is replaced; ``repeated_row`` is rows minus
     distinct rows over all stored columns, nulls equal.
     """
-    lookup_ids = lookup.select(F.col("LocationID").alias("PULocationID"))
+    lookup_ids = lookup.select(F.col("LocationID").alias("_known_id"))
     parts = [_group_checks(spark, g, lookup_ids) for g in trip_file_groups(spark, batches)]
     return reduce(DataFrame.unionByName, parts).groupBy("source", "check").agg(F.sum("rows").cast("long").alias("rows"))
 
