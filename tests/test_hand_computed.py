@@ -168,3 +168,20 @@ def test_report_sections(spark, tiny_dir):
     assert [r.label for r in sorted(sections["top_zone"], key=lambda r: r.item)][:3] == ["Outside", "Unknown",
                                                                                          "Beta Two"]
     assert len(sections["histogram"]) == 20
+
+
+def test_cached_zone_hours_keep_values_and_feed_a_roll_up(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from tipscope.operators.aggregates import cache_zone_hours
+
+    table = Q.zone_hour_tip_stats(spark, str(tiny_dir))
+    cached = cache_zone_hours(table, partitions=3)
+    try:
+        assert cached.rdd.getNumPartitions() == 3
+        _rows_equal(sorted(map(tuple, cached.collect()), key=str), sorted(map(tuple, table.collect()), key=str))
+        rolled = cached.groupBy("PULocationID").agg(F.avg("avg_tip_pct").alias("hb")).collect()
+        got = {r.PULocationID: r.hb for r in rolled}
+        assert got[1] == pytest.approx(10.0) and got[2] == pytest.approx(13.0)
+    finally:
+        cached.unpersist()

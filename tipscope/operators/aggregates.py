@@ -19,6 +19,7 @@ lookup never meets row-level trips here.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,18 @@ def zone_hour_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return labelled.select(*ZONE_KEYS, "pickup_hour", "avg_tip_pct", "count")
 
 
+def cache_zone_hours(zone_hour: DataFrame, partitions: int = 8) -> DataFrame:
+    """Hash-partition a zone-hour table by zone and keep it in memory and on disk.
+
+    For a zone-hour table with several consumers: each zone's hours land in
+    one partition, so rolling hours up to zones needs no further shuffle, and
+    the table is computed once. Values are unchanged. A cached partition lost
+    with its executor is recomputed from the plan; use
+    :func:`tipscope.session.materialize` to cut the plan instead.
+    """
+    return zone_hour.repartition(partitions, "PULocationID").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def zone_trip_weighted(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Mean tip percentage over each zone's trips; ``count`` is trips.
 
