@@ -185,3 +185,15 @@ def test_cached_zone_hours_keep_values_and_feed_a_roll_up(spark, tiny_dir):
         assert got[1] == pytest.approx(10.0) and got[2] == pytest.approx(13.0)
     finally:
         cached.unpersist()
+
+
+def test_card_payment_tips_beside_all_trips(spark):
+    from tipscope.operators.aggregates import card_payment_zone_tips
+
+    # Zone 1: two card trips at 20 % and 10 %, one cash trip at 0 %, one trip of unknown payment at 30 %.
+    rows = [(1, 1, 20.0), (1, 1, 10.0), (1, 2, 0.0), (1, None, 30.0), (7, 2, 0.0)]
+    trips = spark.createDataFrame(rows, "PULocationID BIGINT, payment_type BIGINT, tip_pct DOUBLE")
+    lookup = spark.createDataFrame([(1, "Queens", "Alpha")], "LocationID BIGINT, Borough STRING, Zone STRING")
+    got = {r.PULocationID: tuple(r) for r in card_payment_zone_tips(trips, lookup).collect()}
+    assert got[1] == (1, "Queens", "Alpha", 4, 2, 0.5, 15.0, 15.0)
+    assert got[7] == (7, "Unknown", "Unknown", 1, 0, 0.0, 0.0, None)

@@ -50,6 +50,7 @@ CASES = {
     "borough_tip_average_all_zones": (Q.borough_tip_average_all_zones, R.BOROUGH_TIP_AVERAGE_ALL_ZONES_SQL, True),
     "tip_pct_histogram": (Q.tip_pct_histogram, R.TIP_PCT_HISTOGRAM_SQL, True),
     "tip_pct_histogram_all_zones": (Q.tip_pct_histogram_all_zones, R.TIP_PCT_HISTOGRAM_ALL_ZONES_SQL, True),
+    "card_payment_zone_tips": (Q.card_payment_zone_tips, R.CARD_PAYMENT_ZONE_TIPS_SQL, False),
 }
 
 

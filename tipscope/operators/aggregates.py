@@ -169,3 +169,30 @@ def zone_tip_pct_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFram
         F.count(F.lit(1)).alias("trips"), q.alias("q")
     ).select("PULocationID", "trips", F.col("q")[0].alias("p50_tip_pct"),
              F.col("q")[1].alias("p90_tip_pct"))
+
+
+# Stored payment type of a card payment.
+CARD_PAYMENT = 1
+
+
+def card_payment_zone_tips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Tipping per zone over card payments beside the mean over all trips.
+
+    Cash tips are recorded as 0, so a zone where many riders pay cash looks
+    stingy in the all-trip mean. ``trips`` are clean trips with a
+    ``payment_type`` column (null where the batch does not store it). One row
+    per zone: ``trips``, ``card_trips`` (payment type 1), ``card_share``,
+    ``avg_tip_pct`` over all trips and ``card_avg_tip_pct`` over card trips
+    (null when there are none). One aggregation with map-side combining.
+    """
+    card = F.col("payment_type") == F.lit(CARD_PAYMENT)
+    zones = trips.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(card, F.lit(1))).alias("card_trips"),
+        F.avg("tip_pct").alias("avg_tip_pct"),
+        F.avg(F.when(card, F.col("tip_pct"))).alias("card_avg_tip_pct"),
+    )
+    return join_zone_labels(zones, lookup).select(
+        *ZONE_KEYS, "trips", "card_trips", (F.col("card_trips") / F.col("trips")).alias("card_share"),
+        "avg_tip_pct", "card_avg_tip_pct",
+    )

@@ -59,6 +59,12 @@ def clean_trips(spark: SparkSession, dataset: TripDataset) -> DataFrame:
     return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True))
 
 
+def clean_trips_with_payment(spark: SparkSession, dataset: TripDataset) -> DataFrame:
+    """:func:`clean_trips` plus ``payment_type`` (BIGINT; null where a batch does not store it)."""
+    trips = load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, extra={"payment_type": "bigint"})
+    return with_tip_pct(trips)
+
+
 def single_file_trips(spark: SparkSession, dataset: TripDataset, batch: str = CURRENT_TRIP_TABLE) -> DataFrame:
     """One current-format batch with every row kept (null id -1, negatives stay), ``tip_pct`` added."""
     return with_tip_pct(load_single_file_trips(spark, dataset.trip_batches[batch]))

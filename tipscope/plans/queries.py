@@ -8,6 +8,8 @@ session's output folder (:mod:`tipscope.session`), replacing earlier output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,6 +170,15 @@ def borough_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.borough_hour_stats(*jobs.clean_inputs(spark, ds))
 
 
+def card_payment_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the mean tip percentage over card payments beside the mean over all trips."""
+    ds = _dataset(data_dir)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips = pool.submit(jobs.clean_trips_with_payment, spark, ds)
+        lookup = pool.submit(jobs.clean_zone_lookup, spark, ds)
+        return A.card_payment_zone_tips(trips.result(), lookup.result())
+
+
 def zone_tip_pct_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of trip tip percentage per zone."""
     return A.zone_tip_pct_quantiles(jobs.clean_trips(spark, _dataset(data_dir)))

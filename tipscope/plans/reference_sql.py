@@ -329,6 +329,29 @@ TIP_PCT_HISTOGRAM_SQL = _TOP20_HOUR_BALANCED + _histogram_of("top20")
 
 TIP_PCT_HISTOGRAM_ALL_ZONES_SQL = _WITH_ZONES + _histogram_of("hour_balanced")
 
+CARD_PAYMENT_ZONE_TIPS_SQL = f"""
+WITH {_LOOKUP},
+paid AS (
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID, payment_type, {_AMOUNTS} FROM taxi_trips
+  UNION ALL
+  SELECT {_TEXT_ID.format(c='PULocationID')}, CAST(NULL AS BIGINT), {_AMOUNTS} FROM taxi_trips_legacy
+  UNION ALL
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1), payment_type, {_AMOUNTS} FROM taxi_trips_export
+),
+clean AS (SELECT PULocationID, payment_type, {_TIP_PCT} AS tip_pct FROM paid WHERE PULocationID >= 0),
+zones AS (
+  SELECT PULocationID, count(*) AS trips, count(*) FILTER (WHERE payment_type = 1) AS card_trips,
+         avg(tip_pct) AS avg_tip_pct, avg(tip_pct) FILTER (WHERE payment_type = 1) AS card_avg_tip_pct
+  FROM clean GROUP BY PULocationID
+)
+SELECT z.PULocationID,
+       CASE WHEN l.LocationID IS NULL THEN 'Unknown' ELSE l.Borough END AS Borough,
+       CASE WHEN l.LocationID IS NULL THEN 'Unknown' ELSE l.Zone END AS Zone,
+       CAST(z.trips AS BIGINT) AS trips, CAST(z.card_trips AS BIGINT) AS card_trips,
+       z.card_trips / z.trips AS card_share, z.avg_tip_pct, z.card_avg_tip_pct
+FROM zones z LEFT JOIN lookup l ON z.PULocationID = l.LocationID
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
