@@ -11,7 +11,7 @@ import pytest
 
 from tipscope.operators.clusters import HOURS, cluster_profiles, hourly_profiles
 from tipscope.operators.model import evaluate_tip_model, predict_tip_pct, split_by_hash, train_tip_model
-from tipscope.operators.ranking import rank_by_tip
+from tipscope.operators.ranking import rank_by_tip, tip_order, with_position
 from tipscope.operators.report import tip_histogram
 from tipscope.plans import queries as Q
 
@@ -44,14 +44,11 @@ def test_positions_match_a_sort_across_many_partitions(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice([1.0, 2.5, 2.5, float("nan"), -1.0, rng.random()])) for i in range(500)]
     df = spark.createDataFrame(rows, "PULocationID BIGINT, avg_tip_pct DOUBLE").repartition(7)
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    try:
-        got = {r.PULocationID: r.rank for r in rank_by_tip(df).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
     key = lambda t: (0 if math.isnan(t[1]) else 1, -t[1] if not math.isnan(t[1]) else 0, t[0])
     expected = {zone: i + 1 for i, (zone, _) in enumerate(sorted(rows, key=key))}
-    assert got == expected
+    assert {r.PULocationID: r.rank for r in rank_by_tip(df).collect()} == expected
+    many = with_position(df, tip_order(), partitions=13)
+    assert {r.PULocationID: r.rank for r in many.collect()} == expected
 
 
 def _hist(spark, values):

@@ -49,17 +49,20 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank",
     partitions hold consecutive ranges in order and a row's position is its
     index inside its partition plus the sizes of all earlier partitions.
 
+    Without ``partitions`` the planner chooses the count, and adaptive
+    execution merges neighbouring ranges of a small input, so a few hundred
+    zones end up in one partition while a large input keeps many.
+
     The numbered rows are checkpointed once: partition bounds come from
     sampling, so the sizes and the rows they offset must come from the same
     materialised partitioning rather than from two evaluations of the plan.
     The offsets table has one row per partition, so broadcasting it is safe.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     # monotonically_increasing_id is (partition index << 33) + index within the
     # partition; evaluated right after the sort, the low bits count rows in order.
     numbered = materialize(
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id"))
     )

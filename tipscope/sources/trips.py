@@ -52,7 +52,11 @@ _FILES_PER_FOOTER_TASK = 256
 
 @dataclass(frozen=True)
 class TripFileGroup:
-    """Files of one trip batch that share a stored schema."""
+    """Files of one trip batch that share a stored schema.
+
+    ``files`` are the paths to scan: the batch's own paths when all of its
+    files share the schema, otherwise the files that have it.
+    """
 
     source: str
     schema: T.StructType
@@ -159,6 +163,10 @@ def _batch_groups(spark: SparkSession, source: str, paths: str | Sequence[str])
             schemas = _schemas_by_spark_job(spark, files)
         if schemas is None:
             schemas = _schemas_from_driver(spark, files)
+    if len(schemas) == 1:
+        # One schema: scan the batch as given (a folder or glob), not as a list
+        # of every file, which Spark would have to index path by path.
+        return [TripFileGroup(source, next(iter(schemas.values())), tuple(_as_paths(paths)))]
     return [TripFileGroup(source, schema, fs) for fs, schema in sorted(schemas.items())]
 
 
