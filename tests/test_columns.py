@@ -105,3 +105,20 @@ def test_expressions_do_not_depend_on_ansi_mode(spark, ansi):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert got == [(-1, -1, -1), (-1, -1, 99), (3, -1, -1), (-1, -1, -1)]
     assert fares == 0.0
+
+
+def test_pickup_date_by_stored_type(spark):
+    texts = {"2022-01-31 23:59:00": dt.date(2022, 1, 31), "2022-02-30 10:00:00": None, "2022-1-05 10:00": None,
+             "2012-06-01": dt.date(2012, 6, 1), "": None, None: None, "2022-03-04T01:00:00": dt.date(2022, 3, 4)}
+    df = _one_column(spark, list(texts), "STRING")
+    assert {r.v: r.d for r in df.select("v", C.pickup_date("v", T.StringType()).alias("d")).collect()} == texts
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        ntz = spark.createDataFrame([(dt.datetime(2022, 1, 1, 23, 30),)], "v TIMESTAMP_NTZ")
+        assert ntz.select(C.pickup_date("v", T.TimestampNTZType())).first()[0] == dt.date(2022, 1, 1)
+        epoch = int(dt.datetime(2022, 1, 1, 23, 30, tzinfo=dt.timezone.utc).timestamp())
+        inst = spark.range(1).select(F.timestamp_seconds(F.lit(epoch)).alias("v"))
+        assert inst.select(C.pickup_date("v", T.TimestampType())).first()[0] == dt.date(2022, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -197,3 +197,19 @@ def test_card_payment_tips_beside_all_trips(spark):
     got = {r.PULocationID: tuple(r) for r in card_payment_zone_tips(trips, lookup).collect()}
     assert got[1] == (1, "Queens", "Alpha", 4, 2, 0.5, 15.0, 15.0)
     assert got[7] == (7, "Unknown", "Unknown", 1, 0, 0.0, 0.0, None)
+
+
+
+def test_month_and_weekday_statistics(spark, tiny_dir):
+    import datetime as dt
+
+    months = {(r.PULocationID, r.pickup_month): (r.avg_tip_pct, r.trips)
+              for r in Q.monthly_zone_tip_trend(spark, str(tiny_dir)).collect()}
+    # Every dated trip is on 2022-01-01; zone 3's two current-batch trips have no time.
+    assert months[(1, dt.date(2022, 1, 1))] == (pytest.approx(15.0), 4)
+    assert months[(3, None)] == (0.0, 2) and months[(3, dt.date(2022, 1, 1))] == (pytest.approx(10.0), 1)
+    assert sum(t for _, t in months.values()) == 15
+    days = {(r.PULocationID, r.weekday, r.pickup_hour): r.trips
+            for r in Q.zone_weekday_hour_tip_stats(spark, str(tiny_dir)).collect()}
+    # 2022-01-01 was a Saturday, day 6 counting Monday as 1.
+    assert days[(1, 6, 8)] == 3 and days[(2, 6, 9)] == 3 and days[(3, None, -1)] == 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, duckdb_result
+from compare import assert_same_rows, duckdb_result, spark_result
 from tipscope.plans import queries as Q
 from tipscope.plans import reference_sql as R
 
@@ -51,6 +51,8 @@ CASES = {
     "tip_pct_histogram": (Q.tip_pct_histogram, R.TIP_PCT_HISTOGRAM_SQL, True),
     "tip_pct_histogram_all_zones": (Q.tip_pct_histogram_all_zones, R.TIP_PCT_HISTOGRAM_ALL_ZONES_SQL, True),
     "card_payment_zone_tips": (Q.card_payment_zone_tips, R.CARD_PAYMENT_ZONE_TIPS_SQL, False),
+    "monthly_zone_tip_trend": (Q.monthly_zone_tip_trend, R.MONTHLY_ZONE_TIP_TREND_SQL, False),
+    "zone_weekday_hour_tip_stats": (Q.zone_weekday_hour_tip_stats, R.ZONE_WEEKDAY_HOUR_TIP_STATS_SQL, False),
 }
 
 
@@ -61,6 +63,6 @@ def test_query_matches_reference_sql(spark, data_root, name, dataset):
     if not folder.exists():
         pytest.skip(f"no {dataset} dataset")
     query, sql, ordered = CASES[name]
-    actual = query(spark, str(folder)).toPandas()
+    actual = spark_result(query(spark, str(folder)))
     expected = duckdb_result(sql, folder)
     assert_same_rows(actual, expected, ordered=ordered)

@@ -121,6 +121,32 @@ def pickup_hour(c: Column | str, data_type: T.DataType) -> Column:
     return F.coalesce(hour, F.lit(UNREADABLE))
 
 
+# Text dates: the first ten characters shaped as year-month-day.
+_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def pickup_date(c: Column | str, data_type: T.DataType) -> Column:
+    """Calendar date of a pickup time of any stored type, or null.
+
+    ``TIMESTAMP_NTZ`` gives its own date and ``TIMESTAMP`` its date in UTC
+    (from epoch microseconds, whatever the session time zone), matching
+    :func:`pickup_hour`. Text whose first ten characters are shaped
+    ``yyyy-MM-dd`` gives that date when it exists (``2022-02-30`` gives
+    null); the rest of the text is ignored. A stored date is kept; other
+    types and null give null.
+    """
+    c = _as_column(c)
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.to_date(c)
+    if isinstance(data_type, T.TimestampType):
+        return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    if isinstance(data_type, T.StringType):
+        return F.when(c.rlike(_DATE_PREFIX), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    if isinstance(data_type, T.DateType):
+        return c
+    return F.lit(None).cast("date")
+
+
 def amount(c: Column | str) -> Column:
     """A money amount as a double; null becomes 0.0 and NaN stays NaN."""
     return F.coalesce(_as_column(c).cast("double"), F.lit(0.0))

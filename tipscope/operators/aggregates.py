@@ -196,3 +196,28 @@ def card_payment_zone_tips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         *ZONE_KEYS, "trips", "card_trips", (F.col("card_trips") / F.col("trips")).alias("card_share"),
         "avg_tip_pct", "card_avg_tip_pct",
     )
+
+
+def zone_month_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per zone and pickup month.
+
+    ``trips`` are clean trips with ``pickup_date``. ``pickup_month`` is the
+    first day of the month; trips without a readable date form a null month.
+    Stray pickups years before the rest keep their own months.
+    """
+    month = F.trunc("pickup_date", "month").alias("pickup_month")
+    zones = trips.groupBy("PULocationID", month).agg(
+        F.avg("tip_pct").alias("avg_tip_pct"), F.count(F.lit(1)).alias("trips"))
+    return join_zone_labels(zones, lookup).select(*ZONE_KEYS, "pickup_month", "avg_tip_pct", "trips")
+
+
+def zone_weekday_hour_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per zone, day of week and pickup hour.
+
+    ``weekday`` runs from 1 (Monday) to 7 (Sunday), null when the date is
+    unknown; hour -1 is a group as everywhere else.
+    """
+    weekday = (F.weekday("pickup_date") + F.lit(1)).alias("weekday")
+    zones = trips.groupBy("PULocationID", weekday, "pickup_hour").agg(
+        F.avg("tip_pct").alias("avg_tip_pct"), F.count(F.lit(1)).alias("trips"))
+    return join_zone_labels(zones, lookup).select(*ZONE_KEYS, "weekday", "pickup_hour", "avg_tip_pct", "trips")

@@ -65,6 +65,11 @@ def clean_trips_with_payment(spark: SparkSession, dataset: TripDataset) -> DataF
     return with_tip_pct(trips)
 
 
+def clean_trips_with_date(spark: SparkSession, dataset: TripDataset) -> DataFrame:
+    """:func:`clean_trips` plus ``pickup_date`` (null where the pickup time has no readable date)."""
+    return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, with_date=True))
+
+
 def single_file_trips(spark: SparkSession, dataset: TripDataset, batch: str = CURRENT_TRIP_TABLE) -> DataFrame:
     """One current-format batch with every row kept (null id -1, negatives stay), ``tip_pct`` added."""
     return with_tip_pct(load_single_file_trips(spark, dataset.trip_batches[batch]))

@@ -179,6 +179,23 @@ def card_payment_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
         return A.card_payment_zone_tips(trips.result(), lookup.result())
 
 
+def _dated_inputs(spark: SparkSession, ds: TripDataset) -> tuple[DataFrame, DataFrame]:
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips = pool.submit(jobs.clean_trips_with_date, spark, ds)
+        lookup = pool.submit(jobs.clean_zone_lookup, spark, ds)
+        return trips.result(), lookup.result()
+
+
+def monthly_zone_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per zone and pickup month."""
+    return A.zone_month_stats(*_dated_inputs(spark, _dataset(data_dir)))
+
+
+def zone_weekday_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per zone, day of week and hour."""
+    return A.zone_weekday_hour_stats(*_dated_inputs(spark, _dataset(data_dir)))
+
+
 def zone_tip_pct_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of trip tip percentage per zone."""
     return A.zone_tip_pct_quantiles(jobs.clean_trips(spark, _dataset(data_dir)))

@@ -352,6 +352,55 @@ SELECT z.PULocationID,
 FROM zones z LEFT JOIN lookup l ON z.PULocationID = l.LocationID
 """
 
+# Pickup date per stored type: own date, UTC date of an instant, yyyy-MM-dd prefix of text.
+_TEXT_DATE = ("CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+              "THEN CAST(TRY_STRPTIME(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END")
+_UTC_DATE = "DATE '1970-01-01' + CAST(floor(epoch_us({c}) / 86400000000) AS INTEGER)"
+
+_DATED = f"""
+dated AS (
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID,
+         COALESCE(CAST(hour(tpep_pickup_datetime) AS INTEGER), -1) AS pickup_hour,
+         CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {_AMOUNTS}
+  FROM taxi_trips
+  UNION ALL
+  SELECT {_TEXT_ID.format(c='PULocationID')}, {_TEXT_HOUR.format(c='tpep_pickup_datetime')},
+         {_TEXT_DATE.format(c='tpep_pickup_datetime')}, {_AMOUNTS}
+  FROM taxi_trips_legacy
+  UNION ALL
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1), {_UTC_HOUR.format(c='tpep_pickup_datetime')},
+         {_UTC_DATE.format(c='tpep_pickup_datetime')}, {_AMOUNTS}
+  FROM taxi_trips_export
+),
+dated_clean AS (
+  SELECT PULocationID, pickup_hour, pickup_date, {_TIP_PCT} AS tip_pct FROM dated WHERE PULocationID >= 0
+)"""
+
+_LABELLED = """
+SELECT z.*, CASE WHEN l.LocationID IS NULL THEN 'Unknown' ELSE l.Borough END AS Borough,
+       CASE WHEN l.LocationID IS NULL THEN 'Unknown' ELSE l.Zone END AS Zone
+FROM zones z LEFT JOIN lookup l ON z.PULocationID = l.LocationID"""
+
+MONTHLY_ZONE_TIP_TREND_SQL = f"""
+WITH {_LOOKUP}, {_DATED},
+zones AS (
+  SELECT PULocationID, CAST(date_trunc('month', pickup_date) AS DATE) AS pickup_month,
+         avg(tip_pct) AS avg_tip_pct, CAST(count(*) AS BIGINT) AS trips
+  FROM dated_clean GROUP BY ALL
+)
+SELECT PULocationID, Borough, Zone, pickup_month, avg_tip_pct, trips FROM ({_LABELLED})
+"""
+
+ZONE_WEEKDAY_HOUR_TIP_STATS_SQL = f"""
+WITH {_LOOKUP}, {_DATED},
+zones AS (
+  SELECT PULocationID, CAST(isodow(pickup_date) AS INTEGER) AS weekday, pickup_hour,
+         avg(tip_pct) AS avg_tip_pct, CAST(count(*) AS BIGINT) AS trips
+  FROM dated_clean GROUP BY ALL
+)
+SELECT PULocationID, Borough, Zone, weekday, pickup_hour, avg_tip_pct, trips FROM ({_LABELLED})
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL

@@ -205,14 +205,17 @@ def used_fields(group: TripFileGroup) -> T.StructType:
 
 
 def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool = False,
-                    with_source: bool = False, extra: Mapping[str, str] | None = None) -> DataFrame:
+                    with_source: bool = False, extra: Mapping[str, str] | None = None,
+                    with_date: bool = False) -> DataFrame:
     """Rows of ``df`` (a batch or streaming scan of ``group``'s files) as ``TRIP_SCHEMA``.
 
     With ``drop_invalid_ids`` trips whose id reads below 0 (null and
     unreadable ids read as -1) are dropped. For integer ids the predicate is
     put on the stored column, so it reaches the Parquet scan. ``extra`` maps
     further stored columns to the type they are read as (``try_cast``, so an
-    unreadable value is null); a column the group lacks is null.
+    unreadable value is null); a column the group lacks is null. With
+    ``with_date`` a ``pickup_date`` column (see
+    :func:`tipscope.functions.columns.pickup_date`) is added.
     """
     id_field, time_field = group.field(PICKUP_ID), group.field(PICKUP_TIME)
     fare_field, tip_field = group.field(FARE), group.field(TIP)
@@ -232,6 +235,10 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
             fare.alias("fare_amount"), tip.alias("tip_amount")]
     if with_source:
         cols = [F.lit(group.source).alias("source")] + cols
+    if with_date:
+        date = (C.pickup_date(time_field.name, time_field.dataType) if time_field is not None
+                else F.lit(None).cast("date"))
+        cols.append(date.alias("pickup_date"))
     for name, type_name in (extra or {}).items():
         f = group.field(name)
         value = F.col(f.name).try_cast(type_name) if f is not None else F.lit(None).cast(type_name)
@@ -243,10 +250,12 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
 
 
 def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids: bool = False,
-                    with_source: bool = False, extra: Mapping[str, str] | None = None) -> DataFrame:
+                    with_source: bool = False, extra: Mapping[str, str] | None = None,
+                    with_date: bool = False) -> DataFrame:
     """Scan one file group, reading the four used columns (and ``extra``), as ``TRIP_SCHEMA`` rows."""
     names = [*USED_COLUMNS, *(extra or {})]
-    return normalise_trips(scan_group(spark, group, names), group, drop_invalid_ids, with_source, extra)
+    return normalise_trips(scan_group(spark, group, names), group, drop_invalid_ids, with_source, extra,
+                           with_date)
 
 
 def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
@@ -256,7 +265,7 @@ def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
 
 def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[str]],
                       drop_invalid_ids: bool = False, with_source: bool = False,
-                      extra: Mapping[str, str] | None = None) -> DataFrame:
+                      extra: Mapping[str, str] | None = None, with_date: bool = False) -> DataFrame:
     """Read all trip batches as one input, normalised to ``TRIP_SCHEMA``.
 
     Every file of every batch is read whatever its column types; each row
@@ -266,7 +275,8 @@ def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[
     rows are split into files.
     """
     groups = trip_file_groups(spark, batches)
-    return union_trips([normalise_group(spark, g, drop_invalid_ids, with_source, extra) for g in groups])
+    return union_trips([normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date)
+                        for g in groups])
 
 
 def load_trips(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
