@@ -81,6 +81,18 @@ def test_model_beats_global_median_on_held_out_trips(spark, sf001):
     assert result.model_mae < result.baseline_mae
 
 
+def test_model_trained_on_past_trips_predicts_later_ones(spark, data_root):
+    from tipscope.operators.model import split_by_pickup_date
+    from tipscope.plans import jobs
+    from tipscope.sources.layout import TripDataset
+
+    trips = jobs.clean_trips_with_date(spark, TripDataset.in_folder(str(data_root / "sf0.01")))
+    past, later = split_by_pickup_date(trips, "2022-05-01")
+    assert past.count() > 0 and later.count() > 0
+    result = evaluate_tip_model(past.drop("pickup_date"), later.drop("pickup_date")).first()
+    assert result.model_mae < result.baseline_mae
+
+
 def test_model_falls_back_for_unseen_zones(spark):
     rows = [(1, 8, 10.0)] * 25 + [(1, 9, 30.0)] * 5 + [(2, 8, 50.0)] * 3
     trips = spark.createDataFrame(rows, "PULocationID BIGINT, pickup_hour INT, tip_pct DOUBLE")

@@ -213,3 +213,11 @@ def test_month_and_weekday_statistics(spark, tiny_dir):
             for r in Q.zone_weekday_hour_tip_stats(spark, str(tiny_dir)).collect()}
     # 2022-01-01 was a Saturday, day 6 counting Monday as 1.
     assert days[(1, 6, 8)] == 3 and days[(2, 6, 9)] == 3 and days[(3, None, -1)] == 2
+
+
+def test_rank_stability_in_a_single_month(spark, tiny_dir):
+    got = {r.PULocationID: (r.months, r.best_rank, r.worst_rank, r.rank_spread)
+           for r in Q.zone_tip_rank_stability(spark, str(tiny_dir)).collect()}
+    # Zone 3's undated trips drop out, leaving its one dated trip at 10 %.
+    assert got == {265: (1, 1, 1, 0), 12: (1, 2, 2, 0), 1: (1, 3, 3, 0), 2: (1, 4, 4, 0), 3: (1, 5, 5, 0),
+                   0: (1, 6, 6, 0), 250: (1, 7, 7, 0)}

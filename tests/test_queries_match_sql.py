@@ -53,6 +53,7 @@ CASES = {
     "card_payment_zone_tips": (Q.card_payment_zone_tips, R.CARD_PAYMENT_ZONE_TIPS_SQL, False),
     "monthly_zone_tip_trend": (Q.monthly_zone_tip_trend, R.MONTHLY_ZONE_TIP_TREND_SQL, False),
     "zone_weekday_hour_tip_stats": (Q.zone_weekday_hour_tip_stats, R.ZONE_WEEKDAY_HOUR_TIP_STATS_SQL, False),
+    "zone_tip_rank_stability": (Q.zone_tip_rank_stability, R.ZONE_TIP_RANK_STABILITY_SQL, False),
 }
 
 

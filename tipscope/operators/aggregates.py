@@ -20,7 +20,7 @@ lookup never meets row-level trips here.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipscope.operators.lookup import join_zone_labels
@@ -221,3 +221,31 @@ def zone_weekday_hour_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     zones = trips.groupBy("PULocationID", weekday, "pickup_hour").agg(
         F.avg("tip_pct").alias("avg_tip_pct"), F.count(F.lit(1)).alias("trips"))
     return join_zone_labels(zones, lookup).select(*ZONE_KEYS, "weekday", "pickup_hour", "avg_tip_pct", "trips")
+
+
+def zone_rank_stability(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How steady each zone's trip-weighted tip ranking is from one pickup month to the next.
+
+    Zones are ranked within every month that has a readable date (mean
+    ``tip_pct`` descending, NaN first, ties by id). The ranking window of a
+    month holds one row per zone active in it, so no task holds more than
+    one month's zones. Per zone: ``months`` ranked in, ``best_rank``,
+    ``worst_rank``, ``mean_rank`` and ``rank_spread`` (worst minus best).
+    """
+    monthly = (
+        trips.where(F.col("pickup_date").isNotNull())
+        .groupBy("PULocationID", F.trunc("pickup_date", "month").alias("pickup_month"))
+        .agg(F.avg("tip_pct").alias("avg_tip_pct"))
+    )
+    by_month = Window.partitionBy("pickup_month").orderBy(F.col("avg_tip_pct").desc(), F.col("PULocationID").asc())
+    ranked = monthly.withColumn("month_rank", F.row_number().over(by_month))
+    zones = ranked.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.min("month_rank").alias("best_rank"),
+        F.max("month_rank").alias("worst_rank"),
+        F.avg("month_rank").alias("mean_rank"),
+    )
+    return join_zone_labels(zones, lookup).select(
+        *ZONE_KEYS, "months", F.col("best_rank").cast("int"), F.col("worst_rank").cast("int"), "mean_rank",
+        (F.col("worst_rank") - F.col("best_rank")).cast("int").alias("rank_spread"),
+    )

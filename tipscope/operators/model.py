@@ -97,6 +97,16 @@ def split_by_hash(trips: DataFrame, test_percent: int = 20, seed: int = 7) -> tu
     return trips.where(bucket >= test_percent), trips.where(bucket < test_percent)
 
 
+def split_by_pickup_date(trips: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """Train on trips picked up before ``cutoff`` (``yyyy-MM-dd``), test on those from it on.
+
+    ``trips`` need a ``pickup_date`` column; trips without a date are left
+    out of both parts, since they cannot be placed in time.
+    """
+    day = F.to_date(F.lit(cutoff))
+    return trips.where(F.col("pickup_date") < day), trips.where(F.col("pickup_date") >= day)
+
+
 def evaluate_tip_model(train: DataFrame, test: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     """Mean absolute error on ``test`` of the model and of the global-median baseline.
 

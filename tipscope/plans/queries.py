@@ -196,6 +196,11 @@ def zone_weekday_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return A.zone_weekday_hour_stats(*_dated_inputs(spark, _dataset(data_dir)))
 
 
+def zone_tip_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the spread of its monthly trip-weighted tip ranks."""
+    return A.zone_rank_stability(*_dated_inputs(spark, _dataset(data_dir)))
+
+
 def zone_tip_pct_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of trip tip percentage per zone."""
     return A.zone_tip_pct_quantiles(jobs.clean_trips(spark, _dataset(data_dir)))

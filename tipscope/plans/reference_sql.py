@@ -401,6 +401,25 @@ zones AS (
 SELECT PULocationID, Borough, Zone, weekday, pickup_hour, avg_tip_pct, trips FROM ({_LABELLED})
 """
 
+ZONE_TIP_RANK_STABILITY_SQL = f"""
+WITH {_LOOKUP}, {_DATED},
+monthly AS (
+  SELECT PULocationID, date_trunc('month', pickup_date) AS pickup_month, avg(tip_pct) AS avg_tip_pct
+  FROM dated_clean WHERE pickup_date IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pickup_month ORDER BY avg_tip_pct DESC, PULocationID) AS month_rank
+  FROM monthly
+),
+zones AS (
+  SELECT PULocationID, CAST(count(*) AS BIGINT) AS months, CAST(min(month_rank) AS INTEGER) AS best_rank,
+         CAST(max(month_rank) AS INTEGER) AS worst_rank, avg(month_rank) AS mean_rank,
+         CAST(max(month_rank) - min(month_rank) AS INTEGER) AS rank_spread
+  FROM ranked GROUP BY PULocationID
+)
+SELECT PULocationID, Borough, Zone, months, best_rank, worst_rank, mean_rank, rank_spread FROM ({_LABELLED})
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
