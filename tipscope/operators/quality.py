@@ -85,7 +85,7 @@ def parse_pickup_ids(spark: SparkSession, batches: Batches) -> DataFrame:
     )
 
 
-def _group_checks(spark: SparkSession, group: TripFileGroup, lookup_ids: DataFrame) -> DataFrame:
+def _validation_counts(spark: SparkSession, group: TripFileGroup, lookup_ids: DataFrame) -> DataFrame:
     """Check counts of one file group as (source, check, rows) rows."""
     stored = scan_group(spark, group, [f.name for f in group.schema.fields])
     id_f, time_f, fare_f, tip_f = (group.field(n) for n in USED_COLUMNS)
@@ -135,7 +135,7 @@ def trip_quality_report(spark: SparkSession, batches: Batches, lookup: DataFrame
     distinct rows over all stored columns, nulls equal.
     """
     lookup_ids = lookup.select(F.col("LocationID").alias("_known_id"))
-    parts = [_group_checks(spark, g, lookup_ids) for g in trip_file_groups(spark, batches)]
+    parts = [_validation_counts(spark, g, lookup_ids) for g in trip_file_groups(spark, batches)]
     return reduce(DataFrame.unionByName, parts).groupBy("source", "check").agg(F.sum("rows").cast("long").alias("rows"))
 
 
