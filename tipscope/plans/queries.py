@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipscope.operators import aggregates as A
@@ -26,7 +26,7 @@ from tipscope.operators.lookup import (
 from tipscope.operators.lookup import (
     zone_lookup_conflicts as find_conflicts,
 )
-from tipscope.operators.ranking import rank_by_tip, top_zones
+from tipscope.operators.ranking import rank_by_tip, tip_order, top_zones
 from tipscope.operators.report import borough_average, tip_histogram
 from tipscope.plans import jobs
 from tipscope.session import materialize, output_path
@@ -304,7 +304,9 @@ def tipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lower``/``upper`` its edges, ``count`` its zones).
     """
     saved = load_saved_ranking(spark, data_dir)
-    top = rank_by_tip(top_zones(saved, 10), name="item").select(
+    # Ten rows: numbered by one window in one task, which a top-k can afford.
+    numbered = top_zones(saved, 10).withColumn("item", F.row_number().over(Window.orderBy(*tip_order())))
+    top = numbered.select(
         F.lit("top_zone").alias("section"), "item", F.col("Zone").alias("label"),
         F.col("avg_tip_pct").alias("value"), F.lit(None).cast("double").alias("lower"),
         F.lit(None).cast("double").alias("upper"), "count")
