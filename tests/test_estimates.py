@@ -124,3 +124,16 @@ def test_profiles_fill_unobserved_hours_with_the_zone_median(spark):
     assert r.hours == 2 and r.trips == 4
     assert r.h8 == 10.0 and r.h9 == 30.0
     assert r.h0 == r.median_tip_pct == 20.0
+
+
+def test_report_sections_equal_the_separate_analyses(spark, sf001):
+    rows = Q.tipping_report(spark, sf001).collect()
+    by_section = {}
+    for r in rows:
+        by_section.setdefault(r.section, []).append(r)
+    top = [(r.label, r.value, r["count"]) for r in sorted(by_section["top_zone"], key=lambda r: r.item)]
+    assert top == [(r.Zone, r.avg_tip_pct, r["count"]) for r in Q.top_zones_report_top10(spark, sf001).collect()]
+    boroughs = {r.label: r.value for r in by_section["borough"]}
+    assert boroughs == {r.Borough: r.avg_tip_pct for r in Q.borough_tip_average(spark, sf001).collect()}
+    hist = sorted((r.item, r.lower, r.upper, r["count"]) for r in by_section["histogram"])
+    assert hist == [tuple(r) for r in Q.tip_pct_histogram(spark, sf001).collect()]
