@@ -72,3 +72,23 @@ def test_no_python_evaluation(spark, data_root, name):
     plan = plan_of(getattr(Q, name)(spark, str(data_root / "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan, name
+
+
+def _scans(plan: str, table: str) -> int:
+    return len(re.findall(rf"^\(\d+\) Scan parquet.*\n(?:.*\n){{0,3}}?Location: .*{table}\.parquet", plan, flags=re.M))
+
+
+def test_model_training_scans_each_batch_once(spark, data_root):
+    plan = plan_of(Q.tip_pct_model(spark, str(data_root / "sf0.001")))
+    assert "Expand" in plan
+    for table in ("taxi_trips", "taxi_trips_legacy", "taxi_trips_export"):
+        assert _scans(plan, table) == 1, table
+
+
+def test_profiles_scan_each_batch_once(spark, inputs):
+    from tipscope.operators.clusters import hourly_profiles
+
+    trips, _, _ = inputs
+    plan = plan_of(hourly_profiles(trips))
+    for table in ("taxi_trips", "taxi_trips_legacy", "taxi_trips_export"):
+        assert _scans(plan, table) == 1, table

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from tipscope.operators.aggregates import ZONE_KEYS
 from tipscope.operators.lookup import join_zone_labels
+from tipscope.session import materialize
 
 HOURS = list(range(24))
 
+# Pivot slot holding a zone's median over all of its trips.
+_OVERALL = 99
+
 # Number of profile clusters.
 CLUSTERS = 5
 
@@ -29,24 +33,28 @@ def hourly_profiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """One row per zone with columns ``h0`` … ``h23`` (median tip % per hour), ``trips`` and ``hours``.
 
     Trips with an unknown hour (-1) or a NaN percentage only count toward
-    the zone's overall median.
+    the zone's overall median. The per-hour and overall medians come from
+    one ``rollup`` over the trips (one scan, partial sketches shuffled); its
+    small zone-hour and zone rows are then pivoted into one row per zone,
+    the overall median in a slot of its own.
     """
-    values = trips.where(~F.isnan("tip_pct"))
-    per_hour = (
-        values.where(F.col("pickup_hour").between(0, 23))
-        .groupBy("PULocationID")
-        .pivot("pickup_hour", HOURS)
-        .agg(F.percentile_approx("tip_pct", 0.5, accuracy))
-    )
-    overall = values.groupBy("PULocationID").agg(
-        F.percentile_approx("tip_pct", 0.5, accuracy).alias("median_tip_pct"),
-        F.count(F.lit(1)).alias("trips"),
+    values = trips.where(~F.isnan("tip_pct")).select("PULocationID", "pickup_hour", "tip_pct")
+    levels = values.rollup("PULocationID", "pickup_hour").agg(
+        F.percentile_approx("tip_pct", 0.5, accuracy).alias("median"), F.count(F.lit(1)).alias("n"),
+        F.grouping_id().alias("_level"))
+    # grouping_id 0 is a zone and hour, 1 a zone over all its hours, 3 the whole table.
+    slot = F.when(F.col("_level") == 1, F.lit(_OVERALL)).otherwise(F.col("pickup_hour"))
+    pivoted = (
+        levels.where((F.col("_level") == 1) | ((F.col("_level") == 0) & F.col("pickup_hour").between(0, 23)))
+        .withColumn("slot", slot)
+        .groupBy("PULocationID").pivot("slot", [*HOURS, _OVERALL])
+        .agg(F.first("median").alias("m"), F.first("n").alias("n"))
     )
-    hour_cols = [F.col(str(h)) for h in HOURS]
-    observed = sum((c.isNotNull().cast("int") for c in hour_cols), F.lit(0))
-    return overall.join(per_hour, "PULocationID", "left").select(
-        "PULocationID", "trips", "median_tip_pct", observed.alias("hours"),
-        *[F.coalesce(F.col(str(h)), F.col("median_tip_pct")).alias(f"h{h}") for h in HOURS],
+    overall = F.col(f"{_OVERALL}_m")
+    observed = sum((F.col(f"{h}_m").isNotNull().cast("int") for h in HOURS), F.lit(0))
+    return pivoted.select(
+        "PULocationID", F.col(f"{_OVERALL}_n").alias("trips"), overall.alias("median_tip_pct"),
+        observed.alias("hours"), *[F.coalesce(F.col(f"{h}_m"), overall).alias(f"h{h}") for h in HOURS],
     )
 
 
@@ -58,8 +66,12 @@ def cluster_profiles(profiles: DataFrame, k: int = CLUSTERS, seed: int = 11) ->
 
 
 def zone_profile_clusters(trips: DataFrame, lookup: DataFrame, k: int = CLUSTERS) -> DataFrame:
-    """Every zone with a trip, its profile cluster, labels and profile."""
-    clustered = cluster_profiles(hourly_profiles(trips), k)
+    """Every zone with a trip, its profile cluster, labels and profile.
+
+    The profiles (one row per zone) are checkpointed first, so fitting and
+    assigning clusters read them instead of aggregating the trips again.
+    """
+    clustered = cluster_profiles(materialize(hourly_profiles(trips)), k)
     labelled = join_zone_labels(clustered, lookup)
     return labelled.select(*ZONE_KEYS, F.col("cluster").cast("int").alias("cluster"), "trips", "hours",
                            "median_tip_pct", *[f"h{h}" for h in HOURS])

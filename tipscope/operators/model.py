@@ -40,27 +40,21 @@ def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, accuracy: int
 
     NaN percentages are left out of training. Returns ``MODEL_SCHEMA`` rows:
     ``level`` is ``zone_hour``, ``zone`` or ``global``; coarser levels leave
-    the finer key columns null.
+    the finer key columns null. All three levels come from one ``rollup``
+    over the trips, so training scans them once; only partial sketches are
+    shuffled.
     """
     values = trips.where(~F.isnan("tip_pct")).select("PULocationID", "pickup_hour", "tip_pct")
-    pairs = (
-        values.groupBy("PULocationID", "pickup_hour")
-        .agg(_median("tip_pct", accuracy).alias("predicted_tip_pct"), F.count(F.lit(1)).alias("trips"))
-        .where(F.col("trips") >= min_trips)
-        .select(F.lit("zone_hour").alias("level"), "PULocationID", "pickup_hour", "predicted_tip_pct", "trips")
+    levels = values.rollup("PULocationID", "pickup_hour").agg(
+        _median("tip_pct", accuracy).alias("predicted_tip_pct"),
+        F.count(F.lit(1)).alias("trips"),
+        F.grouping_id().alias("_level"),
     )
-    zones = (
-        values.groupBy("PULocationID")
-        .agg(_median("tip_pct", accuracy).alias("predicted_tip_pct"), F.count(F.lit(1)).alias("trips"))
-        .where(F.col("trips") >= min_trips)
-        .select(F.lit("zone").alias("level"), "PULocationID", F.lit(None).cast("int").alias("pickup_hour"),
-                "predicted_tip_pct", "trips")
-    )
-    overall = values.agg(_median("tip_pct", accuracy).alias("predicted_tip_pct"),
-                         F.count(F.lit(1)).alias("trips")).select(
-        F.lit("global").alias("level"), F.lit(None).cast("long").alias("PULocationID"),
-        F.lit(None).cast("int").alias("pickup_hour"), "predicted_tip_pct", "trips")
-    return pairs.unionByName(zones).unionByName(overall)
+    # grouping_id: 0 keeps zone and hour, 1 keeps the zone only, 3 keeps neither.
+    level = F.col("_level")
+    name = F.when(level == 0, F.lit("zone_hour")).when(level == 1, F.lit("zone")).otherwise(F.lit("global"))
+    return levels.where((level == 3) | (F.col("trips") >= min_trips)).select(
+        name.alias("level"), "PULocationID", "pickup_hour", "predicted_tip_pct", "trips")
 
 
 def predict_tip_pct(trips: DataFrame, model: DataFrame,
