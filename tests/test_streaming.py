@@ -78,3 +78,25 @@ def test_top_zones_stream_matches_job_one(spark, tmp_path):
     expected = top_zones(zone_trip_weighted(clean_trips(spark, ds), lookup))
     assert [r.PULocationID for r in got.collect()] == T.TRIP_WEIGHTED_ORDER
     assert _rows(got, order=True) == _rows(expected, order=True)
+
+
+def test_stream_starts_before_a_batch_has_files(spark, tmp_path):
+    root, ds = _setup(spark, tmp_path)
+    out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    (root / "taxi_trips_legacy").mkdir()
+    schemas = {"taxi_trips_legacy": T.LEGACY_DDL}
+    for name, (rows, ddl) in BATCHES.items():
+        if name != "taxi_trips_legacy":
+            spark.createDataFrame(rows, ddl).write.mode("append").parquet(str(root / name))
+
+    def run():
+        query = start_zone_hour_stats(spark, ds.trip_batches, ds.zone_lookup, out, ckpt, schemas=schemas)
+        run_until_caught_up(query)
+        return read_table(spark, out, ZONE_HOUR_SCHEMA)
+
+    assert sum(r["count"] for r in run().collect()) == 12
+    rows, ddl = BATCHES["taxi_trips_legacy"]
+    spark.createDataFrame(rows, ddl).write.mode("append").parquet(str(root / "taxi_trips_legacy"))
+    final = _rows(run(), order=False)
+    lookup = dedupe_zones(scan_zones(spark, ds.zone_lookup))
+    assert final == _rows(zone_hour_stats(clean_trips(spark, ds), lookup), order=False)

@@ -22,6 +22,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tipscope.operators.aggregates import ZONE_KEYS
@@ -29,7 +30,7 @@ from tipscope.operators.cleaning import with_tip_pct
 from tipscope.operators.lookup import dedupe_zones, join_zone_labels
 from tipscope.operators.ranking import top_zones
 from tipscope.sources.rankings import write_table
-from tipscope.sources.trips import normalise_trips, trip_file_groups, union_trips, used_fields
+from tipscope.sources.trips import TripFileGroup, normalise_trips, trip_file_groups, union_trips, used_fields
 from tipscope.sources.zones import scan_zones
 
 
@@ -44,19 +45,27 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def trip_stream(spark: SparkSession, batches: Mapping[str, str], max_files_per_trigger: int | None = None,
-                drop_invalid_ids: bool = True) -> DataFrame:
+                drop_invalid_ids: bool = True,
+                schemas: Mapping[str, T.StructType | str] | None = None) -> DataFrame:
     """Clean trips from every batch folder as one streaming DataFrame.
 
-    Each batch's schema is taken from the files it holds when the stream
-    starts; a batch whose files already disagree on types cannot be one
-    stream and raises ``ValueError``.
+    A batch's stored schema comes from ``schemas`` when given (needed for a
+    folder whose files have not arrived yet), otherwise from the files it
+    holds when the stream starts; a batch whose files already disagree on
+    types cannot be one stream and raises ``ValueError``. Pass the same
+    batches on every restart: the checkpoint records one source per batch.
     """
     streams = []
     for source, path in batches.items():
-        groups = trip_file_groups(spark, {source: path})
-        if len({g.schema.json() for g in groups}) != 1:
-            raise ValueError(f"trip batch {source!r} holds files of several schemas; stream each separately")
-        group = groups[0]
+        given = (schemas or {}).get(source)
+        if given is not None:
+            schema = T.StructType.fromDDL(given) if isinstance(given, str) else given
+            group = TripFileGroup(source, schema, (path,))
+        else:
+            groups = trip_file_groups(spark, {source: path})
+            if len({g.schema.json() for g in groups}) != 1:
+                raise ValueError(f"trip batch {source!r} holds files of several schemas; stream each separately")
+            group = groups[0]
         folder, name = _stream_location(spark, path)
         reader = spark.readStream.schema(used_fields(group))
         if name:
@@ -100,13 +109,14 @@ def _start(sums: DataFrame, publish, checkpoint: str, available_now: bool,
 
 def start_zone_hour_stats(spark: SparkSession, batches: Mapping[str, str], zone_lookup: str, output: str,
                           checkpoint: str, available_now: bool = True, processing_time: str | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          schemas: Mapping[str, T.StructType | str] | None = None) -> StreamingQuery:
     """Start keeping the zone-by-hour tip table at ``output`` current.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it checks for new files every ``processing_time``.
     """
-    trips = trip_stream(spark, batches, max_files_per_trigger)
+    trips = trip_stream(spark, batches, max_files_per_trigger, schemas=schemas)
     sums = trips.groupBy("PULocationID", "pickup_hour").agg(
         F.sum("tip_pct").alias("tip_pct_sum"), F.count(F.lit(1)).alias("count"))
     return _start(sums, _publisher(spark, zone_lookup, _zone_hour_table, output), checkpoint,
@@ -115,9 +125,10 @@ def start_zone_hour_stats(spark: SparkSession, batches: Mapping[str, str], zone_
 
 def start_top_zones(spark: SparkSession, batches: Mapping[str, str], zone_lookup: str, output: str,
                     checkpoint: str, k: int = 20, available_now: bool = True, processing_time: str | None = None,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None,
+                    schemas: Mapping[str, T.StructType | str] | None = None) -> StreamingQuery:
     """Start keeping the top ``k`` zones by trip-weighted mean tip percentage at ``output`` current."""
-    trips = trip_stream(spark, batches, max_files_per_trigger)
+    trips = trip_stream(spark, batches, max_files_per_trigger, schemas=schemas)
     sums = trips.groupBy("PULocationID").agg(
         F.sum("tip_pct").alias("tip_pct_sum"), F.count(F.lit(1)).alias("count"))
     return _start(sums, _publisher(spark, zone_lookup, _top_zone_table(k), output), checkpoint,
