@@ -14,7 +14,7 @@ written file, so the trips are never scanned twice for one job.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +80,12 @@ def clean_zone_lookup(spark: SparkSession, dataset: TripDataset) -> DataFrame:
     return dedupe_zones(scan_zones(spark, dataset.zone_lookup))
 
 
-def clean_inputs(spark: SparkSession, dataset: TripDataset) -> tuple[DataFrame, DataFrame]:
-    """Clean trips and the clean lookup, their files inspected concurrently."""
+def clean_inputs(spark: SparkSession, dataset: TripDataset,
+                 read_trips: Callable[[SparkSession, TripDataset], DataFrame] | None = None,
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Trips (by default :func:`clean_trips`) and the clean lookup, their files inspected concurrently."""
     with ThreadPoolExecutor(max_workers=2) as pool:
-        trips = pool.submit(clean_trips, spark, dataset)
+        trips = pool.submit(read_trips or clean_trips, spark, dataset)
         lookup = pool.submit(clean_zone_lookup, spark, dataset)
         return trips.result(), lookup.result()
 
@@ -150,8 +152,7 @@ def single_file_job(spark: SparkSession, dataset: TripDataset, hour_balanced: bo
     A null id is -1 and negative ids stay, each its own zone; the lookup's -1
     entry (its last unreadable id) labels the -1 trips.
     """
-    trips = single_file_trips(spark, dataset)
-    lookup = clean_zone_lookup(spark, dataset)
+    trips, lookup = clean_inputs(spark, dataset, single_file_trips)
     zones = zone_hour_balanced(trips, lookup) if hour_balanced else zone_trip_weighted(trips, lookup)
     name = (HOUR_BALANCED_OUTPUT if hour_balanced else TRIP_WEIGHTED_OUTPUT) + "_single_file"
     return publish_ranking(top_zones(zones, k), *ranking_paths(spark, name, base))

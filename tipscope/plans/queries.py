@@ -8,8 +8,6 @@ session's output folder (:mod:`tipscope.session`), replacing earlier output.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +15,9 @@ from tipscope.operators import aggregates as A
 from tipscope.operators import clusters as K
 from tipscope.operators import model as M
 from tipscope.operators import quality as Q
-from tipscope.operators.lookup import (
-    lookup_misses as anti_lookup,
-)
-from tipscope.operators.lookup import (
-    normalize_zone_ids as read_zone_ids,
-)
-from tipscope.operators.lookup import (
-    zone_lookup_conflicts as find_conflicts,
-)
+from tipscope.operators.lookup import lookup_misses as anti_lookup
+from tipscope.operators.lookup import normalize_zone_ids as read_zone_ids
+from tipscope.operators.lookup import zone_lookup_conflicts as find_conflicts
 from tipscope.operators.ranking import rank_by_tip, tip_order, top_zones
 from tipscope.operators.report import borough_average, tip_histogram
 from tipscope.plans import jobs
@@ -172,18 +164,11 @@ def borough_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_payment_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, the mean tip percentage over card payments beside the mean over all trips."""
-    ds = _dataset(data_dir)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        trips = pool.submit(jobs.clean_trips_with_payment, spark, ds)
-        lookup = pool.submit(jobs.clean_zone_lookup, spark, ds)
-        return A.card_payment_zone_tips(trips.result(), lookup.result())
+    return A.card_payment_zone_tips(*jobs.clean_inputs(spark, _dataset(data_dir), jobs.clean_trips_with_payment))
 
 
 def _dated_inputs(spark: SparkSession, ds: TripDataset) -> tuple[DataFrame, DataFrame]:
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        trips = pool.submit(jobs.clean_trips_with_date, spark, ds)
-        lookup = pool.submit(jobs.clean_zone_lookup, spark, ds)
-        return trips.result(), lookup.result()
+    return jobs.clean_inputs(spark, ds, jobs.clean_trips_with_date)
 
 
 def monthly_zone_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
