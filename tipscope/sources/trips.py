@@ -275,8 +275,11 @@ def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[
     rows are split into files.
     """
     groups = trip_file_groups(spark, batches)
-    return union_trips([normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date)
-                        for g in groups])
+    # Each group's plan is analysed separately; building them at once hides that latency.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(groups), _FOOTER_READERS))) as pool:
+        frames = list(pool.map(lambda g: normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date),
+                               groups))
+    return union_trips(frames)
 
 
 def load_trips(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
