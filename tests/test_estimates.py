@@ -137,3 +137,17 @@ def test_report_sections_equal_the_separate_analyses(spark, sf001):
     assert boroughs == {r.Borough: r.avg_tip_pct for r in Q.borough_tip_average(spark, sf001).collect()}
     hist = sorted((r.item, r.lower, r.upper, r["count"]) for r in by_section["histogram"])
     assert hist == [tuple(r) for r in Q.tip_pct_histogram(spark, sf001).collect()]
+
+
+def test_statistics_agree_for_single_hour_zones_and_counts_add_up(spark, sf001):
+    rows = Q.compare_rankings(spark, sf001).collect()
+    single = [r for r in rows if r.hour_buckets == 1]
+    assert single
+    for r in single:
+        if math.isnan(r.trip_weighted_pct):
+            assert math.isnan(r.hour_balanced_pct)
+        else:
+            assert r.hour_balanced_pct == pytest.approx(r.trip_weighted_pct, rel=1e-12, abs=1e-12)
+            assert abs(r.difference) <= 1e-9 * max(1.0, abs(r.trip_weighted_pct))
+    assert sum(r.trips for r in rows) == Q.clean_trips(spark, sf001).count()
+    assert all(r.hour_buckets >= 1 for r in rows)
