@@ -89,3 +89,11 @@ def test_many_files_are_grouped_by_a_spark_job(spark, tmp_path):
     assert sorted(g.field("PULocationID").dataType.simpleString() for g in groups) == ["int", "string"]
     got = load_trip_batches(spark, {"many": str(folder)})
     assert got.count() == 100 and got.where("PULocationID >= 0").count() == 100
+
+
+def test_empty_batch_folder_is_an_error(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(Exception):
+        trip_file_groups(spark, {"empty": str(tmp_path / "empty")})

@@ -92,3 +92,20 @@ def test_profiles_scan_each_batch_once(spark, inputs):
     plan = plan_of(hourly_profiles(trips))
     for table in ("taxi_trips", "taxi_trips_legacy", "taxi_trips_export"):
         assert _scans(plan, table) == 1, table
+
+
+def test_large_lookup_is_joined_without_broadcast(spark, inputs):
+    from tipscope.operators.lookup import attach_zone_labels
+
+    trips, lookup, _ = inputs
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = attach_zone_labels(trips, lookup, max_broadcast_rows=10)
+        plan = plan_of(shuffled)
+        got = sorted(map(tuple, shuffled.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    broadcast = sorted(map(tuple, attach_zone_labels(trips, lookup).collect()), key=str)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert len(got) == len(broadcast) and str(got) == str(broadcast)
