@@ -6,14 +6,16 @@ only interpreted later, strictly (see :func:`tipscope.functions.columns.strict_l
 
 Which line of a repeated id wins depends on line order, so the reader returns
 a ``line_no`` column: the stored one when the table has it, otherwise the
-position in the file. For CSV the position comes from
-``monotonically_increasing_id``, which follows file order for a single file
-(each split's partition index is its high bits) and is not a dense count.
+record's line in the file, counting the header as line 1. That position
+comes from ``monotonically_increasing_id``, which follows file order (each
+split's partition index is its high bits), turned into a dense count by one
+window over the lookup; the lookup is a small dimension table, so the
+window's single task holds a few hundred rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ZONE_TEXT_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone")
@@ -27,11 +29,10 @@ def scan_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     such as ``N/A`` and ``Unknown`` stay ordinary text.
     """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
-    if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False)
-        order = F.monotonically_increasing_id()
-    else:
-        df = spark.read.parquet(path)
-        order = F.col("line_no") if "line_no" in df.columns else F.monotonically_increasing_id()
+    df = spark.read.csv(path, header=True, inferSchema=False) if fmt == "csv" else spark.read.parquet(path)
     texts = [F.col(c).cast("string").alias(c) for c in ZONE_TEXT_COLUMNS if c in df.columns]
-    return df.select(*texts, order.cast("long").alias("line_no"))
+    if "line_no" in df.columns:
+        return df.select(*texts, F.col("line_no").cast("long").alias("line_no"))
+    in_file_order = df.select(*texts, F.monotonically_increasing_id().alias("_position"))
+    line = F.row_number().over(Window.orderBy("_position")) + F.lit(1)
+    return in_file_order.select(*[c for c in in_file_order.columns if c != "_position"], line.cast("long").alias("line_no"))
