@@ -44,3 +44,16 @@ def test_csv_line_numbers_follow_the_file_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert numbers == list(range(2, 3002))
     assert got == {i: f"Z{2950 + i}" for i in range(50)}
+
+
+def test_job_with_a_csv_lookup_beside_a_parquet_dataset(spark, scratch, tiny_dir):
+    from tipscope.plans import jobs
+    from tipscope.sources.layout import TripDataset
+
+    path = scratch / "taxi_zone_lookup.csv"
+    path.write_text(CSV, encoding="utf-8")
+    ds = TripDataset.in_folder(str(tiny_dir), zone_lookup=str(path))
+    top = jobs.trip_weighted_job(spark, ds, str(scratch / "out")).collect()
+    labels = {r.PULocationID: (r.Borough, r.Zone) for r in top}
+    assert labels[1] == ("EWR", "Newark Airport") and labels[2] == ("Queens", "Jamaica Bay, East")
+    assert labels[3] == ("Unknown", "Unknown") and labels[265] == ("N/A", "Outside of NYC")

@@ -26,10 +26,15 @@ class TripDataset:
 
     @classmethod
     def in_folder(cls, folder: str, trip_tables: Sequence[str] = TRIP_TABLES,
-                  zone_table: str = ZONE_TABLE, suffix: str = ".parquet") -> "TripDataset":
-        """The usual layout: every table is ``<folder>/<name><suffix>``."""
+                  zone_table: str = ZONE_TABLE, suffix: str = ".parquet",
+                  zone_lookup: str | None = None) -> "TripDataset":
+        """The usual layout: every table is ``<folder>/<name><suffix>``.
+
+        ``zone_lookup`` names the lookup file instead, for example a
+        ``taxi_zone_lookup.csv`` kept elsewhere (read as CSV with a header).
+        """
         root = folder.rstrip("/")
-        return cls({t: f"{root}/{t}{suffix}" for t in trip_tables}, f"{root}/{zone_table}{suffix}")
+        return cls({t: f"{root}/{t}{suffix}" for t in trip_tables}, zone_lookup or f"{root}/{zone_table}{suffix}")
 
     def batch(self, name: str) -> "TripDataset":
         """The same dataset restricted to one trip batch."""
