@@ -27,9 +27,13 @@ def _join(root: str, *parts: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up for local sessions when missing."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Named in the session's settings but not yet given to the context.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tipscope-checkpoints-"))
         return sc.getCheckpointDir()
