@@ -27,6 +27,11 @@ from tipscope.operators.lookup import join_zone_labels
 
 ZONE_KEYS = ("PULocationID", "Borough", "Zone")
 
+# Accuracy of approximate percentiles: the rank error is at most n / 1000 values
+# for n values, a tenth of the 1 % the quantile report allows, at a fraction of
+# the sketch size a tighter setting needs.
+QUANTILE_ACCURACY = 1_000
+
 
 def zone_hour_sums(trips: DataFrame) -> DataFrame:
     """Sum of ``tip_pct`` and trip count per pickup id and hour (hour -1 included)."""
@@ -156,7 +161,7 @@ def trips_per_zone(trips: DataFrame) -> DataFrame:
     return trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def zone_tip_pct_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def zone_tip_pct_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of ``tip_pct`` per pickup zone.
 
     NaN percentages are ignored; ``trips`` counts the values used. Uses

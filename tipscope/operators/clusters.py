@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.operators.aggregates import ZONE_KEYS
+from tipscope.operators.aggregates import QUANTILE_ACCURACY, ZONE_KEYS
 from tipscope.operators.lookup import join_zone_labels
 from tipscope.session import materialize
 
@@ -29,7 +29,7 @@ _OVERALL = 99
 CLUSTERS = 5
 
 
-def hourly_profiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def hourly_profiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """One row per zone with columns ``h0`` … ``h23`` (median tip % per hour), ``trips`` and ``hours``.
 
     Trips with an unknown hour (-1) or a NaN percentage only count toward

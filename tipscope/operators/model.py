@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipscope.operators.aggregates import QUANTILE_ACCURACY
 from tipscope.operators.lookup import MAX_BROADCAST_LOOKUP_ROWS, lookup_fits_broadcast
 from tipscope.session import materialize
 
@@ -35,7 +36,7 @@ def _median(c: str, accuracy: int):
     return F.percentile_approx(c, 0.5, accuracy)
 
 
-def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, accuracy: int = 10_000) -> DataFrame:
+def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Fit the model on clean trips (``PULocationID, pickup_hour, tip_pct``).
 
     NaN percentages are left out of training. Returns ``MODEL_SCHEMA`` rows:
