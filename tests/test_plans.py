@@ -78,11 +78,12 @@ def _scans(plan: str, table: str) -> int:
     return len(re.findall(rf"^\(\d+\) Scan parquet.*\n(?:.*\n){{0,3}}?Location: .*{table}\.parquet", plan, flags=re.M))
 
 
-def test_model_training_scans_each_batch_once(spark, data_root):
+def test_model_levels_are_merged_from_checkpointed_sketches(spark, data_root):
+    # The trips are read once, into zone-hour sketches; every level is then read from that checkpoint.
     plan = plan_of(Q.tip_pct_model(spark, str(data_root / "sf0.001")))
-    assert "Expand" in plan
     for table in ("taxi_trips", "taxi_trips_legacy", "taxi_trips_export"):
-        assert _scans(plan, table) == 1, table
+        assert _scans(plan, table) == 0, table
+    assert "kll_merge_agg_double" in plan and "Expand" not in plan
 
 
 def test_profiles_scan_each_batch_once(spark, inputs):

@@ -10,11 +10,13 @@ error and ignores such outliers, estimated at three levels:
 * per zone, for the zone's other hours;
 * over all trips, for zones never seen in training.
 
-Every level is a ``percentile_approx`` aggregation (a mergeable sketch with
-map-side partial aggregation), so training is three aggregations over the
-training trips and the model is a small table: one row per (zone, hour)
-pair that qualifies, one per zone and one global row. Prediction is a left
-join of trips with that table on the most specific level available.
+Training is one aggregation over the trips: each (zone, hour) pair gets a
+mergeable KLL quantile sketch, with map-side partial aggregation, so a busy
+zone sends one sketch per task through the shuffle. That small table is
+checkpointed, and the zone and global levels are merges of its sketches, so
+the trips are read once. The model is a small table: one row per (zone,
+hour) pair that qualifies, one per zone and one global row. Prediction is a
+left join of trips with that table on the most specific level available.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.operators.aggregates import QUANTILE_ACCURACY
 from tipscope.operators.lookup import MAX_BROADCAST_LOOKUP_ROWS, lookup_fits_broadcast
 from tipscope.session import materialize
 
@@ -31,31 +32,44 @@ MIN_TRIPS = 20
 
 MODEL_SCHEMA = "level STRING, PULocationID BIGINT, pickup_hour INT, predicted_tip_pct DOUBLE, trips BIGINT"
 
+# Size of the quantile sketches (about 0.8 % normalised rank error for a median).
+SKETCH_K = 400
 
-def _median(c: str, accuracy: int):
-    return F.percentile_approx(c, 0.5, accuracy)
 
+def _median(sketch: str):
+    return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(0.5))
 
-def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+
+def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, sketch_k: int = SKETCH_K) -> DataFrame:
     """Fit the model on clean trips (``PULocationID, pickup_hour, tip_pct``).
 
     NaN percentages are left out of training. Returns ``MODEL_SCHEMA`` rows:
     ``level`` is ``zone_hour``, ``zone`` or ``global``; coarser levels leave
-    the finer key columns null. All three levels come from one ``rollup``
-    over the trips, so training scans them once; only partial sketches are
-    shuffled.
+    the finer key columns null. ``sketch_k`` sets the sketches' size: the
+    normalised rank error of a median is about 1.65 % at 200 and shrinks in
+    proportion as it grows.
     """
-    values = trips.where(~F.isnan("tip_pct")).select("PULocationID", "pickup_hour", "tip_pct")
-    levels = values.rollup("PULocationID", "pickup_hour").agg(
-        _median("tip_pct", accuracy).alias("predicted_tip_pct"),
-        F.count(F.lit(1)).alias("trips"),
-        F.grouping_id().alias("_level"),
+    values = trips.where(~F.isnan("tip_pct"))
+    pairs = materialize(
+        values.groupBy("PULocationID", "pickup_hour")
+        .agg(F.kll_sketch_agg_double("tip_pct", sketch_k).alias("_sketch"), F.count(F.lit(1)).alias("trips"))
+    )
+    pair_level = pairs.where(F.col("trips") >= min_trips).select(
+        F.lit("zone_hour").alias("level"), "PULocationID", "pickup_hour",
+        _median("_sketch").alias("predicted_tip_pct"), "trips")
+    zone_level = (
+        pairs.groupBy("PULocationID")
+        .agg(F.kll_merge_agg_double("_sketch", sketch_k).alias("_sketch"), F.sum("trips").alias("trips"))
+        .where(F.col("trips") >= min_trips)
+        .select(F.lit("zone").alias("level"), "PULocationID", F.lit(None).cast("int").alias("pickup_hour"),
+                _median("_sketch").alias("predicted_tip_pct"), "trips")
     )
-    # grouping_id: 0 keeps zone and hour, 1 keeps the zone only, 3 keeps neither.
-    level = F.col("_level")
-    name = F.when(level == 0, F.lit("zone_hour")).when(level == 1, F.lit("zone")).otherwise(F.lit("global"))
-    return levels.where((level == 3) | (F.col("trips") >= min_trips)).select(
-        name.alias("level"), "PULocationID", "pickup_hour", "predicted_tip_pct", "trips")
+    overall = pairs.agg(F.kll_merge_agg_double("_sketch", sketch_k).alias("_sketch"),
+                        F.sum("trips").alias("trips")).select(
+        F.lit("global").alias("level"), F.lit(None).cast("long").alias("PULocationID"),
+        F.lit(None).cast("int").alias("pickup_hour"), _median("_sketch").alias("predicted_tip_pct"),
+        F.col("trips").cast("long").alias("trips"))
+    return pair_level.unionByName(zone_level).unionByName(overall)
 
 
 def predict_tip_pct(trips: DataFrame, model: DataFrame,
