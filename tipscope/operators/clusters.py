@@ -4,9 +4,10 @@ A zone's profile is its median tip percentage in each hour of day 0-23
 (medians, because a few one-cent fares give percentages in the tens of
 thousands and would make every mean profile a spike). Hours without trips
 take the zone's overall median, so a profile describes the shape of the day
-rather than which hours happened to be observed. Profiles are clustered with
-Spark ML's k-means, which runs its iterations as distributed jobs over the
-profile vectors; the profile table has one row per zone.
+rather than which hours happened to be observed. Medians come from
+mergeable KLL sketches, and profiles are clustered with Spark ML's k-means,
+which runs its iterations as distributed jobs over the profile vectors; the
+profile table has one row per zone.
 """
 
 from __future__ import annotations
@@ -16,45 +17,43 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.operators.aggregates import QUANTILE_ACCURACY, ZONE_KEYS
+from tipscope.operators.aggregates import ZONE_KEYS
 from tipscope.operators.lookup import join_zone_labels
+from tipscope.operators.model import SKETCH_K
 from tipscope.session import materialize
 
 HOURS = list(range(24))
 
-# Pivot slot holding a zone's median over all of its trips.
-_OVERALL = 99
 
 # Number of profile clusters.
 CLUSTERS = 5
 
 
-def hourly_profiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def hourly_profiles(trips: DataFrame, sketch_k: int = SKETCH_K) -> DataFrame:
     """One row per zone with columns ``h0`` … ``h23`` (median tip % per hour), ``trips`` and ``hours``.
 
     Trips with an unknown hour (-1) or a NaN percentage only count toward
-    the zone's overall median. The per-hour and overall medians come from
-    one ``rollup`` over the trips (one scan, partial sketches shuffled); its
-    small zone-hour and zone rows are then pivoted into one row per zone,
-    the overall median in a slot of its own.
+    the zone's overall median. One aggregation over the trips builds a KLL
+    quantile sketch per zone and hour (map-side combined); a second one over
+    those small rows merges each zone's sketches for its overall median and
+    picks its hourly medians, so the trips are read once.
     """
-    values = trips.where(~F.isnan("tip_pct")).select("PULocationID", "pickup_hour", "tip_pct")
-    levels = values.rollup("PULocationID", "pickup_hour").agg(
-        F.percentile_approx("tip_pct", 0.5, accuracy).alias("median"), F.count(F.lit(1)).alias("n"),
-        F.grouping_id().alias("_level"))
-    # grouping_id 0 is a zone and hour, 1 a zone over all its hours, 3 the whole table.
-    slot = F.when(F.col("_level") == 1, F.lit(_OVERALL)).otherwise(F.col("pickup_hour"))
-    pivoted = (
-        levels.where((F.col("_level") == 1) | ((F.col("_level") == 0) & F.col("pickup_hour").between(0, 23)))
-        .withColumn("slot", slot)
-        .groupBy("PULocationID").pivot("slot", [*HOURS, _OVERALL])
-        .agg(F.first("median").alias("m"), F.first("n").alias("n"))
+    hourly = (
+        trips.where(~F.isnan("tip_pct"))
+        .groupBy("PULocationID", "pickup_hour")
+        .agg(F.kll_sketch_agg_double("tip_pct", sketch_k).alias("_sketch"), F.count(F.lit(1)).alias("n"))
+        .withColumn("_median", F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)))
     )
-    overall = F.col(f"{_OVERALL}_m")
-    observed = sum((F.col(f"{h}_m").isNotNull().cast("int") for h in HOURS), F.lit(0))
-    return pivoted.select(
-        "PULocationID", F.col(f"{_OVERALL}_n").alias("trips"), overall.alias("median_tip_pct"),
-        observed.alias("hours"), *[F.coalesce(F.col(f"{h}_m"), overall).alias(f"h{h}") for h in HOURS],
+    zones = hourly.groupBy("PULocationID").agg(
+        F.kll_merge_agg_double("_sketch", sketch_k).alias("_sketch"),
+        F.sum("n").alias("trips"),
+        *[F.max(F.when(F.col("pickup_hour") == h, F.col("_median"))).alias(f"_h{h}") for h in HOURS],
+    )
+    overall = F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5))
+    observed = sum((F.col(f"_h{h}").isNotNull().cast("int") for h in HOURS), F.lit(0))
+    return zones.select(
+        "PULocationID", "trips", overall.alias("median_tip_pct"), observed.alias("hours"),
+        *[F.coalesce(F.col(f"_h{h}"), overall).alias(f"h{h}") for h in HOURS],
     )
 
 
