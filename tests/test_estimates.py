@@ -151,3 +151,10 @@ def test_statistics_agree_for_single_hour_zones_and_counts_add_up(spark, sf001):
             assert abs(r.difference) <= 1e-9 * max(1.0, abs(r.trip_weighted_pct))
     assert sum(r.trips for r in rows) == Q.clean_trips(spark, sf001).count()
     assert all(r.hour_buckets >= 1 for r in rows)
+
+
+
+def test_model_evaluation_on_later_trips(spark, sf001):
+    row = Q.tip_pct_model_evaluation(spark, sf001).first()
+    assert row.train_trips > row.test_trips > 0
+    assert row.model_mae < row.baseline_mae

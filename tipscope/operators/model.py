@@ -119,14 +119,37 @@ def split_by_pickup_date(trips: DataFrame, cutoff: str) -> tuple[DataFrame, Data
 def evaluate_tip_model(train: DataFrame, test: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     """Mean absolute error on ``test`` of the model and of the global-median baseline.
 
+    ``train_trips`` and ``test_trips`` count the trips with a percentage used on each side.
+
     The model is trained once and checkpointed (it is small), so scoring reads
     it instead of aggregating the training trips again.
     """
     model = materialize(train_tip_model(train, min_trips))
     scored = predict_tip_pct(test.where(~F.isnan("tip_pct")), model)
-    baseline = model.where(F.col("level") == "global").select("predicted_tip_pct").first()[0]
+    baseline, trained = model.where(F.col("level") == "global").select("predicted_tip_pct", "trips").first()
     return scored.agg(
         F.avg(F.abs(F.col("tip_pct") - F.col("predicted_tip_pct"))).alias("model_mae"),
         F.avg(F.abs(F.col("tip_pct") - F.lit(baseline))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("test_trips"),
-    )
+    ).withColumn("train_trips", F.lit(trained).cast("long"))
+
+
+def evaluate_on_later_trips(trips: DataFrame, train_share: float = 0.8, min_trips: int = MIN_TRIPS) -> DataFrame:
+    """Train on the earliest ``train_share`` of dated trips and score the model on the rest.
+
+    The cutoff is the approximate ``train_share`` quantile of pickup dates,
+    found with one sketch aggregation, so the split follows the data rather
+    than a fixed calendar. Returns the cutoff, both trip counts and the mean
+    absolute errors of the model and of the global-median baseline.
+    """
+    dated = trips.where(F.col("pickup_date").isNotNull())
+    day = dated.agg(F.percentile_approx(F.unix_date("pickup_date"), train_share).alias("d")).first()["d"]
+    if day is None:
+        return trips.sparkSession.createDataFrame(
+            [], "cutoff DATE, train_trips BIGINT, model_mae DOUBLE, baseline_mae DOUBLE, test_trips BIGINT")
+    cutoff = dated.sparkSession.range(1).select(F.date_from_unix_date(F.lit(day)).alias("c")).first()["c"]
+    past, later = split_by_pickup_date(dated, cutoff.isoformat())
+    past, later = past.drop("pickup_date"), later.drop("pickup_date")
+    scores = evaluate_tip_model(past, later, min_trips)
+    return scores.select(F.lit(cutoff).alias("cutoff"), "train_trips", "model_mae", "baseline_mae",
+                         F.col("test_trips").cast("long"))

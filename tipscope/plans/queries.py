@@ -312,6 +312,11 @@ def tip_pct_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.train_tip_model(jobs.clean_trips(spark, _dataset(data_dir)))
 
 
+def tip_pct_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the tip model trained on the earliest 80 % of dated trips, scored on the rest."""
+    return M.evaluate_on_later_trips(jobs.clean_trips_with_date(spark, _dataset(data_dir)))
+
+
 def zone_tip_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped by the shape of their 24-hour median tip percentage profile."""
     ds = _dataset(data_dir)
