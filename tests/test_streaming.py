@@ -82,8 +82,10 @@ def test_top_zones_stream_matches_job_one(spark, tmp_path):
 
 def test_stream_starts_before_a_batch_has_files(spark, tmp_path):
     root, ds = _setup(spark, tmp_path)
+    # A folder named like a Parquet file, as Spark names its own output folders.
+    (root / "taxi_trips_legacy.parquet").mkdir()
+    ds = TripDataset({**ds.trip_batches, "taxi_trips_legacy": str(root / "taxi_trips_legacy.parquet")}, ds.zone_lookup)
     out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    (root / "taxi_trips_legacy").mkdir()
     schemas = {"taxi_trips_legacy": T.LEGACY_DDL}
     for name, (rows, ddl) in BATCHES.items():
         if name != "taxi_trips_legacy":
@@ -96,7 +98,7 @@ def test_stream_starts_before_a_batch_has_files(spark, tmp_path):
 
     assert sum(r["count"] for r in run().collect()) == 12
     rows, ddl = BATCHES["taxi_trips_legacy"]
-    spark.createDataFrame(rows, ddl).write.mode("append").parquet(str(root / "taxi_trips_legacy"))
+    spark.createDataFrame(rows, ddl).write.mode("append").parquet(str(root / "taxi_trips_legacy.parquet"))
     final = _rows(run(), order=False)
     lookup = dedupe_zones(scan_zones(spark, ds.zone_lookup))
     assert final == _rows(zone_hour_stats(clean_trips(spark, ds), lookup), order=False)

@@ -30,7 +30,14 @@ from tipscope.operators.cleaning import with_tip_pct
 from tipscope.operators.lookup import dedupe_zones, join_zone_labels
 from tipscope.operators.ranking import top_zones
 from tipscope.sources.rankings import write_table
-from tipscope.sources.trips import TripFileGroup, normalise_trips, trip_file_groups, union_trips, used_fields
+from tipscope.sources.trips import (
+    TripFileGroup,
+    list_files,
+    normalise_trips,
+    trip_file_groups,
+    union_trips,
+    used_fields,
+)
 from tipscope.sources.zones import scan_zones
 
 
@@ -38,7 +45,7 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to watch and file-name filter for a batch given as a folder or one file."""
     name = path.rstrip("/").rsplit("/", 1)[-1]
     if name.endswith(".parquet"):
-        files = spark.read.parquet(path).inputFiles()
+        files = list_files(spark, path)
         if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
             return path.rstrip("/").rsplit("/", 1)[0], name
     return path, None
