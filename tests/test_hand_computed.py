@@ -221,3 +221,20 @@ def test_rank_stability_in_a_single_month(spark, tiny_dir):
     # Zone 3's undated trips drop out, leaving its one dated trip at 10 %.
     assert got == {265: (1, 1, 1, 0), 12: (1, 2, 2, 0), 1: (1, 3, 3, 0), 2: (1, 4, 4, 0), 3: (1, 5, 5, 0),
                    0: (1, 6, 6, 0), 250: (1, 7, 7, 0)}
+
+
+
+def test_outlier_share_beside_the_whole_mean(spark):
+    from tipscope.operators.aggregates import zone_tip_outliers
+
+    # Zone 1: a one-cent fare with a 3 dollar tip (30000 %), and trips at 20 % and 10 %; zone 2: a NaN trip.
+    rows = [(1, 30000.0), (1, 20.0), (1, 10.0), (2, float("nan")), (2, 150.0), (3, 500.0)]
+    trips = spark.createDataFrame(rows, "PULocationID BIGINT, tip_pct DOUBLE")
+    lookup = spark.createDataFrame([(1, "Queens", "Alpha")], "LocationID BIGINT, Borough STRING, Zone STRING")
+    got = {r.PULocationID: r for r in zone_tip_outliers(trips, lookup).collect()}
+    assert (got[1].trips, got[1].outlier_trips) == (3, 1)
+    assert got[1].outlier_share == pytest.approx(1 / 3)
+    assert got[1].avg_tip_pct == pytest.approx(30030.0 / 3) and got[1].avg_tip_pct_without_outliers == 15.0
+    assert got[2].outlier_trips == 1 and math.isnan(got[2].avg_tip_pct)
+    assert math.isnan(got[2].avg_tip_pct_without_outliers)
+    assert got[3].avg_tip_pct_without_outliers is None and got[3].Borough == "Unknown"

@@ -54,6 +54,7 @@ CASES = {
     "monthly_zone_tip_trend": (Q.monthly_zone_tip_trend, R.MONTHLY_ZONE_TIP_TREND_SQL, False),
     "zone_weekday_hour_tip_stats": (Q.zone_weekday_hour_tip_stats, R.ZONE_WEEKDAY_HOUR_TIP_STATS_SQL, False),
     "zone_tip_rank_stability": (Q.zone_tip_rank_stability, R.ZONE_TIP_RANK_STABILITY_SQL, False),
+    "zone_tip_outliers": (Q.zone_tip_outliers, R.ZONE_TIP_OUTLIERS_SQL, False),
 }
 
 

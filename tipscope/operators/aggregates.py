@@ -254,3 +254,30 @@ def zone_rank_stability(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         *ZONE_KEYS, "months", F.col("best_rank").cast("int"), F.col("worst_rank").cast("int"), "mean_rank",
         (F.col("worst_rank") - F.col("best_rank")).cast("int").alias("rank_spread"),
     )
+
+
+# Tip percentage above which a trip's tip exceeds its fare.
+OUTLIER_TIP_PCT = 100.0
+
+
+def zone_tip_outliers(trips: DataFrame, lookup: DataFrame, threshold: float = OUTLIER_TIP_PCT) -> DataFrame:
+    """How much of each zone's mean tip percentage rests on trips tipping more than the fare.
+
+    A trip is an outlier when its ``tip_pct`` is above ``threshold`` (100: the
+    tip exceeds the fare) and not NaN. Per zone: ``trips``,
+    ``outlier_trips``, ``outlier_share``, ``avg_tip_pct`` over every trip (as
+    job 1) and ``avg_tip_pct_without_outliers`` over the other trips (null
+    when every trip is an outlier). Every trip stays in the table; the second
+    mean is reported beside the first, not instead of it.
+    """
+    outlier = (F.col("tip_pct") > F.lit(threshold)) & ~F.isnan("tip_pct")
+    zones = trips.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(outlier, F.lit(1))).alias("outlier_trips"),
+        F.avg("tip_pct").alias("avg_tip_pct"),
+        F.avg(F.when(~outlier, F.col("tip_pct"))).alias("avg_tip_pct_without_outliers"),
+    )
+    return join_zone_labels(zones, lookup).select(
+        *ZONE_KEYS, "trips", "outlier_trips", (F.col("outlier_trips") / F.col("trips")).alias("outlier_share"),
+        "avg_tip_pct", "avg_tip_pct_without_outliers",
+    )

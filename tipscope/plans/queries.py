@@ -171,6 +171,11 @@ def _dated_inputs(spark: SparkSession, ds: TripDataset) -> tuple[DataFrame, Data
     return jobs.clean_inputs(spark, ds, jobs.clean_trips_with_date)
 
 
+def zone_tip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, trips tipping more than their fare, their share, and the mean without them."""
+    return A.zone_tip_outliers(*jobs.clean_inputs(spark, _dataset(data_dir)))
+
+
 def monthly_zone_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-weighted mean tip percentage and trips per zone and pickup month."""
     return A.zone_month_stats(*_dated_inputs(spark, _dataset(data_dir)))

@@ -420,6 +420,19 @@ zones AS (
 SELECT PULocationID, Borough, Zone, months, best_rank, worst_rank, mean_rank, rank_spread FROM ({_LABELLED})
 """
 
+ZONE_TIP_OUTLIERS_SQL = f"""{_WITH_ZONES},
+flagged AS (SELECT *, tip_pct > 100 AND NOT isnan(tip_pct) AS outlier FROM enriched),
+zones AS (
+  SELECT PULocationID, count(*) AS trips, count(*) FILTER (WHERE outlier) AS outlier_trips,
+         avg(tip_pct) AS avg_tip_pct, avg(tip_pct) FILTER (WHERE NOT outlier) AS avg_tip_pct_without_outliers
+  FROM flagged GROUP BY PULocationID
+)
+SELECT z.PULocationID, t.Borough, t.Zone, CAST(z.trips AS BIGINT) AS trips,
+       CAST(z.outlier_trips AS BIGINT) AS outlier_trips, z.outlier_trips / z.trips AS outlier_share,
+       z.avg_tip_pct, z.avg_tip_pct_without_outliers
+FROM zones z JOIN trip_weighted t USING (PULocationID)
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
