@@ -285,13 +285,14 @@ def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[
 def load_trips(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read current-format trip files, keeping the four columns the jobs use.
 
-    Ids and the pickup time keep their stored types (the time is not shifted
-    by any time zone); a null id becomes -1 and negative ids stay; null
-    amounts become 0.0 and NaN stays. One row per stored row.
+    Integer ids and the pickup time keep their stored values (the time is not
+    shifted by any time zone); a null id becomes -1 and negative ids stay, and
+    ids of another type are read as :func:`tipscope.functions.columns.trip_id`
+    reads them. Null amounts become 0.0 and NaN stays. One row per stored row.
     """
     df = spark.read.parquet(*_as_paths(path)).select(*USED_COLUMNS)
     return df.select(
-        F.coalesce(F.col(PICKUP_ID).cast("long"), F.lit(C.UNREADABLE).cast("long")).alias(PICKUP_ID),
+        C.trip_id(PICKUP_ID, df.schema[PICKUP_ID].dataType).alias(PICKUP_ID),
         F.col(PICKUP_TIME),
         C.amount(FARE).alias(FARE),
         C.amount(TIP).alias(TIP),
