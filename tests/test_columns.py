@@ -27,7 +27,7 @@ def test_strict_long_accepts_only_sign_and_digits(spark):
 
 def test_lenient_trip_id_text(spark):
     cases = {" 12 ": 12, "12.7": 12, "+12": 12, "12": 12, "12.0": 12, "-4": -4, "": -1, None: -1,
-             "VTS": -1, "9223372036854775808": -1, "12.": -1, "1 2": -1, ".5": -1}
+             "VTS": -1, "9223372036854775808": -1, "12.": -1, "1 2": -1, ".5": -1, "1e3": -1, "1_000": -1}
     df = _one_column(spark, list(cases), "STRING").select("v", C.lenient_trip_id_text("v").alias("id"))
     assert {r.v: r.id for r in df.collect()} == cases
 
@@ -47,7 +47,8 @@ def test_trip_id_by_stored_type(spark, ddl, values, expected):
 def test_pickup_hour_text(spark):
     cases = {"2022-01-01 23:05:00": 23, "2022-01-01T23:05:00": 23, "2022-01-01 8:15:00": -1,
              "2022-01-01 08:15:00": 8, "2022-01-01": -1, "": -1, None: -1,
-             "2022-01-01 99:00": 99, "2022-01-01 07:00:00.5+02:00": 7, "2022-01-01 +1:00": 1}
+             "2022-01-01 99:00": 99, "2022-01-01 07:00:00.5+02:00": 7, "2022-01-01 +1:00": 1,
+             "2022-01-01T23": 23, "2022-01-01T2": -1}
     df = _one_column(spark, list(cases), "STRING")
     got = {r.v: r.h for r in df.select("v", C.pickup_hour("v", T.StringType()).alias("h")).collect()}
     assert got == cases

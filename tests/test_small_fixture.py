@@ -58,3 +58,29 @@ def test_keeping_unreadable_ids_adds_the_lookups_unreadable_line(spark, dataset)
     first = (-1, "Bad", "Bad", 50.0, 1)
     _check(jobs.single_file_job(spark, ds, hour_balanced=False, base=str(root / "out")).collect(), [first, *JOB1])
     _check(jobs.single_file_job(spark, ds, hour_balanced=True, base=str(root / "out")).collect(), [first, *JOB2])
+
+
+def test_rankings_do_not_change_when_the_trips_drift_over_four_files(spark, dataset, tmp_path):
+    import datetime as dt
+
+    _, root = dataset
+    folder = tmp_path / "drifting"
+
+    def when(text):
+        return None if text is None else dt.datetime.fromisoformat(text)
+
+    parts = [
+        ([(int(i) if i else None, when(t), f, tip) for i, t, f, tip in TRIPS[0:4]],
+         "PULocationID INT, tpep_pickup_datetime TIMESTAMP_NTZ, fare_amount DOUBLE, tip_amount DOUBLE"),
+        ([(int(i) if i else None, when(t), f, tip, "unused") for i, t, f, tip in TRIPS[4:8]],
+         "PULocationID BIGINT, tpep_pickup_datetime TIMESTAMP_NTZ, fare_amount DOUBLE, tip_amount DOUBLE, "
+         "note STRING"),
+        ([(float(i) if i else None, when(t), f, tip) for i, t, f, tip in TRIPS[8:11]],
+         "PULocationID DOUBLE, tpep_pickup_datetime TIMESTAMP_NTZ, fare_amount DOUBLE, tip_amount DOUBLE"),
+        (TRIPS[11:], "PULocationID STRING, tpep_pickup_datetime STRING, fare_amount DOUBLE, tip_amount DOUBLE"),
+    ]
+    for rows, ddl in parts:
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(str(folder))
+    ds = TripDataset({"trips": str(folder)}, str(root / "zones"))
+    _check(jobs.trip_weighted_job(spark, ds, str(tmp_path / "out")).collect(), JOB1)
+    _check(jobs.hour_balanced_job(spark, ds, str(tmp_path / "out")).collect(), JOB2)
