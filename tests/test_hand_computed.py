@@ -238,3 +238,18 @@ def test_outlier_share_beside_the_whole_mean(spark):
     assert got[2].outlier_trips == 1 and math.isnan(got[2].avg_tip_pct)
     assert math.isnan(got[2].avg_tip_pct_without_outliers)
     assert got[3].avg_tip_pct_without_outliers is None and got[3].Borough == "Unknown"
+
+
+
+def test_mean_intervals(spark):
+    from tipscope.operators.aggregates import zone_tip_mean_intervals
+
+    rows = [(1, 10.0), (1, 20.0), (1, 30.0), (2, 50.0)]
+    trips = spark.createDataFrame(rows, "PULocationID BIGINT, tip_pct DOUBLE")
+    lookup = spark.createDataFrame([(1, "Queens", "Alpha")], "LocationID BIGINT, Borough STRING, Zone STRING")
+    got = {r.PULocationID: r for r in zone_tip_mean_intervals(trips, lookup).collect()}
+    # Zone 1: mean 20, sample deviation 10, half width 1.96 * 10 / sqrt(3).
+    half = 1.959963984540054 * 10.0 / math.sqrt(3)
+    assert got[1].avg_tip_pct == 20.0 and got[1].stddev_tip_pct == pytest.approx(10.0)
+    assert got[1].ci_low == pytest.approx(20.0 - half) and got[1].ci_high == pytest.approx(20.0 + half)
+    assert got[2].stddev_tip_pct is None and got[2].ci_low is None and got[2].trips == 1

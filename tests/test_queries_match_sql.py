@@ -55,6 +55,7 @@ CASES = {
     "zone_weekday_hour_tip_stats": (Q.zone_weekday_hour_tip_stats, R.ZONE_WEEKDAY_HOUR_TIP_STATS_SQL, False),
     "zone_tip_rank_stability": (Q.zone_tip_rank_stability, R.ZONE_TIP_RANK_STABILITY_SQL, False),
     "zone_tip_outliers": (Q.zone_tip_outliers, R.ZONE_TIP_OUTLIERS_SQL, False),
+    "zone_tip_mean_intervals": (Q.zone_tip_mean_intervals, R.ZONE_TIP_MEAN_INTERVALS_SQL, False),
 }
 
 

@@ -78,3 +78,14 @@ def test_saved_json_with_whole_numbers_reads_as_doubles(spark, scratch):
     (path / "part-00000.json").write_text('{"PULocationID":7,"Zone":"Z","avg_tip_pct":12,"count":3}\n')
     row = read_ranking_json(spark, str(path)).first()
     assert row.avg_tip_pct == 12.0 and isinstance(row.avg_tip_pct, float) and row.Borough is None
+
+
+def test_empty_ranking_writes_a_header_only_csv_and_an_empty_json_file(spark, scratch):
+    empty = spark.createDataFrame([], RANKING_SCHEMA)
+    write_ranking_csv(empty, str(scratch / "e.csv"))
+    write_ranking_json(empty, str(scratch / "e.json"))
+    csv_files, json_files = _data_files(scratch / "e.csv"), _data_files(scratch / "e.json")
+    assert len(csv_files) == 1 and csv_files[0].read_text() == "PULocationID,Borough,Zone,avg_tip_pct,count\n"
+    assert len(json_files) == 1 and json_files[0].read_text() == ""
+    assert read_ranking_csv(spark, str(scratch / "e.csv")).count() == 0
+    assert read_ranking_json(spark, str(scratch / "e.json")).count() == 0

@@ -281,3 +281,29 @@ def zone_tip_outliers(trips: DataFrame, lookup: DataFrame, threshold: float = OU
         *ZONE_KEYS, "trips", "outlier_trips", (F.col("outlier_trips") / F.col("trips")).alias("outlier_share"),
         "avg_tip_pct", "avg_tip_pct_without_outliers",
     )
+
+
+# Two-sided 95 % quantile of the standard normal distribution.
+Z_95 = 1.959963984540054
+
+
+def zone_tip_mean_intervals(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each zone's trip-weighted mean tip percentage with its spread and a 95 % interval.
+
+    One aggregation (mean, sample standard deviation and count, all
+    mergeable partial aggregates). ``ci_low`` and ``ci_high`` are
+    ``mean -/+ 1.96 * sd / sqrt(trips)``, the normal approximation, so
+    zones ranked high on a handful of trips show how little that rank says.
+    The deviation and interval are null for a zone with one trip; a NaN
+    percentage makes them NaN, as it makes the mean.
+    """
+    zones = trips.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("tip_pct").alias("avg_tip_pct"),
+        F.stddev_samp("tip_pct").alias("stddev_tip_pct"),
+    )
+    half = F.lit(Z_95) * F.col("stddev_tip_pct") / F.sqrt(F.col("trips"))
+    return join_zone_labels(zones, lookup).select(
+        *ZONE_KEYS, "trips", "avg_tip_pct", "stddev_tip_pct",
+        (F.col("avg_tip_pct") - half).alias("ci_low"), (F.col("avg_tip_pct") + half).alias("ci_high"),
+    )

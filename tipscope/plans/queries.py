@@ -176,6 +176,11 @@ def zone_tip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.zone_tip_outliers(*jobs.clean_inputs(spark, _dataset(data_dir)))
 
 
+def zone_tip_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the trip-weighted mean tip percentage with its standard deviation and a 95 % interval."""
+    return A.zone_tip_mean_intervals(*jobs.clean_inputs(spark, _dataset(data_dir)))
+
+
 def monthly_zone_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-weighted mean tip percentage and trips per zone and pickup month."""
     return A.zone_month_stats(*_dated_inputs(spark, _dataset(data_dir)))

@@ -433,6 +433,17 @@ SELECT z.PULocationID, t.Borough, t.Zone, CAST(z.trips AS BIGINT) AS trips,
 FROM zones z JOIN trip_weighted t USING (PULocationID)
 """
 
+ZONE_TIP_MEAN_INTERVALS_SQL = f"""{_WITH_ZONES},
+spread AS (
+  SELECT PULocationID, count(*) AS trips, avg(tip_pct) AS avg_tip_pct, stddev_samp(tip_pct) AS stddev_tip_pct
+  FROM enriched GROUP BY PULocationID
+)
+SELECT s.PULocationID, t.Borough, t.Zone, CAST(s.trips AS BIGINT) AS trips, s.avg_tip_pct, s.stddev_tip_pct,
+       s.avg_tip_pct - 1.959963984540054 * s.stddev_tip_pct / sqrt(s.trips) AS ci_low,
+       s.avg_tip_pct + 1.959963984540054 * s.stddev_tip_pct / sqrt(s.trips) AS ci_high
+FROM spread s JOIN trip_weighted t USING (PULocationID)
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
