@@ -21,6 +21,8 @@ left join of trips with that table on the most specific level available.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +149,7 @@ def evaluate_on_later_trips(trips: DataFrame, train_share: float = 0.8, min_trip
     if day is None:
         return trips.sparkSession.createDataFrame(
             [], "cutoff DATE, train_trips BIGINT, model_mae DOUBLE, baseline_mae DOUBLE, test_trips BIGINT")
-    cutoff = dated.sparkSession.range(1).select(F.date_from_unix_date(F.lit(day)).alias("c")).first()["c"]
+    cutoff = dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
     past, later = split_by_pickup_date(dated, cutoff.isoformat())
     past, later = past.drop("pickup_date"), later.drop("pickup_date")
     scores = evaluate_tip_model(past, later, min_trips)
