@@ -158,3 +158,17 @@ def test_model_evaluation_on_later_trips(spark, sf001):
     row = Q.tip_pct_model_evaluation(spark, sf001).first()
     assert row.train_trips > row.test_trips > 0
     assert row.model_mae < row.baseline_mae
+
+
+def test_zone_statistics_roll_up_from_a_written_zone_hour_table(spark, sf001):
+    from tipscope.operators.aggregates import zone_statistics_from_zone_hours
+
+    written = Q.write_zone_hour_stats(spark, sf001)
+    rolled = {r.PULocationID: r for r in zone_statistics_from_zone_hours(written).collect()}
+    direct = {r.PULocationID: r for r in Q.compare_rankings(spark, sf001).collect()}
+    assert set(rolled) == set(direct)
+    for zone, d in direct.items():
+        r = rolled[zone]
+        assert (r.Borough, r.Zone, r.trips, r.hour_buckets) == (d.Borough, d.Zone, d.trips, d.hour_buckets)
+        for a, b in ((r.trip_weighted_pct, d.trip_weighted_pct), (r.hour_balanced_pct, d.hour_balanced_pct)):
+            assert (math.isnan(a) and math.isnan(b)) or a == pytest.approx(b, rel=1e-9)

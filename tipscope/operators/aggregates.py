@@ -118,6 +118,31 @@ def zone_statistics(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def zone_statistics_from_zone_hours(zone_hour: DataFrame) -> DataFrame:
+    """Both zone statistics rolled up from a zone-hour table instead of the trips.
+
+    ``zone_hour`` has the columns of :func:`zone_hour_stats` (for example a
+    table written earlier), one row per zone and hour. The trip-weighted mean
+    is ``sum(avg_tip_pct * count) / sum(count)`` and the hour-balanced mean
+    ``avg(avg_tip_pct)``; labels are carried from the table. The input holds
+    at most zones x hours rows, so rankings can be recomputed without reading
+    the trips again. Columns as :func:`zone_statistics`; means agree with it
+    up to rounding.
+    """
+    zones = zone_hour.groupBy("PULocationID").agg(
+        F.first("Borough").alias("Borough"),
+        F.first("Zone").alias("Zone"),
+        (F.sum(F.col("avg_tip_pct") * F.col("count")) / F.sum("count")).alias("trip_weighted_pct"),
+        F.sum("count").alias("trips"),
+        F.avg("avg_tip_pct").alias("hour_balanced_pct"),
+        F.count(F.lit(1)).alias("hour_buckets"),
+    )
+    return zones.select(
+        *ZONE_KEYS, "trip_weighted_pct", "trips", "hour_balanced_pct", "hour_buckets",
+        (F.col("hour_balanced_pct") - F.col("trip_weighted_pct")).alias("difference"),
+    )
+
+
 def trip_weighted_view(stats: DataFrame) -> DataFrame:
     """The trip-weighted ranking columns of a :func:`zone_statistics` table."""
     return stats.select(*ZONE_KEYS, F.col("trip_weighted_pct").alias("avg_tip_pct"),
