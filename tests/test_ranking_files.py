@@ -89,3 +89,23 @@ def test_empty_ranking_writes_a_header_only_csv_and_an_empty_json_file(spark, sc
     assert len(json_files) == 1 and json_files[0].read_text() == ""
     assert read_ranking_csv(spark, str(scratch / "e.csv")).count() == 0
     assert read_ranking_json(spark, str(scratch / "e.json")).count() == 0
+
+
+@pytest.mark.parametrize("job", ["trip_weighted_job", "hour_balanced_job"])
+def test_jobs_write_one_csv_and_one_json_file_and_replace_them(spark, tiny_dir, scratch, job):
+    from tipscope.plans import jobs
+    from tipscope.sources.layout import TripDataset
+
+    ds = TripDataset.in_folder(str(tiny_dir))
+    run = getattr(jobs, job)
+    run(spark, ds, str(scratch), k=3)
+    returned = [tuple(r) for r in run(spark, ds, str(scratch)).collect()]
+    name = jobs.TRIP_WEIGHTED_OUTPUT if job == "trip_weighted_job" else jobs.HOUR_BALANCED_OUTPUT
+    csv_files = _data_files(scratch / f"{name}.csv")
+    json_files = _data_files(scratch / f"{name}.json")
+    assert len(csv_files) == 1 and len(json_files) == 1
+    lines = csv_files[0].read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "PULocationID,Borough,Zone,avg_tip_pct,count" and len(lines) == len(returned) + 1
+    assert len(json_files[0].read_text(encoding="utf-8").splitlines()) == len(returned)
+    _equal([tuple(r) for r in read_ranking_csv(spark, str(scratch / f"{name}.csv")).collect()], returned)
+    _equal([tuple(r) for r in read_ranking_json(spark, str(scratch / f"{name}.json")).collect()], returned)
