@@ -97,3 +97,11 @@ def test_empty_batch_folder_is_an_error(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(Exception):
         trip_file_groups(spark, {"empty": str(tmp_path / "empty")})
+
+
+def test_footer_job_is_skipped_when_arrow_cannot_open_the_files(spark):
+    from tipscope.sources.trips import _arrow_reads, _schemas_by_spark_job
+
+    files = [f"nosuchscheme://bucket/part-{i}.parquet" for i in range(100)]
+    assert not _arrow_reads(files[0])
+    assert _schemas_by_spark_job(spark, files) is None

@@ -112,12 +112,29 @@ def _footer_fingerprint_reader():
     return read
 
 
+def _arrow_reads(path: str) -> bool:
+    """Whether Arrow opens ``path`` here; tried once so a failing Spark job is not waited for."""
+    try:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        uri = "s3://" + path[6:] if path.startswith(("s3a://", "s3n://")) else path
+        fs, inner = pafs.FileSystem.from_uri(uri)
+        pq.read_schema(inner, filesystem=fs)
+        return True
+    except Exception as error:
+        log.info("reading footers from the driver, Arrow cannot open %s: %s", path, error)
+        return False
+
+
 def _schemas_by_spark_job(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], T.StructType] | None:
     """Group ``files`` by footer schema with one Spark job; None if Arrow cannot open them.
 
     Executors read the footers (metadata only) and the files are grouped by a
     hash of their schema; Spark then infers the schema of one file per group.
     """
+    if not _arrow_reads(files[0]):
+        return None
     try:
         listed = spark.createDataFrame([(f,) for f in files], "path STRING")
         tasks = max(1, min(len(files) // _FILES_PER_FOOTER_TASK + 1, 10_000))
