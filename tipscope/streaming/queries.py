@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipscope.operators.ranking import sort_by_tip
+from tipscope.operators.ranking import tip_order
 from tipscope.session import output_path
 from tipscope.sources.layout import TripDataset
 from tipscope.sources.rankings import RANKING_SCHEMA, ZONE_HOUR_SCHEMA, read_table
@@ -38,4 +38,5 @@ def streaming_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, "top_zones")
     query = start_top_zones(spark, ds.trip_batches, ds.zone_lookup, run + "/table", run + "/checkpoint")
     run_until_caught_up(query)
-    return sort_by_tip(read_table(spark, run + "/table", RANKING_SCHEMA))
+    # At most 20 rows: ordered inside one task rather than by a global sort.
+    return read_table(spark, run + "/table", RANKING_SCHEMA).coalesce(1).sortWithinPartitions(*tip_order())
