@@ -7,6 +7,7 @@ import math
 import pytest
 
 import tiny_data as T
+from tipscope.functions import columns as C
 from tipscope.plans import queries as Q
 
 
@@ -253,3 +254,20 @@ def test_mean_intervals(spark):
     assert got[1].avg_tip_pct == 20.0 and got[1].stddev_tip_pct == pytest.approx(10.0)
     assert got[1].ci_low == pytest.approx(20.0 - half) and got[1].ci_high == pytest.approx(20.0 + half)
     assert got[2].stddev_tip_pct is None and got[2].ci_low is None and got[2].trips == 1
+
+
+
+def test_fare_bands(spark):
+    from tipscope.operators.aggregates import fare_band_tip_stats
+
+    rows = [(1, 0.01, 3.0), (1, 4.99, 1.0), (1, 5.0, 1.0), (1, 19.99, 2.0), (1, 20.0, 4.0), (1, 75.0, 15.0),
+            (1, 0.0, 2.0), (1, -3.0, -1.0), (1, float("nan"), 1.0)]
+    trips = spark.createDataFrame(rows, "PULocationID BIGINT, fare_amount DOUBLE, tip_amount DOUBLE")
+    trips = trips.withColumn("tip_pct", C.tip_pct("fare_amount", "tip_amount"))
+    lookup = spark.createDataFrame([(1, "Queens", "Alpha")], "LocationID BIGINT, Borough STRING, Zone STRING")
+    got = {r.fare_band: (r.trips, r.avg_tip_pct) for r in fare_band_tip_stats(trips, lookup).collect()}
+    assert set(got) == {"under 5", "5 to 20", "20 to 50", "50 and over", "not positive"}
+    assert got["under 5"][0] == 2 and got["under 5"][1] == pytest.approx((30000.0 + 100.0 / 4.99) / 2)
+    assert got["5 to 20"] == (2, pytest.approx((20.0 + 200.0 / 19.99) / 2))
+    assert got["20 to 50"] == (1, pytest.approx(20.0)) and got["50 and over"] == (1, pytest.approx(20.0))
+    assert got["not positive"] == (3, 0.0)

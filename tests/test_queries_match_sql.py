@@ -56,6 +56,7 @@ CASES = {
     "zone_tip_rank_stability": (Q.zone_tip_rank_stability, R.ZONE_TIP_RANK_STABILITY_SQL, False),
     "zone_tip_outliers": (Q.zone_tip_outliers, R.ZONE_TIP_OUTLIERS_SQL, False),
     "zone_tip_mean_intervals": (Q.zone_tip_mean_intervals, R.ZONE_TIP_MEAN_INTERVALS_SQL, False),
+    "fare_band_tip_stats": (Q.fare_band_tip_stats, R.FARE_BAND_TIP_STATS_SQL, False),
 }
 
 

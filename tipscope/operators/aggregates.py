@@ -20,7 +20,7 @@ lookup never meets row-level trips here.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipscope.operators.lookup import join_zone_labels
@@ -332,3 +332,29 @@ def zone_tip_mean_intervals(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         *ZONE_KEYS, "trips", "avg_tip_pct", "stddev_tip_pct",
         (F.col("avg_tip_pct") - half).alias("ci_low"), (F.col("avg_tip_pct") + half).alias("ci_high"),
     )
+
+
+# Fare bands in dollars, as (label, lower bound inclusive); the last band has no upper bound.
+FARE_BANDS = (("under 5", 0.0), ("5 to 20", 5.0), ("20 to 50", 20.0), ("50 and over", 50.0))
+NOT_POSITIVE_FARE = "not positive"
+
+
+def fare_band(fare: Column | str) -> Column:
+    """Band of a fare: ``'not positive'`` for zero, negative or NaN fares, else the band it falls in."""
+    fare = F.col(fare) if isinstance(fare, str) else fare
+    band = F.when((fare <= 0) | F.isnan(fare), F.lit(NOT_POSITIVE_FARE))
+    for label, lower in reversed(FARE_BANDS):
+        band = band.when(fare >= F.lit(lower), F.lit(label))
+    return band.otherwise(F.lit(FARE_BANDS[0][0]))
+
+
+def fare_band_tip_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per pickup zone and fare band.
+
+    Separates the huge percentages of short, cheap fares (a one-cent fare
+    with a real tip) from the tipping on ordinary trips. Fares that give 0 %
+    by rule (zero, negative, NaN) form their own band. One aggregation.
+    """
+    zones = trips.groupBy("PULocationID", fare_band("fare_amount").alias("fare_band")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("tip_pct").alias("avg_tip_pct"))
+    return join_zone_labels(zones, lookup).select(*ZONE_KEYS, "fare_band", "trips", "avg_tip_pct")

@@ -181,6 +181,11 @@ def zone_tip_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.zone_tip_mean_intervals(*jobs.clean_inputs(spark, _dataset(data_dir)))
 
 
+def fare_band_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per pickup zone and fare band."""
+    return A.fare_band_tip_stats(*jobs.clean_inputs(spark, _dataset(data_dir)))
+
+
 def monthly_zone_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-weighted mean tip percentage and trips per zone and pickup month."""
     return A.zone_month_stats(*_dated_inputs(spark, _dataset(data_dir)))

@@ -444,6 +444,23 @@ SELECT s.PULocationID, t.Borough, t.Zone, CAST(s.trips AS BIGINT) AS trips, s.av
 FROM spread s JOIN trip_weighted t USING (PULocationID)
 """
 
+FARE_BAND_TIP_STATS_SQL = f"""
+WITH {_BATCHES}, {_CLEAN}, {_LOOKUP},
+banded AS (
+  SELECT PULocationID, tip_pct,
+         CASE WHEN fare_amount <= 0 OR isnan(fare_amount) THEN 'not positive'
+              WHEN fare_amount >= 50 THEN '50 and over' WHEN fare_amount >= 20 THEN '20 to 50'
+              WHEN fare_amount >= 5 THEN '5 to 20' ELSE 'under 5' END AS fare_band
+  FROM clean
+),
+zones AS (SELECT PULocationID, fare_band, count(*) AS trips, avg(tip_pct) AS avg_tip_pct FROM banded GROUP BY ALL)
+SELECT z.PULocationID,
+       CASE WHEN l.LocationID IS NULL THEN 'Unknown' ELSE l.Borough END AS Borough,
+       CASE WHEN l.LocationID IS NULL THEN 'Unknown' ELSE l.Zone END AS Zone,
+       z.fare_band, CAST(z.trips AS BIGINT) AS trips, z.avg_tip_pct
+FROM zones z LEFT JOIN lookup l ON z.PULocationID = l.LocationID
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
