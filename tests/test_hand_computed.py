@@ -271,3 +271,13 @@ def test_fare_bands(spark):
     assert got["5 to 20"] == (2, pytest.approx((20.0 + 200.0 / 19.99) / 2))
     assert got["20 to 50"] == (1, pytest.approx(20.0)) and got["50 and over"] == (1, pytest.approx(20.0))
     assert got["not positive"] == (3, 0.0)
+
+
+
+def test_pickup_dropoff_pairs_label_both_ends(spark, tiny_dir):
+    got = {(r.PULocationID, r.DOLocationID): r for r in Q.pickup_dropoff_zone_tips(spark, str(tiny_dir)).collect()}
+    # The tiny batches store no drop-off id, so every pair ends at -1, which no lookup line labels.
+    assert {d for _, d in got} == {-1}
+    assert got[(1, -1)].trips == 4 and got[(1, -1)].avg_tip_pct == pytest.approx(15.0)
+    assert (got[(1, -1)].Borough, got[(1, -1)].DOBorough, got[(1, -1)].DOZone) == ("Manhattan", "Unknown", "Unknown")
+    assert sum(r.trips for r in got.values()) == 15

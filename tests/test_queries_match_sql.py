@@ -57,6 +57,7 @@ CASES = {
     "zone_tip_outliers": (Q.zone_tip_outliers, R.ZONE_TIP_OUTLIERS_SQL, False),
     "zone_tip_mean_intervals": (Q.zone_tip_mean_intervals, R.ZONE_TIP_MEAN_INTERVALS_SQL, False),
     "fare_band_tip_stats": (Q.fare_band_tip_stats, R.FARE_BAND_TIP_STATS_SQL, False),
+    "pickup_dropoff_zone_tips": (Q.pickup_dropoff_zone_tips, R.PICKUP_DROPOFF_ZONE_TIPS_SQL, False),
 }
 
 

@@ -358,3 +358,22 @@ def fare_band_tip_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     zones = trips.groupBy("PULocationID", fare_band("fare_amount").alias("fare_band")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("tip_pct").alias("avg_tip_pct"))
     return join_zone_labels(zones, lookup).select(*ZONE_KEYS, "fare_band", "trips", "avg_tip_pct")
+
+
+def pickup_dropoff_tip_stats(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per pickup and drop-off zone pair.
+
+    ``trips`` are clean trips with ``DOLocationID``. The aggregation has at
+    most zones x zones groups (map-side combined), and both ends are labelled
+    after it from the lookup: an id the lookup lacks is ``'Unknown'``. A
+    drop-off id that cannot be read (-1) is ``'Unknown'`` too; the lookup's own
+    unreadable lines label no drop-off. Drop-off labels are ``DOBorough`` and
+    ``DOZone``.
+    """
+    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("tip_pct").alias("avg_tip_pct"))
+    readable = lookup.where(F.col("LocationID") >= 0)
+    dropoff = join_zone_labels(pairs, readable, id_col="DOLocationID").withColumnRenamed(
+        "Borough", "DOBorough").withColumnRenamed("Zone", "DOZone")
+    return join_zone_labels(dropoff, lookup).select(
+        *ZONE_KEYS, "DOLocationID", "DOBorough", "DOZone", "trips", "avg_tip_pct")

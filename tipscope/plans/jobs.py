@@ -70,6 +70,12 @@ def clean_trips_with_date(spark: SparkSession, dataset: TripDataset) -> DataFram
     return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, with_date=True))
 
 
+def clean_trips_with_dropoff(spark: SparkSession, dataset: TripDataset) -> DataFrame:
+    """:func:`clean_trips` plus ``DOLocationID``, read like the pickup id (-1 when unreadable or missing)."""
+    return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True,
+                                          id_columns=("DOLocationID",)))
+
+
 def single_file_trips(spark: SparkSession, dataset: TripDataset, batch: str = CURRENT_TRIP_TABLE) -> DataFrame:
     """One current-format batch with every row kept (null id -1, negatives stay), ``tip_pct`` added."""
     return with_tip_pct(load_single_file_trips(spark, dataset.trip_batches[batch]))

@@ -186,6 +186,11 @@ def fare_band_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fare_band_tip_stats(*jobs.clean_inputs(spark, _dataset(data_dir)))
 
 
+def pickup_dropoff_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-weighted mean tip percentage and trips per pickup and drop-off zone pair."""
+    return A.pickup_dropoff_tip_stats(*jobs.clean_inputs(spark, _dataset(data_dir), jobs.clean_trips_with_dropoff))
+
+
 def monthly_zone_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-weighted mean tip percentage and trips per zone and pickup month."""
     return A.zone_month_stats(*_dated_inputs(spark, _dataset(data_dir)))

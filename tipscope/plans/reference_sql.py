@@ -461,6 +461,31 @@ SELECT z.PULocationID,
 FROM zones z LEFT JOIN lookup l ON z.PULocationID = l.LocationID
 """
 
+PICKUP_DROPOFF_ZONE_TIPS_SQL = f"""
+WITH {_LOOKUP},
+paired AS (
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID,
+         COALESCE(CAST(DOLocationID AS BIGINT), -1) AS DOLocationID, {_AMOUNTS} FROM taxi_trips
+  UNION ALL
+  SELECT {_TEXT_ID.format(c='PULocationID')}, {_TEXT_ID.format(c='DOLocationID')}, {_AMOUNTS} FROM taxi_trips_legacy
+  UNION ALL
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1), COALESCE(CAST(DOLocationID AS BIGINT), -1), {_AMOUNTS}
+  FROM taxi_trips_export
+),
+pairs AS (
+  SELECT PULocationID, DOLocationID, count(*) AS trips, avg({_TIP_PCT}) AS avg_tip_pct
+  FROM paired WHERE PULocationID >= 0 GROUP BY PULocationID, DOLocationID
+)
+SELECT p.PULocationID,
+       CASE WHEN u.LocationID IS NULL THEN 'Unknown' ELSE u.Borough END AS Borough,
+       CASE WHEN u.LocationID IS NULL THEN 'Unknown' ELSE u.Zone END AS Zone,
+       p.DOLocationID,
+       CASE WHEN d.LocationID IS NULL THEN 'Unknown' ELSE d.Borough END AS DOBorough,
+       CASE WHEN d.LocationID IS NULL THEN 'Unknown' ELSE d.Zone END AS DOZone,
+       CAST(p.trips AS BIGINT) AS trips, p.avg_tip_pct
+FROM pairs p LEFT JOIN lookup u ON p.PULocationID = u.LocationID LEFT JOIN lookup d ON p.DOLocationID = d.LocationID AND d.LocationID >= 0
+"""
+
 # Queries whose result is one of the tables above.
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL

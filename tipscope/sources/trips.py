@@ -223,7 +223,7 @@ def used_fields(group: TripFileGroup) -> T.StructType:
 
 def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False, extra: Mapping[str, str] | None = None,
-                    with_date: bool = False) -> DataFrame:
+                    with_date: bool = False, id_columns: Sequence[str] = ()) -> DataFrame:
     """Rows of ``df`` (a batch or streaming scan of ``group``'s files) as ``TRIP_SCHEMA``.
 
     With ``drop_invalid_ids`` trips whose id reads below 0 (null and
@@ -232,7 +232,9 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
     further stored columns to the type they are read as (``try_cast``, so an
     unreadable value is null); a column the group lacks is null. With
     ``with_date`` a ``pickup_date`` column (see
-    :func:`tipscope.functions.columns.pickup_date`) is added.
+    :func:`tipscope.functions.columns.pickup_date`) is added. ``id_columns``
+    are further zone ids (such as ``DOLocationID``), read like the pickup id
+    whatever their stored type, -1 when unreadable or missing.
     """
     id_field, time_field = group.field(PICKUP_ID), group.field(PICKUP_TIME)
     fare_field, tip_field = group.field(FARE), group.field(TIP)
@@ -256,6 +258,9 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
         date = (C.pickup_date(time_field.name, time_field.dataType) if time_field is not None
                 else F.lit(None).cast("date"))
         cols.append(date.alias("pickup_date"))
+    for name in id_columns:
+        f = group.field(name)
+        cols.append((C.trip_id(f.name, f.dataType) if f is not None else F.lit(C.UNREADABLE).cast("long")).alias(name))
     for name, type_name in (extra or {}).items():
         f = group.field(name)
         value = F.col(f.name).try_cast(type_name) if f is not None else F.lit(None).cast(type_name)
@@ -268,11 +273,11 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
 
 def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False, extra: Mapping[str, str] | None = None,
-                    with_date: bool = False) -> DataFrame:
-    """Scan one file group, reading the four used columns (and ``extra``), as ``TRIP_SCHEMA`` rows."""
-    names = [*USED_COLUMNS, *(extra or {})]
+                    with_date: bool = False, id_columns: Sequence[str] = ()) -> DataFrame:
+    """Scan one file group, reading the four used columns (and the extra ones), as ``TRIP_SCHEMA`` rows."""
+    names = [*USED_COLUMNS, *(extra or {}), *id_columns]
     return normalise_trips(scan_group(spark, group, names), group, drop_invalid_ids, with_source, extra,
-                           with_date)
+                           with_date, id_columns)
 
 
 def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
@@ -282,7 +287,8 @@ def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
 
 def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[str]],
                       drop_invalid_ids: bool = False, with_source: bool = False,
-                      extra: Mapping[str, str] | None = None, with_date: bool = False) -> DataFrame:
+                      extra: Mapping[str, str] | None = None, with_date: bool = False,
+                      id_columns: Sequence[str] = ()) -> DataFrame:
     """Read all trip batches as one input, normalised to ``TRIP_SCHEMA``.
 
     Every file of every batch is read whatever its column types; each row
@@ -294,8 +300,8 @@ def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[
     groups = trip_file_groups(spark, batches)
     # Each group's plan is analysed separately; building them at once hides that latency.
     with ThreadPoolExecutor(max_workers=max(1, min(len(groups), _FOOTER_READERS))) as pool:
-        frames = list(pool.map(lambda g: normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date),
-                               groups))
+        frames = list(pool.map(lambda g: normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date,
+                                                         id_columns), groups))
     return union_trips(frames)
 
 
