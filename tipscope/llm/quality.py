@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipscope.llm.components import stored
 from tipscope.llm.hashing import chunks, text_bytes, word_hashes
 from tipscope.llm.trees import FlatTrees, train
 
@@ -103,27 +104,35 @@ def _held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> FlatTrees:
-    """Learn ``quality`` from every labelled document outside the held-out fifth.
+def describe(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``features``, the :data:`FEATURES` of its whole text, for every document.
 
-    The held-out fifth are the ids whose CRC-32 (of the id as text) is
-    divisible by 5. An id that occurs several times in ``labels`` counts once
-    for each row; rows without an id or a label are left out.
+    Written to the shared folder, so that fitting and scoring read the texts once.
     """
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = text_statistics(batch.column("text"))
             flat = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, len(FEATURES), dtype=np.int32), rows.ravel())
-            yield pa.record_batch([flat, batch.column("label")], names=["features", "label"])
+            yield pa.record_batch([batch.column("doc_id"), flat], names=["doc_id", "features"])
+
+    return stored(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, features array<double>"))
+
 
+def fit_quality(described: DataFrame, labels: DataFrame) -> FlatTrees:
+    """Learn ``quality`` from every labelled document outside the held-out fifth.
+
+    ``described`` comes from :func:`describe`. The held-out fifth are the ids
+    whose CRC-32 (of the id as text) is divisible by 5. An id that occurs
+    several times in ``labels`` counts once for each row; rows without an id
+    or a label are left out.
+    """
     known = labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0)
-    known = known.select("doc_id", F.col("quality").alias("label")).where("label is not null")
-    return train(docs.select("doc_id", "text").join(known, "doc_id").mapInArrow(features, "features array<double>, label int"))
+    return train(described.join(known.select("doc_id", F.col("quality").alias("label")), "doc_id"))
 
 
-def score_quality(docs: DataFrame, trees: FlatTrees, threshold: float = 0.3) -> DataFrame:
-    """Score every document of ``docs`` with fitted trees.
+def score_quality(described: DataFrame, trees: FlatTrees, threshold: float = 0.3) -> DataFrame:
+    """Score every document of ``described`` with fitted trees.
 
     Returns ``doc_id``, ``held_out`` (whether its label could not have been
     learnt from), ``score`` (0 to 1; higher means that a good document is
@@ -134,7 +143,8 @@ def score_quality(docs: DataFrame, trees: FlatTrees, threshold: float = 0.3) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = trees.score(text_statistics(batch.column("text")))
+            rows = batch.column("features").flatten().to_numpy(zero_copy_only=False)
+            score = trees.score(rows.reshape(-1, len(FEATURES)))
             ids = batch.column("doc_id")
             held = pa.array([_held_out(i) for i in ids.to_pylist()], pa.bool_())
             yield pa.record_batch(
@@ -142,10 +152,10 @@ def score_quality(docs: DataFrame, trees: FlatTrees, threshold: float = 0.3) ->
                 names=["doc_id", "held_out", "score", "predicted"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+    return described.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores for the whole ``documents`` table, learnt from ``labels``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return score_quality(docs, fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    described = describe(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return score_quality(described, fit_quality(described, spark.read.parquet(f"{data_dir}/labels.parquet")))
