@@ -93,51 +93,58 @@ def _similar(percent: int):
     return find
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10) -> DataFrame:
-    """Lines that nearly repeat a line elsewhere, all but the first of each group.
+def line_groups(docs: DataFrame, percent: int = 80, min_chars: int = 10) -> DataFrame:
+    """Group lines that nearly equal each other, within and across documents.
 
     ``docs`` has ``doc_id`` (unique) and ``text``. Lines are split at line
     feeds. Two lines link when their sets of ``WIDTH``-byte shingles overlap by
-    ``percent`` or more; equal lines always do. Linked lines form groups, and
-    the line of the smallest ``doc_id``, then the first of that document, is
-    the one to keep. Lines of fewer than ``min_chars`` characters, outer white
-    space aside, take no part: short words recur by chance.
-
-    Returns ``doc_id`` and ``line`` (from 0) for each line to remove. Null and
-    empty texts have none.
+    ``percent`` or more; equal lines always do. The line of the smallest
+    ``doc_id``, then the first of that document, is the one to keep of each
+    group. Lines of fewer than ``min_chars`` characters, outer white space
+    aside, take no part: short words recur by chance.
+
+    Returns, for each line that takes part, ``doc_id``, ``line`` (from 0),
+    ``first_doc_id`` and ``first_line`` (the line kept of its group) and
+    ``kept``. Null and empty texts have no lines.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     known = stored(texts.mapInArrow(_describe(min_chars), "doc_id long, line int, line_a long, line_b long, keys array<long>"))
-    first = F.min(F.struct("doc_id", "line")).alias("first")
-    distinct = known.groupBy("line_a", "line_b").agg(first)
-    firsts = known.join(distinct.select("first.doc_id", "first.line"), ["doc_id", "line"], "left_semi")
-    members = candidate_groups(firsts.select(F.col("line_a").alias("item"), "keys"))
-    # One text for each line that has a candidate partner.
-    wanted = firsts.select("doc_id", "line", F.col("line_a").alias("item")).join(members.select("item").distinct(), "item", "left_semi")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("item", "line")).alias("lines"))
-    found = texts.join(wanted, "doc_id").select("lines", F.split("text", "\n").alias("parts"))
+    keys = [F.first(F.get("keys", F.lit(k))).alias(f"key_{k}") for k in range(BANDS)]
+    distinct = known.groupBy("line_a", "line_b").agg(F.min("doc_id").alias("first_doc_id"), *keys)
+    distinct = stored(distinct.select("line_a", "line_b", F.array(*[f"key_{k}" for k in range(BANDS)]).alias("keys"), "first_doc_id"))
+    members = stored(candidate_groups(distinct.select(F.col("line_a").alias("item"), "keys")))
+    # The text of one line for each item that has a candidate partner.
+    wanted = distinct.select(F.col("line_a").alias("item"), F.col("first_doc_id").alias("doc_id"))
+    wanted = wanted.join(members.select("item").distinct(), "item", "left_semi")
+    at = known.select("doc_id", "line", F.col("line_a").alias("item")).join(wanted, ["doc_id", "item"], "left_semi")
+    at = at.groupBy("doc_id").agg(F.collect_list(F.struct("item", "line")).alias("lines"))
+    found = texts.join(at, "doc_id").select("lines", F.split("text", "\n").alias("parts"))
     found = found.select(F.explode(F.transform("lines", lambda x: F.struct(x.item.alias("item"), F.get("parts", x.line).alias("text")))).alias("x"))
-    labels = connected_components(links_within(members.join(found.select("x.*"), "item"), _similar(percent)))
-    groups = distinct.join(labels.withColumnRenamed("id", "line_a"), "line_a", "left")
-    groups = groups.withColumn("group", F.coalesce("component_id", "line_a"))
-    keep = groups.groupBy("group").agg(F.min("first").alias("keep")).select("keep.doc_id", "keep.line")
-    return known.select("doc_id", "line").join(keep, ["doc_id", "line"], "left_anti")
+    found = found.select("x.*").groupBy("item").agg(F.first("text").alias("text"))
+    labels = connected_components(links_within(members.join(found, "item"), _similar(percent)))
+    lines = known.drop("keys", "line_b").join(labels.withColumnRenamed("id", "line_a"), "line_a", "left")
+    lines = lines.select("doc_id", "line", F.coalesce("component_id", "line_a").alias("group"))
+    first = lines.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    kept = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.line") == F.col("line"))
+    return lines.join(first, "group").select(
+        "doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), kept.alias("kept")
+    )
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10) -> DataFrame:
-    """``docs`` without the lines that :func:`repeated_lines` finds.
+    """``docs`` with one line of each group of :func:`line_groups`.
 
     All columns stay; other lines keep their order. ``n_removed`` counts the
     lines taken out and ``text`` is what remains, which is empty when every
     line was a repeat. Null texts stay null.
     """
-    gone = repeated_lines(docs, percent, min_chars).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = line_groups(docs, percent, min_chars).where("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     joined = docs.drop("n_removed").join(gone, "doc_id", "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     return joined.withColumn("text", text).withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone")
 
 
-def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ``documents`` table with every group of near-equal lines reduced to one line."""
-    return remove_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
+def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-equal lines over the whole ``documents`` table."""
+    return line_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
