@@ -39,7 +39,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tipscope-test-ckpt-"))
-    session.conf.set("tipscope.output.dir", tempfile.mkdtemp(prefix="tipscope-test-out-"))
+    session.conf.set("spark.tipscope.output.dir", tempfile.mkdtemp(prefix="tipscope-test-out-"))
     yield session
     session.stop()
 

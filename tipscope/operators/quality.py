@@ -5,9 +5,9 @@ each batch uses, how its pickup ids and hours are read, and how many rows
 fail each validation. They explain where trips go when the jobs drop or
 relabel them.
 
-Counting repeated rows needs every stored column compared, which is one
-aggregation over whole rows; the other checks are folded into that same
-aggregation as weighted sums, so each batch is scanned once.
+Counting repeated rows needs every stored column compared, so it shuffles two
+hashes of each row; the other checks read the used columns only and shuffle
+one row per pickup id and task.
 """
 
 from __future__ import annotations
@@ -85,57 +85,86 @@ def parse_pickup_ids(spark: SparkSession, batches: Batches) -> DataFrame:
     )
 
 
-def _validation_counts(spark: SparkSession, group: TripFileGroup, lookup_ids: DataFrame) -> DataFrame:
-    """Check counts of one file group as (source, check, rows) rows."""
-    stored = scan_group(spark, group, [f.name for f in group.schema.fields])
+def _simple_checks(spark: SparkSession, group: TripFileGroup, lookup_ids: DataFrame) -> DataFrame:
+    """Counts of every check but ``repeated_row`` for one file group, as one row.
+
+    The four used columns are counted per pickup id first (map-side combined),
+    so the lookup meets one row per id.
+    """
     id_f, time_f, fare_f, tip_f = (group.field(n) for n in USED_COLUMNS)
     read_id = C.trip_id(id_f.name, id_f.dataType) if id_f else F.lit(C.UNREADABLE).cast("long")
-    # One row per distinct stored row with its multiplicity (map-side combined,
-    # so a row repeated many times costs one row per task in the shuffle). The
-    # lookup is unique by id, so labelling the distinct rows keeps their count;
-    # every check is then a weighted sum in a single aggregation.
-    distinct = (
-        stored.groupBy(*[F.col(f.name) for f in group.schema.fields]).agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_read_id", read_id)
-        .join(lookup_ids, F.col("_read_id") == F.col("_known_id"), "left")
-    )
-
-    n = F.col("_n")
     hour = C.pickup_hour(time_f.name, time_f.dataType) if time_f else F.lit(C.UNREADABLE)
     no = F.lit(False)
     fare = F.col(fare_f.name) if fare_f else None
     is_float_fare = fare_f is not None and isinstance(fare_f.dataType, (T.FloatType, T.DoubleType))
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, n).otherwise(F.lit(0))), F.lit(0)).cast("long")
-
-    flags = distinct.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
-        weighted(F.col(id_f.name).isNull() if id_f else F.lit(True)).alias("null_pickup_id"),
-        weighted(F.col("_read_id") < 0).alias("invalid_pickup_id"),
-        weighted(hour == C.UNREADABLE).alias("unknown_pickup_hour"),
-        weighted(fare.isNull() if fare_f else F.lit(True)).alias("null_fare"),
-        weighted(F.isnan(fare) if is_float_fare else no).alias("nan_fare"),
-        weighted(fare <= 0 if fare_f else no).alias("nonpositive_fare"),
-        weighted(F.col(tip_f.name).isNull() if tip_f else F.lit(True)).alias("null_tip"),
-        weighted((F.col("_read_id") >= 0) & F.col("_known_id").isNull()).alias("lookup_miss"),
-        F.coalesce(F.sum(n - F.lit(1)), F.lit(0)).cast("long").alias("repeated_row"),
-    )
-    return flags.unpivot([], list(QUALITY_CHECKS), "check", "rows").select(
-        F.lit(group.source).alias("source"), "check", F.col("rows").cast("long").alias("rows")
+    tests = {
+        "rows": F.lit(True),
+        "null_pickup_id": F.col(id_f.name).isNull() if id_f else F.lit(True),
+        "unknown_pickup_hour": hour == C.UNREADABLE,
+        "null_fare": fare.isNull() if fare_f else F.lit(True),
+        "nan_fare": F.isnan(fare) if is_float_fare else no,
+        "nonpositive_fare": fare <= 0 if fare_f else no,
+        "null_tip": F.col(tip_f.name).isNull() if tip_f else F.lit(True),
+    }
+    trips = scan_group(spark, group, USED_COLUMNS)
+    per_id = trips.groupBy(read_id.alias("_read_id")).agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
+    per_id = per_id.join(lookup_ids, F.col("_read_id") == F.col("_known_id"), "left")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    invalid = F.col("_read_id") < 0
+    return per_id.agg(
+        *[total(F.col(name)).alias(name) for name in tests],
+        total(F.when(invalid, F.col("rows"))).alias("invalid_pickup_id"),
+        total(F.when(~invalid & F.col("_known_id").isNull(), F.col("rows"))).alias("lookup_miss"),
     )
 
 
+def _common_type(types: Sequence[T.DataType]) -> str:
+    """A type in which equal values of a column stay equal whatever type each file stores."""
+    if len({t.simpleString() for t in types}) == 1:
+        return types[0].simpleString()
+    if all(isinstance(t, T.IntegralType) for t in types):
+        return "bigint"
+    return "double" if all(isinstance(t, T.NumericType) for t in types) else "string"
+
+
+def _repeated_rows(spark: SparkSession, groups: Sequence[TripFileGroup]) -> DataFrame:
+    """Rows of one batch minus its distinct rows, all its files together.
+
+    Only two 64-bit hashes of each row are shuffled, which together tell any
+    two different rows apart. They cover which columns are null, since a null
+    alone leaves a hash as it is.
+    """
+    names = sorted({f.name.lower() for g in groups for f in g.schema.fields})
+    kinds = {n: _common_type([g.field(n).dataType for g in groups if g.field(n)]) for n in names}
+    parts = []
+    for g in groups:
+        values = [F.col(g.field(n).name).cast(kinds[n]) if g.field(n) else F.lit(None).cast(kinds[n]) for n in names]
+        nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+        hashes = [F.xxhash64(F.lit(seed), nulls, *values).alias(f"hash_{seed}") for seed in (1, 2)]
+        parts.append(scan_group(spark, g, [f.name for f in g.schema.fields]).select(*hashes))
+    counted = union_trips(parts).groupBy("hash_1", "hash_2").agg(F.count(F.lit(1)).alias("n"))
+    return counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
+
+
 def trip_quality_report(spark: SparkSession, batches: Batches, lookup: DataFrame) -> DataFrame:
     """Validation counts per batch and check, zero counts included.
 
     ``lookup`` is the deduplicated zone lookup; ``lookup_miss`` counts rows
     whose id reads as 0 or more and is absent from it. Stored values are
     tested before any null is replaced; ``repeated_row`` is rows minus
-    distinct rows over all stored columns, nulls equal.
+    distinct rows over all stored columns, nulls equal, whatever file a row is
+    in and whichever width its numbers are stored in.
     """
     lookup_ids = lookup.select(F.col("LocationID").alias("_known_id"))
-    parts = [_validation_counts(spark, g, lookup_ids) for g in trip_file_groups(spark, batches)]
+    by_source: dict[str, list[TripFileGroup]] = {}
+    for g in trip_file_groups(spark, batches):
+        by_source.setdefault(g.source, []).append(g)
+    parts = []
+    for source, groups in by_source.items():
+        simple = [c for c in QUALITY_CHECKS if c != "repeated_row"]
+        counts = [_simple_checks(spark, g, lookup_ids).unpivot([], simple, "check", "rows") for g in groups]
+        counts.append(_repeated_rows(spark, groups).unpivot([], ["repeated_row"], "check", "rows"))
+        parts += [c.select(F.lit(source).alias("source"), "check", "rows") for c in counts]
     return reduce(DataFrame.unionByName, parts).groupBy("source", "check").agg(F.sum("rows").cast("long").alias("rows"))
 
 

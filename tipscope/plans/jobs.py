@@ -6,9 +6,8 @@
 
 Each job is one declarative plan: per-batch scans that read four columns,
 normalisation, a hash aggregation with map-side combining, a join of the
-(small) per-zone result with the deduplicated lookup, and a top-k. Writing
-the top 20 as JSON Lines runs that plan once; the CSV copy is made from the
-written file, so the trips are never scanned twice for one job.
+(small) per-zone result with the deduplicated lookup, and a top-k. That plan
+runs once for both output files and the returned rows.
 """
 
 from __future__ import annotations
@@ -35,7 +34,6 @@ from tipscope.sources.layout import CURRENT_TRIP_TABLE, TripDataset
 from tipscope.sources.rankings import (
     RANKING_COLUMNS,
     RANKING_SCHEMA,
-    read_ranking_json,
     write_ranking_csv,
     write_ranking_json,
 )
@@ -110,16 +108,16 @@ def ranking_paths(spark: SparkSession, name: str, base: str | None = None) -> tu
 
 
 def publish_ranking(top: DataFrame, csv_path: str, json_path: str) -> DataFrame:
-    """Write a small ranking as JSON Lines and CSV and return the rows as written.
+    """Write a small ranking as JSON Lines and CSV and return its rows.
 
-    The JSON write evaluates ``top`` once; the CSV copy and the returned
-    frame are read from that file.
+    ``top`` is evaluated once, into a table of its own, so the returned rows
+    stay readable when a later run replaces the files.
     """
-    write_ranking_json(top, json_path)
     # At most k rows: ordered inside one task rather than by a global sort.
-    saved = read_ranking_json(top.sparkSession, json_path).coalesce(1).sortWithinPartitions(*tip_order())
-    write_ranking_csv(saved, csv_path)
-    return saved
+    ranking = materialize(top.select(*RANKING_COLUMNS).coalesce(1).sortWithinPartitions(*tip_order()))
+    write_ranking_json(ranking, json_path)
+    write_ranking_csv(ranking, csv_path)
+    return ranking
 
 
 def trip_weighted_job(spark: SparkSession, dataset: TripDataset, base: str | None = None,
@@ -179,11 +177,11 @@ def run_job(spark: SparkSession, args: Sequence[str], dataset: TripDataset, base
     """
     empty = spark.createDataFrame([], JOB_RESULT_SCHEMA)
     if len(args) < 2:
-        log.warning("usage: <deploymentMode> <job>")
+        log.warning("nothing run: name a deployment mode and a job, 1, 2 or 3")
         return empty
     mode, job = args[0], args[1]
     if job not in ("1", "2", "3"):
-        log.warning("wrong job number %r: use 1, 2 or 3", job)
+        log.warning("nothing run: %r is none of the jobs 1, 2 and 3", job)
         return empty
     root = (base.rstrip("/") if base else output_path(spark, "runs")) + "/" + mode
     if job == "1":

@@ -252,7 +252,7 @@ def write_ranking_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     path = output_path(spark, "ranking_csv")
     top = top_zones(A.zone_trip_weighted(*jobs.clean_inputs(spark, _dataset(data_dir))))
     write_ranking_csv(top, path)
-    return read_ranking_csv(spark, path)
+    return materialize(read_ranking_csv(spark, path))
 
 
 def write_ranking_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,14 +260,14 @@ def write_ranking_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     path = output_path(spark, "ranking_json")
     top = top_zones(A.zone_hour_balanced(*jobs.clean_inputs(spark, _dataset(data_dir))))
     write_ranking_json(top, path)
-    return read_ranking_json(spark, path)
+    return materialize(read_ranking_json(spark, path))
 
 
 def load_saved_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 2's saved JSON Lines ranking, read with the fixed ranking schema."""
     jobs.hour_balanced_job(spark, _dataset(data_dir))
     _, json_path = jobs.ranking_paths(spark, jobs.HOUR_BALANCED_OUTPUT)
-    return read_ranking_json(spark, json_path)
+    return materialize(read_ranking_json(spark, json_path))
 
 
 def top_zones_report_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Jobs that materialise a table (to use it several times without recomputing
 the trips) or write results need a folder that every executor can reach.
 That folder is the one the cluster names in ``spark.checkpoint.dir`` (or
 that was set with ``SparkContext.setCheckpointDir``). Results go to
-``tipscope.output.dir`` when set, otherwise under the checkpoint folder.
+``spark.tipscope.output.dir`` when set, otherwise under the checkpoint folder.
 
 Only a ``local[...]`` session, whose executors all share one machine, gets a
 fresh temporary folder when nothing is configured; on a cluster a missing
@@ -17,7 +17,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "tipscope.output.dir"
+OUTPUT_DIR_CONF = "spark.tipscope.output.dir"
 
 
 def _join(root: str, *parts: str) -> str:

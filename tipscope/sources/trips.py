@@ -17,10 +17,12 @@ so Parquet column pruning applies), normalises them with the expressions in
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +78,20 @@ def _as_paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
-    """Every Parquet data file under ``paths``, sorted, listed by Spark's file index.
+    """URI of every Parquet data file under ``paths``, sorted, listed by Spark's file index.
 
-    A placeholder schema is given so that listing reads no footer.
+    A placeholder schema is given so that listing reads no footer. Spaces and
+    other special characters are percent-encoded; :func:`readable_path` turns
+    a URI into a path for Spark's readers.
     """
     return sorted(spark.read.schema("_listing_only INT").parquet(*_as_paths(paths)).inputFiles())
 
 
+def readable_path(uri: str) -> str:
+    """The path of a listed file as Spark's readers take it: decoded, with pattern characters escaped."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
+
+
 def _footer_fingerprint_reader():
     """A mapInPandas body hashing each file's footer schema, run on executors.
 
@@ -113,57 +122,49 @@ def _footer_fingerprint_reader():
 
 
 def _arrow_reads(path: str) -> bool:
-    """Whether Arrow opens ``path`` here; tried once so a failing Spark job is not waited for."""
-    try:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
+    """Whether Arrow opens ``path`` here, as it does unless a storage needs libraries that are missing."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
 
-        uri = "s3://" + path[6:] if path.startswith(("s3a://", "s3n://")) else path
+    uri = "s3://" + path[6:] if path.startswith(("s3a://", "s3n://")) else path
+    try:
         fs, inner = pafs.FileSystem.from_uri(uri)
-        pq.read_schema(inner, filesystem=fs)
+        fs.get_file_info(inner)
         return True
-    except Exception as error:
-        log.info("reading footers from the driver, Arrow cannot open %s: %s", path, error)
+    except (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        log.warning("reading every footer from the driver, since Arrow cannot open %s: %s", path, error)
         return False
 
 
-def _schemas_by_spark_job(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], T.StructType] | None:
-    """Group ``files`` by footer schema with one Spark job; None if Arrow cannot open them.
+def _fingerprints(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """Group ``files`` by a hash of their footer's schema, read by one Spark job (metadata only)."""
+    listed = spark.createDataFrame([(f,) for f in files], "path STRING")
+    tasks = max(1, min(len(files) // _FILES_PER_FOOTER_TASK + 1, 10_000))
+    read = listed.repartition(tasks).mapInPandas(_footer_fingerprint_reader(), "path STRING, fingerprint STRING")
+    found: dict[str, list[str]] = {}
+    for row in read.toLocalIterator():
+        found.setdefault(row.fingerprint, []).append(row.path)
+    return found
 
-    Executors read the footers (metadata only) and the files are grouped by a
-    hash of their schema; Spark then infers the schema of one file per group.
-    """
-    if not _arrow_reads(files[0]):
-        return None
-    try:
-        listed = spark.createDataFrame([(f,) for f in files], "path STRING")
-        tasks = max(1, min(len(files) // _FILES_PER_FOOTER_TASK + 1, 10_000))
-        grouped = (
-            listed.repartition(tasks)
-            .mapInPandas(_footer_fingerprint_reader(), "path STRING, fingerprint STRING")
-            .groupBy("fingerprint")
-            .agg(F.sort_array(F.collect_list("path")).alias("files"))
-            .collect()
-        )
-    except Exception as error:
-        log.info("reading footers from the driver instead of a Spark job: %s", error)
-        return None
-    with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda row: spark.read.parquet(row.files[0]).schema, grouped))
-    return {tuple(row.files): schema for row, schema in zip(grouped, schemas)}
 
+def _files_by_schema(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], T.StructType]:
+    """Group ``files`` by the schema that Spark reads from their footers.
 
-def _schemas_from_driver(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], T.StructType]:
-    """Group ``files`` by schema, inferring each file's schema from the driver."""
+    Many files are first grouped by their footers alone, so that Spark infers
+    one schema per group. Writers leave different footers for the same schema;
+    such groups become one.
+    """
+    if len(files) > _DRIVER_FOOTER_LIMIT and _arrow_reads(files[0]):
+        alike = list(_fingerprints(spark, files).values())
+    else:
+        alike = [[f] for f in files]
     with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
-        found = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
-    by_schema: dict[str, list[str]] = {}
-    kept: dict[str, T.StructType] = {}
-    for f, schema in zip(files, found):
-        key = schema.json()
-        by_schema.setdefault(key, []).append(f)
-        kept[key] = schema
-    return {tuple(fs): kept[k] for k, fs in by_schema.items()}
+        schemas = list(pool.map(lambda group: spark.read.parquet(readable_path(group[0])).schema, alike))
+    merged: dict[str, list[str]] = {}
+    for group, schema in zip(alike, schemas, strict=True):
+        merged.setdefault(schema.json(), []).extend(group)
+    by_json = {schema.json(): schema for schema in schemas}
+    return {tuple(map(readable_path, sorted(group))): by_json[key] for key, group in merged.items()}
 
 
 def _batch_groups(spark: SparkSession, source: str, paths: str | Sequence[str]) -> list[TripFileGroup]:
@@ -172,14 +173,7 @@ def _batch_groups(spark: SparkSession, source: str, paths: str | Sequence[str])
         # Let Spark report the empty input the way it reports any unreadable path.
         spark.read.parquet(*_as_paths(paths))
         raise ValueError(f"trip batch {source!r} holds no Parquet files")
-    if len(files) == 1:
-        schemas = {tuple(files): spark.read.parquet(files[0]).schema}
-    else:
-        schemas = None
-        if len(files) > _DRIVER_FOOTER_LIMIT:
-            schemas = _schemas_by_spark_job(spark, files)
-        if schemas is None:
-            schemas = _schemas_from_driver(spark, files)
+    schemas = _files_by_schema(spark, files)
     if len(schemas) == 1:
         # One schema: scan the batch as given (a folder or glob), not as a list
         # of every file, which Spark would have to index path by path.

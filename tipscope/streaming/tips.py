@@ -19,6 +19,7 @@ table.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     if name.endswith(".parquet"):
         files = list_files(spark, path)
-        if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        if len(files) == 1 and unquote(files[0]).rstrip("/").endswith("/" + name):
             return path.rstrip("/").rsplit("/", 1)[0], name
     return path, None
 
@@ -74,7 +75,8 @@ def trip_stream(spark: SparkSession, batches: Mapping[str, str], max_files_per_t
                 raise ValueError(f"trip batch {source!r} holds files of several schemas; stream each separately")
             group = groups[0]
         folder, name = _stream_location(spark, path)
-        reader = spark.readStream.schema(used_fields(group))
+        # A file counts however long before the newest one it was written.
+        reader = spark.readStream.schema(used_fields(group)).option("maxFileAge", "36500d")
         if name:
             reader = reader.option("pathGlobFilter", name)
         if max_files_per_trigger:
