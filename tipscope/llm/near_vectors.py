@@ -43,12 +43,13 @@ def _find_links(index: np.ndarray, queries: np.ndarray, least: float) -> Iterato
     brute force is missing from the groups.
     """
     graph, beam = SmallWorld(index), min(BEAM, len(index))
+    own = np.arange(len(index)) if np.array_equal(index, queries) else None
     sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
     truth = np.argwhere(queries[sample] @ index.T >= least)
     while True:
         union, links = Union(len(queries) + len(index)), []
         for first in range(0, len(queries), 1024):
-            ids, near = graph.search(queries[first : first + 1024], beam)
+            ids, near = graph.search(queries[first : first + 1024], beam, None if own is None else own[first : first + 1024])
             for query, found in np.argwhere((near >= least) & (ids >= 0)):
                 if union.join(first + query, len(queries) + int(ids[query, found])):
                     links.append((first + query, int(ids[query, found])))

@@ -94,11 +94,14 @@ class SmallWorld:
                 start = self._search(links, queries, start, 4)[0][:, 0]
         return start
 
-    def _search(self, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` closest nodes found for each query, best first; -1 where fewer were."""
         ids = np.full((len(queries), beam), -1)
         near = np.full((len(queries), beam), -np.inf)
         ids[:, 0], near[:, 0] = start, np.einsum("ij,ij->i", queries, self.vectors[start])
+        if own is not None and beam > 1:
+            ids[:, 1] = np.where(own == start, -1, own)
+            near[:, 1] = np.where(own == start, -np.inf, np.einsum("ij,ij->i", queries, self.vectors[own]))
         fresh = ids >= 0
         live = np.arange(len(queries))
         while len(live):
@@ -119,8 +122,12 @@ class SmallWorld:
             live = live[fresh[live].any(axis=1)]
         return ids, near
 
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the closest vectors found for each query and their cosines; -1 where fewer were."""
+    def search(self, queries: np.ndarray, beam: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the closest vectors found for each query and their cosines; -1 where fewer were.
+
+        Queries that are indexed themselves give their positions as ``own``,
+        from which the search then starts too.
+        """
         start = self._descend(queries, len(self.vectors))
-        ids, near = self._search(self.layers[0], queries, start, beam)
+        ids, near = self._search(self.layers[0], queries, start, beam, None if own is None else np.argsort(self.order)[own])
         return np.where(ids < 0, -1, self.order[ids]), near
