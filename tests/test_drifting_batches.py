@@ -73,7 +73,7 @@ def test_results_do_not_depend_on_file_split(spark, tmp_path):
 
 
 def test_many_files_are_grouped_by_a_spark_job(spark, tmp_path):
-    from tipscope.sources.trips import _schemas_by_spark_job, list_files
+    from tipscope.sources.trips import _files_by_schema, list_files
 
     folder = tmp_path / "many"
     ints = spark.range(60).selectExpr("CAST(id AS INT) AS PULocationID", "10.0 AS fare_amount", "1.0 AS tip_amount")
@@ -82,7 +82,7 @@ def test_many_files_are_grouped_by_a_spark_job(spark, tmp_path):
     text.coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(str(folder))
     files = list_files(spark, str(folder))
     assert len(files) == 100
-    grouped = _schemas_by_spark_job(spark, files)
+    grouped = _files_by_schema(spark, files)
     assert grouped is not None
     assert sorted(len(fs) for fs in grouped) == [40, 60]
     groups = trip_file_groups(spark, {"many": str(folder)})
@@ -100,8 +100,8 @@ def test_empty_batch_folder_is_an_error(spark, tmp_path):
 
 
 def test_footer_job_is_skipped_when_arrow_cannot_open_the_files(spark):
-    from tipscope.sources.trips import _arrow_reads, _schemas_by_spark_job
+    from tipscope.sources.trips import _arrow_reads, _files_by_schema
 
     files = [f"nosuchscheme://bucket/part-{i}.parquet" for i in range(100)]
     assert not _arrow_reads(files[0])
-    assert _schemas_by_spark_job(spark, files) is None
+    assert _files_by_schema(spark, files) is None
