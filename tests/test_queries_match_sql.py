@@ -58,6 +58,11 @@ CASES = {
     "zone_tip_mean_intervals": (Q.zone_tip_mean_intervals, R.ZONE_TIP_MEAN_INTERVALS_SQL, False),
     "fare_band_tip_stats": (Q.fare_band_tip_stats, R.FARE_BAND_TIP_STATS_SQL, False),
     "pickup_dropoff_zone_tips": (Q.pickup_dropoff_zone_tips, R.PICKUP_DROPOFF_ZONE_TIPS_SQL, False),
+    "zone_tip_trend_significance": (Q.zone_tip_trend_significance, R.ZONE_TIP_TREND_SIGNIFICANCE_SQL, False),
+    "distance_band_tip_stats": (Q.distance_band_tip_stats, R.DISTANCE_BAND_TIP_STATS_SQL, False),
+    "zone_tips_versus_expected": (Q.zone_tips_versus_expected, R.ZONE_TIPS_VERSUS_EXPECTED_SQL, False),
+    "tip_variation_by_zone_and_hour": (Q.tip_variation_by_zone_and_hour, R.TIP_VARIATION_BY_ZONE_AND_HOUR_SQL, False),
+    "publish_monthly_trips": (Q.publish_monthly_trips, R.PUBLISH_MONTHLY_TRIPS_SQL, False),
 }
 
 

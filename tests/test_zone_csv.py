@@ -8,11 +8,11 @@ from tipscope.sources.zones import scan_zones
 # Lookup lines invented for the test, in the quoted CSV layout of a zone file.
 CSV = '''"LocationID","Borough","Zone","service_zone"
 1,"Harbour","Ferry Pier","Dock"
-2,"Queens","Jamaica Bay","Boro Zone"
-2,"Queens","Jamaica Bay, East","Boro Zone"
-" 7 ","Bronx","Padded","Boro Zone"
-264,"Unknown","N/A","None"
-265,"N/A","Beyond the ring road","None"
+2,"Lakeside","Old Mill","Green"
+2,"Lakeside","Old Mill, East","Green"
+" 7 ","Upland","Padded","Green"
+264,"Nowhere","Not mapped","Grey"
+265,"Outside","Beyond the ring road","Grey"
 '''
 
 
@@ -22,8 +22,8 @@ def test_csv_lookup_reads_text_and_keeps_the_last_line(spark, scratch):
     zones = scan_zones(spark, str(path))
     assert [f.dataType.simpleString() for f in zones.schema.fields] == ["string"] * 4 + ["bigint"]
     got = {r.LocationID: (r.Borough, r.Zone) for r in dedupe_zones(zones).collect()}
-    assert got == {1: ("Harbour", "Ferry Pier"), 2: ("Queens", "Jamaica Bay, East"), -1: ("Bronx", "Padded"),
-                   264: ("Unknown", "N/A"), 265: ("N/A", "Beyond the ring road")}
+    assert got == {1: ("Harbour", "Ferry Pier"), 2: ("Lakeside", "Old Mill, East"), -1: ("Upland", "Padded"),
+                   264: ("Nowhere", "Not mapped"), 265: ("Outside", "Beyond the ring road")}
     ids = [(r.line_no, r.LocationID, r.zone_id) for r in normalize_zone_ids(zones).orderBy("line_no").collect()]
     assert ids == [(2, "1", 1), (3, "2", 2), (4, "2", 2), (5, " 7 ", -1), (6, "264", 264), (7, "265", 265)]
 

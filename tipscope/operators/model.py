@@ -42,6 +42,13 @@ def _median(sketch: str):
     return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(0.5))
 
 
+def _zone_hour_sketches(trips: DataFrame, sketch_k: int) -> DataFrame:
+    """One quantile sketch per zone and hour; ``trips`` counts the percentages in it, NaN aside."""
+    value = F.when(~F.isnan("tip_pct"), F.col("tip_pct"))
+    return materialize(trips.groupBy("PULocationID", "pickup_hour").agg(
+        F.kll_sketch_agg_double(value, sketch_k).alias("_sketch"), F.count(value).alias("trips")))
+
+
 def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, sketch_k: int = SKETCH_K) -> DataFrame:
     """Fit the model on clean trips (``PULocationID, pickup_hour, tip_pct``).
 
@@ -51,11 +58,22 @@ def train_tip_model(trips: DataFrame, min_trips: int = MIN_TRIPS, sketch_k: int
     normalised rank error of a median is about 1.65 % at 200 and shrinks in
     proportion as it grows.
     """
-    values = trips.where(~F.isnan("tip_pct"))
-    pairs = materialize(
-        values.groupBy("PULocationID", "pickup_hour")
-        .agg(F.kll_sketch_agg_double("tip_pct", sketch_k).alias("_sketch"), F.count(F.lit(1)).alias("trips"))
-    )
+    return _levels(_zone_hour_sketches(trips, sketch_k), min_trips, sketch_k)
+
+
+def predict_zone_hours(trips: DataFrame, min_trips: int = MIN_TRIPS, sketch_k: int = SKETCH_K) -> DataFrame:
+    """Train on clean trips and predict every zone and hour that occurs in them.
+
+    Returns ``PULocationID, pickup_hour, trips`` (those with a percentage) and
+    ``predicted_tip_pct``, from the zone or all trips where the pair has fewer
+    than ``min_trips``. It is null only when no trip has a percentage.
+    """
+    pairs = _zone_hour_sketches(trips, sketch_k)
+    return predict_tip_pct(pairs.drop("_sketch"), _levels(pairs, min_trips, sketch_k))
+
+
+def _levels(pairs: DataFrame, min_trips: int, sketch_k: int) -> DataFrame:
+    pairs = pairs.where("trips > 0")
     pair_level = pairs.where(F.col("trips") >= min_trips).select(
         F.lit("zone_hour").alias("level"), "PULocationID", "pickup_hour",
         _median("_sketch").alias("predicted_tip_pct"), "trips")
@@ -119,7 +137,7 @@ def split_by_pickup_date(trips: DataFrame, cutoff: str) -> tuple[DataFrame, Data
 
 
 def evaluate_tip_model(train: DataFrame, test: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
-    """Mean absolute error on ``test`` of the model and of the global-median baseline.
+    """Mean and median absolute error on ``test`` of the model and of the global-median baseline.
 
     ``train_trips`` and ``test_trips`` count the trips with a percentage used on each side.
 
@@ -132,6 +150,8 @@ def evaluate_tip_model(train: DataFrame, test: DataFrame, min_trips: int = MIN_T
     return scored.agg(
         F.avg(F.abs(F.col("tip_pct") - F.col("predicted_tip_pct"))).alias("model_mae"),
         F.avg(F.abs(F.col("tip_pct") - F.lit(baseline))).alias("baseline_mae"),
+        F.percentile_approx(F.abs(F.col("tip_pct") - F.col("predicted_tip_pct")), 0.5).alias("model_median_error"),
+        F.percentile_approx(F.abs(F.col("tip_pct") - F.lit(baseline)), 0.5).alias("baseline_median_error"),
         F.count(F.lit(1)).alias("test_trips"),
     ).withColumn("train_trips", F.lit(trained).cast("long"))
 
@@ -142,16 +162,17 @@ def evaluate_on_later_trips(trips: DataFrame, train_share: float = 0.8, min_trip
     The cutoff is the approximate ``train_share`` quantile of pickup dates,
     found with one sketch aggregation, so the split follows the data rather
     than a fixed calendar. Returns the cutoff, both trip counts and the mean
-    absolute errors of the model and of the global-median baseline.
+    and median absolute errors of the model and of the global-median baseline.
     """
     dated = trips.where(F.col("pickup_date").isNotNull())
     day = dated.agg(F.percentile_approx(F.unix_date("pickup_date"), train_share).alias("d")).first()["d"]
     if day is None:
         return trips.sparkSession.createDataFrame(
-            [], "cutoff DATE, train_trips BIGINT, model_mae DOUBLE, baseline_mae DOUBLE, test_trips BIGINT")
+            [], "cutoff DATE, train_trips BIGINT, model_mae DOUBLE, baseline_mae DOUBLE, "
+                "model_median_error DOUBLE, baseline_median_error DOUBLE, test_trips BIGINT")
     cutoff = dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
     past, later = split_by_pickup_date(dated, cutoff.isoformat())
     past, later = past.drop("pickup_date"), later.drop("pickup_date")
     scores = evaluate_tip_model(past, later, min_trips)
     return scores.select(F.lit(cutoff).alias("cutoff"), "train_trips", "model_mae", "baseline_mae",
-                         F.col("test_trips").cast("long"))
+                         "model_median_error", "baseline_median_error", F.col("test_trips").cast("long"))

@@ -68,6 +68,12 @@ def clean_trips_with_date(spark: SparkSession, dataset: TripDataset) -> DataFram
     return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, with_date=True))
 
 
+def clean_trips_with_distance(spark: SparkSession, dataset: TripDataset) -> DataFrame:
+    """:func:`clean_trips` plus ``trip_distance`` in miles (null where a batch does not store it)."""
+    trips = load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, extra={"trip_distance": "double"})
+    return with_tip_pct(trips)
+
+
 def clean_trips_with_dropoff(spark: SparkSession, dataset: TripDataset) -> DataFrame:
     """:func:`clean_trips` plus ``DOLocationID``, read like the pickup id (-1 when unreadable or missing)."""
     return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True,

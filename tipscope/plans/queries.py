@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tipscope.operators import aggregates as A
 from tipscope.operators import clusters as K
+from tipscope.operators import comparisons as D
 from tipscope.operators import model as M
 from tipscope.operators import quality as Q
 from tipscope.operators.lookup import lookup_misses as anti_lookup
@@ -20,7 +21,7 @@ from tipscope.operators.lookup import normalize_zone_ids as read_zone_ids
 from tipscope.operators.lookup import zone_lookup_conflicts as find_conflicts
 from tipscope.operators.ranking import rank_by_tip, tip_order, top_zones
 from tipscope.operators.report import borough_average, tip_histogram
-from tipscope.plans import jobs
+from tipscope.plans import jobs, publishing
 from tipscope.session import materialize, output_path
 from tipscope.sources.layout import CURRENT_TRIP_TABLE, TripDataset
 from tipscope.sources.rankings import (
@@ -206,11 +207,36 @@ def zone_tip_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.zone_rank_stability(*_dated_inputs(spark, _dataset(data_dir)))
 
 
+def zone_tip_trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones whose mean tip percentage from April 2022 on differs from before by more than its spread explains."""
+    return D.zone_tip_trend_significance(*_dated_inputs(spark, _dataset(data_dir)))
+
+
+def distance_band_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip percentage and trips per pickup zone and trip-distance band."""
+    return D.distance_band_tip_stats(*jobs.clean_inputs(spark, _dataset(data_dir), jobs.clean_trips_with_distance))
+
+
+def zone_tips_versus_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's tips in dollars beside those that its hours and fares would lead one to expect."""
+    return D.zone_tips_versus_expected(*jobs.clean_inputs(spark, _dataset(data_dir)))
+
+
+def tip_variation_by_zone_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the variation in tip ranks that goes with the zone, the hour of day, and both."""
+    return D.tip_variation_by_zone_and_hour(jobs.clean_trips(spark, _dataset(data_dir)))
+
+
 def zone_tip_pct_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of trip tip percentage per zone."""
     return A.zone_tip_pct_quantiles(jobs.clean_trips(spark, _dataset(data_dir)))
 
 
+def publish_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All batches written as one uniform dataset by pickup month, rows without a usable zone set aside."""
+    return publishing.publish_monthly_trips(spark, _dataset(data_dir), output_path(spark, "monthly_trips"))
+
+
 # The jobs -------------------------------------------------------------------------
 
 def top_zones_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,8 +354,8 @@ def tipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model and clusters ----------------------------------------------------------------
 
 def tip_pct_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median tip percentage per zone and hour, with zone and global fallbacks, from every clean trip."""
-    return M.train_tip_model(jobs.clean_trips(spark, _dataset(data_dir)))
+    """Predicted tip percentage of every zone and hour that has trips, learnt from all clean trips."""
+    return M.predict_zone_hours(jobs.clean_trips(spark, _dataset(data_dir)))
 
 
 def tip_pct_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

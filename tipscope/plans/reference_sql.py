@@ -487,6 +487,98 @@ FROM pairs p LEFT JOIN lookup u ON p.PULocationID = u.LocationID LEFT JOIN looku
 """
 
 # Queries whose result is one of the tables above.
+ZONE_TIP_TREND_SIGNIFICANCE_SQL = f"""
+WITH {_LOOKUP}, {_DATED},
+periods AS (
+  SELECT PULocationID,
+         CASE WHEN pickup_date < DATE '2022-04-01' AND isfinite(tip_pct) THEN tip_pct END AS early,
+         CASE WHEN pickup_date >= DATE '2022-04-01' AND isfinite(tip_pct) THEN tip_pct END AS late
+  FROM dated_clean
+),
+zones AS (
+  SELECT PULocationID, count(early) AS earlier_trips, count(late) AS later_trips,
+         avg(early) AS earlier_tip_pct, avg(late) AS later_tip_pct, avg(late) - avg(early) AS difference,
+         CASE WHEN count(early) > 1 AND count(late) > 1
+              THEN sqrt(var_samp(early) / count(early) + var_samp(late) / count(late)) END AS std_error
+  FROM periods GROUP BY PULocationID
+)
+SELECT PULocationID, Borough, Zone, earlier_trips, later_trips, earlier_tip_pct, later_tip_pct, difference, std_error,
+       abs(difference) > 1.96 * std_error + 0.000000001 AS changed
+FROM ({_LABELLED})
+"""
+
+DISTANCE_BAND_TIP_STATS_SQL = f"""
+WITH {_LOOKUP},
+far AS (
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID, trip_distance AS d, {_AMOUNTS} FROM taxi_trips
+  UNION ALL
+  SELECT {_TEXT_ID.format(c='PULocationID')}, NULL, {_AMOUNTS} FROM taxi_trips_legacy
+  UNION ALL
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1), NULL, {_AMOUNTS} FROM taxi_trips_export
+),
+zones AS (
+  SELECT PULocationID, CASE WHEN d >= 0 AND d < 1 THEN 'under 1' WHEN d >= 1 AND d < 3 THEN '1 to 3'
+                            WHEN d >= 3 AND d < 10 THEN '3 to 10' WHEN d >= 10 AND NOT isnan(d) THEN '10 and over'
+                            ELSE 'unknown' END AS distance_band,
+         avg({_TIP_PCT}) AS avg_tip_pct, count(*) AS trips
+  FROM far WHERE PULocationID >= 0 GROUP BY ALL
+)
+SELECT PULocationID, Borough, Zone, distance_band, avg_tip_pct, trips FROM ({_LABELLED})
+"""
+
+ZONE_TIPS_VERSUS_EXPECTED_SQL = f"""
+WITH {_BATCHES}, {_CLEAN}, {_LOOKUP},
+counted AS (SELECT * FROM clean WHERE fare_amount > 0 AND isfinite(fare_amount) AND isfinite(tip_amount)),
+rates AS (SELECT pickup_hour, sum(tip_amount) / sum(fare_amount) AS rate FROM counted GROUP BY pickup_hour),
+zones AS (
+  SELECT PULocationID, count(*) AS trips, sum(tip_amount) AS tips, sum(fare_amount * rate) AS expected_tips
+  FROM counted JOIN rates USING (pickup_hour) GROUP BY PULocationID
+)
+SELECT PULocationID, Borough, Zone, trips, tips, expected_tips,
+       CASE WHEN expected_tips > 0 THEN tips / expected_tips END AS ratio
+FROM ({_LABELLED})
+"""
+
+TIP_VARIATION_BY_ZONE_AND_HOUR_SQL = f"""
+WITH {_BATCHES}, {_CLEAN},
+ranked AS (
+  SELECT PULocationID, pickup_hour, rank() OVER (ORDER BY tip_pct) + (count(*) OVER (PARTITION BY tip_pct) - 1) / 2.0
+         - (count(*) OVER () + 1) / 2.0 AS r
+  FROM clean
+),
+grouped AS (
+  SELECT 'zone' AS factor, count(*) AS n, avg(r) AS m FROM ranked GROUP BY PULocationID
+  UNION ALL SELECT 'hour', count(*), avg(r) FROM ranked GROUP BY pickup_hour
+  UNION ALL SELECT 'zone and hour', count(*), avg(r) FROM ranked GROUP BY PULocationID, pickup_hour
+)
+SELECT factor, count(*) AS groups, sum(n * m * m) / (SELECT sum(r * r) FROM ranked) AS explained_share,
+       (count(*) - 1) / (sum(n)::DOUBLE - 1) AS chance_share
+FROM grouped GROUP BY factor
+"""
+
+PUBLISH_MONTHLY_TRIPS_SQL = f"""
+WITH rows AS (
+  SELECT 'taxi_trips' AS source, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+         COALESCE(CAST(hour(tpep_pickup_datetime) AS INTEGER), -1) AS pickup_hour,
+         COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         payment_type, trip_distance, {_AMOUNTS}, total_amount, airport_fee
+  FROM taxi_trips
+  UNION ALL BY NAME
+  SELECT 'taxi_trips_legacy' AS source, {_TEXT_DATE.format(c='tpep_pickup_datetime')} AS pickup_date,
+         {_TEXT_HOUR.format(c='tpep_pickup_datetime')} AS pickup_hour,
+         {_TEXT_ID.format(c='PULocationID')} AS PULocationID, {_TEXT_ID.format(c='DOLocationID')} AS DOLocationID,
+         {_AMOUNTS}, total_amount
+  FROM taxi_trips_legacy
+  UNION ALL BY NAME
+  SELECT 'taxi_trips_export' AS source, {_UTC_DATE.format(c='tpep_pickup_datetime')} AS pickup_date,
+         {_UTC_HOUR.format(c='tpep_pickup_datetime')} AS pickup_hour,
+         COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         payment_type, {_AMOUNTS}, total_amount, airport_fee
+  FROM taxi_trips_export
+)
+SELECT * FROM rows WHERE PULocationID >= 0
+"""
+
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
 WRITE_RANKING_JSON_SQL = TOP_ZONES_HOUR_BALANCED_SQL

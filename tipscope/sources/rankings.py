@@ -89,7 +89,7 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a table written by :func:`write_table`."""
+def read_table(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
+    """Read a table written by :func:`write_table`, or several of one schema as one."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))

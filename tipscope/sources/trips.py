@@ -217,7 +217,8 @@ def used_fields(group: TripFileGroup) -> T.StructType:
 
 def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False, extra: Mapping[str, str] | None = None,
-                    with_date: bool = False, id_columns: Sequence[str] = ()) -> DataFrame:
+                    with_date: bool = False, id_columns: Sequence[str] = (),
+                    with_stored_id: bool = False) -> DataFrame:
     """Rows of ``df`` (a batch or streaming scan of ``group``'s files) as ``TRIP_SCHEMA``.
 
     With ``drop_invalid_ids`` trips whose id reads below 0 (null and
@@ -228,7 +229,9 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
     ``with_date`` a ``pickup_date`` column (see
     :func:`tipscope.functions.columns.pickup_date`) is added. ``id_columns``
     are further zone ids (such as ``DOLocationID``), read like the pickup id
-    whatever their stored type, -1 when unreadable or missing.
+    whatever their stored type, -1 when unreadable or missing. With
+    ``with_stored_id`` the pickup id's stored value is added as text,
+    ``stored_pickup_id``.
     """
     id_field, time_field = group.field(PICKUP_ID), group.field(PICKUP_TIME)
     fare_field, tip_field = group.field(FARE), group.field(TIP)
@@ -252,6 +255,9 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
         date = (C.pickup_date(time_field.name, time_field.dataType) if time_field is not None
                 else F.lit(None).cast("date"))
         cols.append(date.alias("pickup_date"))
+    if with_stored_id:
+        stored = F.col(id_field.name) if id_field is not None else F.lit(None)
+        cols.append(stored.cast("string").alias("stored_pickup_id"))
     for name in id_columns:
         f = group.field(name)
         cols.append((C.trip_id(f.name, f.dataType) if f is not None else F.lit(C.UNREADABLE).cast("long")).alias(name))
@@ -267,11 +273,12 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
 
 def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False, extra: Mapping[str, str] | None = None,
-                    with_date: bool = False, id_columns: Sequence[str] = ()) -> DataFrame:
+                    with_date: bool = False, id_columns: Sequence[str] = (),
+                    with_stored_id: bool = False) -> DataFrame:
     """Scan one file group, reading the four used columns (and the extra ones), as ``TRIP_SCHEMA`` rows."""
     names = [*USED_COLUMNS, *(extra or {}), *id_columns]
     return normalise_trips(scan_group(spark, group, names), group, drop_invalid_ids, with_source, extra,
-                           with_date, id_columns)
+                           with_date, id_columns, with_stored_id)
 
 
 def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
@@ -282,7 +289,7 @@ def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
 def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[str]],
                       drop_invalid_ids: bool = False, with_source: bool = False,
                       extra: Mapping[str, str] | None = None, with_date: bool = False,
-                      id_columns: Sequence[str] = ()) -> DataFrame:
+                      id_columns: Sequence[str] = (), with_stored_id: bool = False) -> DataFrame:
     """Read all trip batches as one input, normalised to ``TRIP_SCHEMA``.
 
     Every file of every batch is read whatever its column types; each row
@@ -295,7 +302,7 @@ def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[
     # Each group's plan is analysed separately; building them at once hides that latency.
     with ThreadPoolExecutor(max_workers=max(1, min(len(groups), _FOOTER_READERS))) as pool:
         frames = list(pool.map(lambda g: normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date,
-                                                         id_columns), groups))
+                                                         id_columns, with_stored_id), groups))
     return union_trips(frames)
 
 
