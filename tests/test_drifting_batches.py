@@ -99,9 +99,14 @@ def test_empty_batch_folder_is_an_error(spark, tmp_path):
         trip_file_groups(spark, {"empty": str(tmp_path / "empty")})
 
 
-def test_footer_job_is_skipped_when_arrow_cannot_open_the_files(spark):
-    from tipscope.sources.trips import _arrow_reads, _files_by_schema
+def test_files_are_grouped_without_arrow_too(spark, tmp_path, monkeypatch):
+    from tipscope.sources import trips
 
-    files = [f"nosuchscheme://bucket/part-{i}.parquet" for i in range(100)]
-    assert not _arrow_reads(files[0])
-    assert _files_by_schema(spark, files) is None
+    assert not trips._arrow_reads("nosuchscheme://bucket/part-0.parquet")
+    folder = tmp_path / "many"
+    for kind, n in (("INT", 40), ("STRING", 30)):
+        ids = spark.range(n).selectExpr(f"CAST(id AS {kind}) AS PULocationID")
+        ids.coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(str(folder))
+    monkeypatch.setattr(trips, "_arrow_reads", lambda path: False)
+    grouped = trips._files_by_schema(spark, trips.list_files(spark, str(folder)))
+    assert sorted(len(files) for files in grouped) == [30, 40]

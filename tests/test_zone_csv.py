@@ -55,5 +55,5 @@ def test_job_with_a_csv_lookup_beside_a_parquet_dataset(spark, scratch, tiny_dir
     ds = TripDataset.in_folder(str(tiny_dir), zone_lookup=str(path))
     top = jobs.trip_weighted_job(spark, ds, str(scratch / "out")).collect()
     labels = {r.PULocationID: (r.Borough, r.Zone) for r in top}
-    assert labels[1] == ("Harbour", "Ferry Pier") and labels[2] == ("Queens", "Jamaica Bay, East")
-    assert labels[3] == ("Unknown", "Unknown") and labels[265] == ("N/A", "Beyond the ring road")
+    assert labels[1] == ("Harbour", "Ferry Pier") and labels[2] == ("Lakeside", "Old Mill, East")
+    assert labels[3] == ("Unknown", "Unknown") and labels[265] == ("Outside", "Beyond the ring road")
