@@ -140,9 +140,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 1
     """
     gone = line_groups(docs, percent, min_chars).where("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    joined = docs.drop("n_removed").join(gone, "doc_id", "left")
+    # Nested, so that no column of the table can clash with one made here.
+    docs = docs.drop("n_removed")
+    joined = docs.select("doc_id", "text", F.struct("*").alias("row")).join(gone, "doc_id", "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return joined.withColumn("text", text).withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone")
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
 
 
 def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

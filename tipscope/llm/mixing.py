@@ -85,7 +85,10 @@ def mix_sources(
     """
     leaf = F.to_json(F.array(*[F.col(c).cast("string") for c in levels]))
     tokens = F.greatest(F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)), F.lit(0))
-    docs = docs.drop("epoch").withColumn("_leaf", leaf).withColumn("_tokens", tokens)
+    docs = docs.drop("epoch")
+    columns = docs.columns
+    # Nested, so that no column of the table can clash with one made here.
+    docs = docs.select("doc_id", leaf.alias("_leaf"), tokens.alias("_tokens"), F.struct("*").alias("row"))
     supply = {tuple(json.loads(r[0])): r[1] for r in docs.groupBy("_leaf").agg(F.sum("_tokens")).collect()}
     total = sum(supply.values()) if total_tokens is None else total_tokens
     budget = share_budget(supply, total, weights, exponent, max_epochs)
@@ -95,7 +98,7 @@ def mix_sources(
         plan.append((json.dumps(path, ensure_ascii=False, separators=(",", ":")), whole, wanted - whole * supply[path]))
     plan = docs.sparkSession.createDataFrame(plan, "_leaf string, _whole int, _rest double") if plan else None
     if plan is None:
-        return docs.drop("_leaf", "_tokens").withColumn("epoch", F.lit(0))
+        return docs.select("row.*", F.lit(0).alias("epoch"))
     docs = docs.join(F.broadcast(plan), "_leaf")
     place = F.xxhash64(F.lit(seed), "_whole", "doc_id")
     docs = docs.withColumn("_place", place).withColumn("_slice", F.pmod("_place", F.lit(SLICES)).cast("int"))
@@ -110,8 +113,8 @@ def mix_sources(
     reached = F.col("_before") + F.coalesce(F.sum("_tokens").over(order), F.lit(0))
     border = docs.where(edge).withColumn("_last", (reached < F.col("_rest")).cast("int"))
     chosen = inside.unionByName(border).withColumn("_times", F.col("_whole") + F.col("_last")).where("_times > 0")
-    chosen = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-    return chosen.drop(*[c for c in chosen.columns if c.startswith("_")])
+    epoch = F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch")
+    return chosen.select(*[F.col("row")[c].alias(c) for c in columns], epoch)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
