@@ -131,3 +131,13 @@ def test_tokens_are_counted_beside_all_columns(docs):
     counted = count_tokens(docs)
     assert counted.columns == [*docs.columns, "n_tokens"]
     assert {r.doc_id for r in counted.where("n_tokens = 1").collect()} == {3, 4, 5}
+
+
+@needs_tokenizer
+def test_pieces_give_the_ids_of_the_whole_text():
+    encode = encoder(tokenizer_text())
+    texts = ["It's I'LL 'Sx '''s don'ta ..'s a'b", "<|endoftext|>x A<|STARTOFTEXT|> y<|startoftext|>", "İstanbul ΑΣ ΑΣ. é ́e", "a\x00b\x1c\x85c\xa0d　e"]
+    texts += [gap.join(map(chr, range(1, 0x250))) for gap in ("", " ", "a", "'")]
+    for text in texts:
+        ids = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode([text.encode()])[0], encode.dtype).tolist() == [*ids, 1], text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,8 +19,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Id that ends each document.
 END_ID = 1
-#: Pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Pieces of text, and words, whose ids a task remembers before it starts afresh.
+REMEMBERED = 1_500_000
+#: What a vocabulary appends to an id that ends a word.
+WORD_END = "</w>"
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -26,12 +30,25 @@ def tokenizer_text(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
 
 
+def _word_rule(spec: dict) -> regex.Pattern | None:
+    """The pattern by which a tokenizer cuts lower-cased text into words, where it has one."""
+    normal = (spec.get("normalizer") or {}).get("normalizers", [])
+    cut = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
+    matches = cut.get("type") == "Split" and cut["behavior"] == "Removed" and cut["invert"]
+    if matches and {"type": "Lowercase"} in normal and spec["model"].get("end_of_word_suffix") == WORD_END:
+        return regex.compile(cut["pattern"]["Regex"])
+    return None
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers each piece's ids.
 
     A piece is a run of characters without ASCII white space. The tokenizer
     drops white space and never joins characters across it, so the pieces'
-    ids, one after the other, are the text's.
+    ids, one after the other, are the text's. Where the tokenizer lower-cases
+    texts, cuts them into words by a pattern and marks the last id of a word,
+    new pieces in Latin script are cut by that pattern, and all their new words
+    are encoded together.
     """
 
     def __init__(self, spec: str) -> None:
@@ -41,22 +58,43 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.dtype).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.rule = _word_rule(json.loads(spec))
+        if self.rule:
+            special = "|".join(regex.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values())
+            self.latin = regex.compile(f"(?!.*(?:{special or '(?!)'}))[\\x00-\u012f\u0131-\u024f]*", regex.DOTALL)
+            vocabulary = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[k for word, k in vocabulary.items() if word.endswith(WORD_END)]] = True
+
+    def _learn_words(self, words: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
+        data = ids.tobytes()
+        self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        texts = [x.decode() for x in pieces]
+        cut = [self.rule.findall(x.lower()) if self.rule and self.latin.fullmatch(x) else None for x in texts]
+        words = list({word for x in cut if x for word in x}.difference(self.words))
+        if words:
+            self._learn_words(words)
+        self.pieces.update((piece, b"".join(map(self.words.__getitem__, x))) for piece, x in zip(pieces, cut, strict=True) if x is not None)
+        whole = [k for k, x in enumerate(cut) if x is None]
+        found = self.tokenizer.encode_batch_fast([texts[k] for k in whole], add_special_tokens=False)
+        self.pieces.update((pieces[k], np.array(e.ids, self.dtype).tobytes()) for k, e in zip(whole, found, strict=True))
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of every text and the end id, as little-endian integers of ``dtype``."""
-        out = []
-        for text in texts:
-            pieces = text.split() if text else []
-            new = list(set(pieces).difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            if new:
-                found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-                self.known.update((x, np.array(e.ids, self.dtype).tobytes()) for x, e in zip(new, found, strict=True))
-            out.append(b"".join([*map(self.known.__getitem__, pieces), self.end]))
-        return out
+        if len(self.pieces) + len(self.words) > REMEMBERED:
+            self.pieces.clear()
+            self.words.clear()
+        cut = [text.split() if text else [] for text in texts]
+        new = set().union(*cut).difference(self.pieces)
+        if new:
+            self._learn(list(new))
+        return [b"".join([*map(self.pieces.__getitem__, pieces), self.end]) for pieces in cut]
 
 
 @lru_cache(maxsize=2)
