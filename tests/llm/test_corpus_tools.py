@@ -12,7 +12,7 @@ from tipscope.llm.mixing import share_budget
 from tipscope.llm.near_documents import similar_documents
 from tipscope.llm.near_vectors import similar_vectors
 from tipscope.llm.packing import pack, plan_bins
-from tipscope.llm.passages import compact_windows, repeated_passages
+from tipscope.llm.passages import compact_windows, repeated_passages, similar_stretches
 from tipscope.llm.vector_search import integer_vectors, largest_inner_products
 
 WORDS = [f"w{k}" for k in range(200)]
@@ -41,6 +41,23 @@ def test_passages_are_found_in_both_documents(spark):
     assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(1, 3, 60), (2, 0, 60)}
 
 
+def test_stretches_close_to_each_other_are_all_found():
+    runs = lambda *sizes: np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    assert sorted(similar_stretches(runs(296, 44, 56), 46, 0.8)) == [(0, 296), (340, 396)]
+    assert sorted(similar_stretches(runs(56, 44, 296, 44, 56), 46, 0.8)) == [(0, 56), (100, 396), (440, 496)]
+    # One changed word in the middle of 50.
+    assert list(similar_stretches(runs(20, 5, 21), 46, 0.8)) == [(0, 46)]
+    assert list(similar_stretches(runs(20, 15, 21), 46, 0.8)) == list(similar_stretches(runs(45), 46, 0.8)) == []
+
+
+def test_two_passages_with_a_short_gap_are_found(spark):
+    long, short = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("a", 300), ("b", 60)))
+    gap = lambda x: " ".join(f"{x}{k}" for k in range(40))
+    rows = [(1, f"{long} {gap('c')} {short}"), (2, f"{long} {gap('d')} {short}")]
+    found = repeated_passages(spark.createDataFrame(rows, TEXTS)).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(k, *x) for k in (1, 2) for x in ((0, 300), (340, 60))}
+
+
 def test_windows_hold_every_stretch_once():
     hashes = np.random.default_rng(1).permutation(30).astype(np.uint64)
     windows = list(compact_windows(hashes, 4))
