@@ -10,7 +10,7 @@ from tipscope.llm.lines import line_groups
 from tipscope.llm.main_text import Page
 from tipscope.llm.mixing import share_budget
 from tipscope.llm.near_documents import similar_documents
-from tipscope.llm.near_vectors import similar_vectors
+from tipscope.llm.near_vectors import _find_links, similar_vectors
 from tipscope.llm.packing import pack, plan_bins
 from tipscope.llm.passages import compact_windows, repeated_passages, similar_stretches
 from tipscope.llm.vector_search import integer_vectors, largest_inner_products
@@ -83,6 +83,18 @@ def test_vectors_link_within_their_label(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1)} | {k: (0, k) for k in range(3, 8)}
 
 
+def test_a_link_beside_a_dense_group_is_found():
+    draw = np.random.default_rng(4)
+    at = lambda degrees: np.concatenate([[np.cos(np.radians(degrees)), np.sin(np.radians(degrees))], np.zeros(30)])
+    other = lambda n: np.concatenate([np.zeros((n, 2)), (v := draw.normal(size=(n, 30))) / np.linalg.norm(v, axis=1)[:, None]], 1)
+    # Forty vectors lie closer to the query than the one at 30 degrees, which links with the query alone.
+    index = np.concatenate([[at(k / 100) for k in range(40)], [at(30)], other(300)])
+    queries = other(1000)
+    queries[501] = at(11)
+    found = list(_find_links(index, queries, 0.93))
+    assert (501, 40) in found and len([v for q, v in found if q == 501]) == 41
+
+
 def test_search_equals_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).round(2)
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(values)] + [(900, None)], "vec_id long, embedding array<double>")

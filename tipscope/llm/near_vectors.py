@@ -39,20 +39,38 @@ def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
 def _find_links(index: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
     """Links that join every query to its group, as positions of a query and an indexed vector.
 
-    The beam doubles until a sample of queries shows that no link found by
-    brute force is missing from the groups.
+    A query whose whole beam is linked may have more links than the beam holds;
+    it is compared with every indexed vector. For the others the beam doubles
+    until a sample of queries shows that no link found by brute force is missing
+    from the groups.
     """
     graph, beam = SmallWorld(index), min(BEAM, len(index))
     own = np.arange(len(index)) if np.array_equal(index, queries) else None
     sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
     truth = np.argwhere(queries[sample] @ index.T >= least)
+    union, links, todo = Union(len(queries) + len(index)), [], np.arange(len(queries))
+    # Indexed vectors with the same number are in one group already.
+    joined = np.arange(len(index))
     while True:
-        union, links = Union(len(queries) + len(index)), []
-        for first in range(0, len(queries), 1024):
-            ids, near = graph.search(queries[first : first + 1024], beam, None if own is None else own[first : first + 1024])
-            for query, found in np.argwhere((near >= least) & (ids >= 0)):
-                if union.join(first + query, len(queries) + int(ids[query, found])):
-                    links.append((first + query, int(ids[query, found])))
+        full = [todo[:0]]
+        for first in range(0, len(todo), 1024):
+            part = todo[first : first + 1024]
+            ids, near = graph.search(queries[part], beam, None if own is None else own[part])
+            linked = (near >= least) & (ids >= 0)
+            whole = linked.all(axis=1)
+            full.append(part[whole])
+            for row, found in np.argwhere(linked & ~whole[:, None]):
+                if union.join(part[row], len(queries) + int(ids[row, found])):
+                    links.append((part[row], int(ids[row, found])))
+        full = np.concatenate(full)
+        for first in range(0, len(full), 256):
+            part = full[first : first + 256]
+            for query, linked in zip(part, queries[part] @ index.T >= least, strict=True):
+                ids = np.flatnonzero(linked)
+                groups, at = np.unique(joined[ids], return_index=True)
+                joined[ids] = groups[:1]
+                links += [(query, v) for v in ids[at].tolist() if union.join(query, len(queries) + v)]
+        todo = np.setdiff1d(todo, full)
         missed = any(union.root(sample[q]) != union.root(len(queries) + v) for q, v in truth.tolist())
         if not missed or beam >= len(index):
             return iter(links)
@@ -82,7 +100,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     sizes = units.groupBy("kind").agg(F.ceil(F.count("*") / SHARD).alias("shards"))
     units = stored(units.join(sizes, "kind").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards")))
 
-    # Every shard's graph meets its own vectors and those of each later shard.
+    # Every two shards meet, and each asks the other's graph.
     pairs = units.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("other"))
     low, high = F.least("shard", "other"), F.greatest("shard", "other")
     pairs = pairs.select(F.xxhash64("kind", low, high).alias("group"), (F.col("shard") == low).alias("indexed"), (F.col("shard") == high).alias("asks"), "vec_id", "v")
@@ -92,9 +110,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
             for group in _groups(table):
                 ids, values = group.column("vec_id").to_numpy(), _matrix(group.column("v"), len(group))
                 indexed, asks = (np.flatnonzero(group.column(x).to_numpy()) for x in ("indexed", "asks"))
-                if len(indexed) and len(asks):
-                    found = np.array(list(_find_links(values[indexed], values[asks], least)), np.int64).reshape(-1, 2)
-                    yield pa.record_batch([pa.array(ids[asks[found[:, 0]]]), pa.array(ids[indexed[found[:, 1]]])], names=["a", "b"])
+                both = [(indexed, asks)] if np.array_equal(indexed, asks) else [(indexed, asks), (asks, indexed)]
+                for index, queries in both if len(indexed) and len(asks) else []:
+                    found = np.array(list(_find_links(values[index], values[queries], least)), np.int64).reshape(-1, 2)
+                    yield pa.record_batch([pa.array(ids[queries[found[:, 0]]]), pa.array(ids[index[found[:, 1]]])], names=["a", "b"])
 
     links = pairs.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
     labels = stored(connected_components(links).withColumnRenamed("id", "vec_id"))
