@@ -58,6 +58,17 @@ def test_two_passages_with_a_short_gap_are_found(spark):
     assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(k, *x) for k in (1, 2) for x in ((0, 300), (340, 60))}
 
 
+def test_a_passage_is_found_behind_texts_with_its_phrases(spark):
+    shared = [f"s{k}" for k in range(60)]
+    fill = lambda x, n: " ".join(f"{x}{k}" for k in range(n))
+    # Earlier texts hold every phrase of the passage, but never 50 words of it.
+    rows = [(k, f"{fill(f'p{k}_', 60)} {' '.join(shared[5 * k : 5 * k + 15])} {fill(f'q{k}_', 60)}") for k in range(10)]
+    rows += [(k, f"{fill(f'x{k}_', 30)} {' '.join(shared)} {fill(f'y{k}_', 30)}") for k in (20, 21)]
+    rows += [(k + 30, text.replace("p", "u").replace("q", "v")) for k, text in rows[:10]]
+    found = repeated_passages(spark.createDataFrame(rows, TEXTS)).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.other_doc_id) for r in found} == {(20, 30, 60, 21), (21, 30, 60, 20)}
+
+
 def test_windows_hold_every_stretch_once():
     hashes = np.random.default_rng(1).permutation(30).astype(np.uint64)
     windows = list(compact_windows(hashes, 4))
