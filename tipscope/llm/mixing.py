@@ -123,4 +123,4 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``epoch``.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
-    return mix_sources(stored(count_tokens(docs).drop("text")))
+    return mix_sources(stored(count_tokens(docs, keep_text=False)))

@@ -163,4 +163,4 @@ def pack(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 2048, 4096, 81
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table packed into sequences of 512 to 8,192 tokens."""
-    return pack(count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    return pack(count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), keep_text=False))

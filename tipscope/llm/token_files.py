@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tipscope.llm.components import stored
 from tipscope.llm.huffman import STRIDE, Code, code_lengths
-from tipscope.llm.tokens import encode_batch, encoder, tokenizer_text
+from tipscope.llm.tokens import encode_slices, encoder, tokenizer_text
 from tipscope.session import output_path
 
 #: Coded bytes after which a block is closed.
@@ -58,10 +58,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None) -
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                ids = pa.array(encode_batch(spec, part.column("text")), pa.binary())
-                yield pa.record_batch([part.column("doc_id"), ids], names=["doc_id", "ids"])
+            for first, ids in encode_slices(spec, batch.column("text")):
+                yield pa.record_batch([batch.column("doc_id").slice(first, len(ids)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)

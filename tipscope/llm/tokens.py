@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +16,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tipscope.llm.hashing import chunks
+
 #: File in the folder that ``TOKENIZER_DIR`` names, used unless a path is given.
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Id that ends each document.
 END_ID = 1
-#: Pieces of text, and words, whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes that a task spends on remembering the ids of pieces and words before it starts afresh.
+REMEMBERED_BYTES = 160 << 20
+#: What Python adds to each remembered text and its ids.
+ENTRY_BYTES = 180
+#: Bytes of text that are encoded in one go; a longer single text is taken alone.
+SLICE_BYTES = 1 << 20
 #: What a vocabulary appends to an id that ends a word.
 WORD_END = "</w>"
 
@@ -36,7 +43,7 @@ def _word_rule(spec: dict) -> regex.Pattern | None:
     cut = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
     matches = cut.get("type") == "Split" and cut["behavior"] == "Removed" and cut["invert"]
     if matches and {"type": "Lowercase"} in normal and spec["model"].get("end_of_word_suffix") == WORD_END:
-        return regex.compile(cut["pattern"]["Regex"])
+        return regex.compile(f"\\n|{cut['pattern']['Regex']}")
     return None
 
 
@@ -60,6 +67,7 @@ class Encoder:
         self.end = np.array([END_ID], self.dtype).tobytes()
         self.pieces: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.remembered = 0
         self.rule = _word_rule(json.loads(spec))
         if self.rule:
             special = "|".join(regex.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values())
@@ -68,28 +76,45 @@ class Encoder:
             self.last = np.zeros(max(vocabulary.values()) + 1, bool)
             self.last[[k for word, k in vocabulary.items() if word.endswith(WORD_END)]] = True
 
+    def _remember(self, known: dict, texts: list, ids: list[bytes]) -> None:
+        known.update(zip(texts, ids, strict=True))
+        self.remembered += len(texts) * ENTRY_BYTES + sum(map(len, texts)) + sum(map(len, ids))
+
     def _learn_words(self, words: list[str]) -> None:
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
         ends = ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
         data = ids.tobytes()
-        self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
+        self._remember(self.words, words, [data[a:b] for a, b in pairwise([0, *ends])])
+
+    def _by_rule(self, piece: str) -> bool:
+        return bool(self.rule) and (piece.isascii() and "<" not in piece or self.latin.fullmatch(piece) is not None)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        texts = [x.decode() for x in pieces]
-        cut = [self.rule.findall(x.lower()) if self.rule and self.latin.fullmatch(x) else None for x in texts]
-        words = list({word for x in cut if x for word in x}.difference(self.words))
-        if words:
-            self._learn_words(words)
-        self.pieces.update((piece, b"".join(map(self.words.__getitem__, x))) for piece, x in zip(pieces, cut, strict=True) if x is not None)
-        whole = [k for k, x in enumerate(cut) if x is None]
+        texts = b"\n".join(pieces).decode().split("\n")
+        by_rule = list(map(self._by_rule, texts))
+        cut = list(compress(texts, by_rule))
+        if cut:
+            # The words of all these pieces in one list, each piece's closed by a line break.
+            words = self.rule.findall("\n".join(cut).lower() + "\n")
+            new = set(words).difference(self.words)
+            new.discard("\n")
+            if new:
+                self._learn_words(list(new))
+            ids = list(map(self.words.get, words, repeat(b"")))
+            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+            ends = ends[np.fromiter(map("\n".__eq__, words), bool, len(words))].tolist()
+            data = b"".join(ids)
+            self._remember(self.pieces, list(compress(pieces, by_rule)), [data[a:b] for a, b in pairwise([0, *ends])])
+        whole = [k for k, known in enumerate(by_rule) if not known]
         found = self.tokenizer.encode_batch_fast([texts[k] for k in whole], add_special_tokens=False)
-        self.pieces.update((pieces[k], np.array(e.ids, self.dtype).tobytes()) for k, e in zip(whole, found, strict=True))
+        self._remember(self.pieces, [pieces[k] for k in whole], [np.array(e.ids, self.dtype).tobytes() for e in found])
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of every text and the end id, as little-endian integers of ``dtype``."""
-        if len(self.pieces) + len(self.words) > REMEMBERED:
+        if self.remembered > REMEMBERED_BYTES:
             self.pieces.clear()
             self.words.clear()
+            self.remembered = 0
         cut = [text.split() if text else [] for text in texts]
         new = set().union(*cut).difference(self.pieces)
         if new:
@@ -103,24 +128,30 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def encode_batch(spec: str, texts: pa.Array) -> list[bytes]:
-    """Ids of an Arrow column of texts; a null text counts as empty."""
-    return encoder(spec)(pc.cast(texts, pa.binary()).to_pylist())
+def encode_slices(spec: str, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Ids of an Arrow column of texts, some rows at a time, each time with the first row's number.
+
+    A null text counts as empty. Only one slice's texts and ids are held at once.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    for first, last in chunks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), SLICE_BYTES):
+        yield first, encoder(spec)(texts.slice(first, last - first).cast(pa.large_binary()).to_pylist())
 
 
-def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str | None = None, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_tokens``, the number of ids of its text and the end id.
 
-    A column of that name is replaced. A null or empty text has the end id only.
+    A column of that name is replaced. A null or empty text has the end id
+    only. Without ``keep_text`` the texts don't travel back from the encoder.
     """
     spec = tokenizer_text(tokenizer)
     docs = docs.drop("n_tokens")
+    kept = [f for f in docs.schema.fields if keep_text or f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = encoder(spec).dtype.itemsize
-            counts = pa.array([len(ids) // size for ids in encode_batch(spec, batch.column("text"))], pa.int64())
-            yield batch.append_column("n_tokens", counts)
+            counts = [len(ids) // size for _, part in encode_slices(spec, batch.column("text")) for ids in part]
+            yield batch.select([f.name for f in kept]).append_column("n_tokens", pa.array(counts, pa.int64()))
 
-    schema = StructType([*docs.schema.fields, StructField("n_tokens", LongType())])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, StructType([*kept, StructField("n_tokens", LongType())]))
