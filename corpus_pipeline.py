@@ -39,13 +39,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A mix in which large sources give less than their share and small ones up to two epochs."""
-    counted = stored(count_tokens(docs.select("doc_id", "lang", "source", "text")).drop("text"))
+    counted = stored(count_tokens(docs.select("doc_id", "lang", "source", "text"), keep_text=False))
     return docs.join(mix_sources(counted).select("doc_id"), "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every token's place in training sequences of 512 to 8,192 tokens."""
-    return pack(count_tokens(docs.select("doc_id", "text")))
+    return pack(count_tokens(docs.select("doc_id", "text"), keep_text=False))
 
 
 STAGES = [
