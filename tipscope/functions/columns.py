@@ -13,6 +13,8 @@ timestamps are computed from epoch microseconds in UTC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,6 +167,16 @@ def tip_pct(fare: Column | str, tip: Column | str) -> Column:
     return F.when(valid, tip / fare * F.lit(100.0)).otherwise(F.lit(0.0))
 
 
+def row_hashes(values: Sequence[Column]) -> list[Column]:
+    """Two 64-bit hashes, ``hash_1`` and ``hash_2``, that together tell any two different rows apart.
+
+    Nulls are equal, NaNs too, and 0.0 equals -0.0. The hashes cover which
+    columns are null, since a null alone leaves a hash as it is.
+    """
+    nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    return [F.xxhash64(F.lit(seed), nulls, *values).alias(f"hash_{seed}") for seed in (1, 2)]
+
+
 def type_name(data_type: T.DataType) -> str:
     """Spark SQL name of a type in upper case, e.g. ``BIGINT``, ``TIMESTAMP_NTZ``."""
     return data_type.simpleString().upper()

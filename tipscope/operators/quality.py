@@ -130,18 +130,14 @@ def _common_type(types: Sequence[T.DataType]) -> str:
 def _repeated_rows(spark: SparkSession, groups: Sequence[TripFileGroup]) -> DataFrame:
     """Rows of one batch minus its distinct rows, all its files together.
 
-    Only two 64-bit hashes of each row are shuffled, which together tell any
-    two different rows apart. They cover which columns are null, since a null
-    alone leaves a hash as it is.
+    Only two 64-bit hashes of each row are shuffled.
     """
     names = sorted({f.name.lower() for g in groups for f in g.schema.fields})
     kinds = {n: _common_type([g.field(n).dataType for g in groups if g.field(n)]) for n in names}
     parts = []
     for g in groups:
         values = [F.col(g.field(n).name).cast(kinds[n]) if g.field(n) else F.lit(None).cast(kinds[n]) for n in names]
-        nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
-        hashes = [F.xxhash64(F.lit(seed), nulls, *values).alias(f"hash_{seed}") for seed in (1, 2)]
-        parts.append(scan_group(spark, g, [f.name for f in g.schema.fields]).select(*hashes))
+        parts.append(scan_group(spark, g, [f.name for f in g.schema.fields]).select(*C.row_hashes(values)))
     counted = union_trips(parts).groupBy("hash_1", "hash_2").agg(F.count(F.lit(1)).alias("n"))
     return counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
 

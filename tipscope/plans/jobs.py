@@ -49,6 +49,9 @@ TOP_K = 20
 TRIP_WEIGHTED_OUTPUT = "top_zones_trip_weighted"
 HOUR_BALANCED_OUTPUT = "top_zones_hour_balanced"
 
+# Session settings with this beginning name the dataset folder of a deployment mode.
+INPUT_CONF = "spark.tipscope.input"
+
 JOB_RESULT_SCHEMA = "job INT, " + RANKING_SCHEMA
 
 
@@ -175,8 +178,10 @@ def _tagged(job: int, ranking: DataFrame) -> DataFrame:
 def run_job(spark: SparkSession, args: Sequence[str], dataset: TripDataset, base: str | None = None) -> DataFrame:
     """Command-line style entry: ``args`` is (deployment mode, job number).
 
-    The deployment mode only chooses where output lives (a subfolder of
-    ``base``); it never changes rows. Job ``'1'`` and ``'2'`` return their
+    The deployment mode only chooses where input and output live: trips and
+    lookup come from the folder that the session setting
+    ``spark.tipscope.input.<mode>`` names, or are ``dataset`` without one, and
+    output goes to the subfolder ``<mode>`` of ``base``. Job ``'1'`` and ``'2'`` return their
     ranking tagged with the job number, ``'3'`` returns both. Fewer than two
     arguments or another job text is reported, writes nothing and returns no
     rows.
@@ -189,6 +194,8 @@ def run_job(spark: SparkSession, args: Sequence[str], dataset: TripDataset, base
     if job not in ("1", "2", "3"):
         log.warning("nothing run: %r is none of the jobs 1, 2 and 3", job)
         return empty
+    folder = spark.conf.get(f"{INPUT_CONF}.{mode}", None)
+    dataset = TripDataset.in_folder(folder) if folder else dataset
     root = (base.rstrip("/") if base else output_path(spark, "runs")) + "/" + mode
     if job == "1":
         return _tagged(1, trip_weighted_job(spark, dataset, root))

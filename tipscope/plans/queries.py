@@ -25,10 +25,8 @@ from tipscope.plans import jobs, publishing
 from tipscope.session import materialize, output_path
 from tipscope.sources.layout import CURRENT_TRIP_TABLE, TripDataset
 from tipscope.sources.rankings import (
-    ZONE_HOUR_SCHEMA,
     read_ranking_csv,
     read_ranking_json,
-    read_table,
     write_ranking_csv,
     write_ranking_json,
     write_table,
@@ -118,10 +116,14 @@ def zone_hour_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone-hour table written as Parquet for later analysis, read back."""
-    path = output_path(spark, "zone_hour_tip_stats.parquet")
-    write_table(zone_hour_tip_stats(spark, data_dir), path)
-    return read_table(spark, path, ZONE_HOUR_SCHEMA)
+    """The zone-hour table, also written as Parquet for later analysis.
+
+    The trips are read once for both; the returned rows don't depend on the
+    written ones, which the next run replaces.
+    """
+    table = A.cache_zone_hours(zone_hour_tip_stats(spark, data_dir))
+    write_table(table, output_path(spark, "zone_hour_tip_stats.parquet"))
+    return table
 
 
 def zone_tip_ranking_trip_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

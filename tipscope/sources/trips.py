@@ -87,9 +87,14 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     return sorted(spark.read.schema("_listing_only INT").parquet(*_as_paths(paths)).inputFiles())
 
 
+def escaped_path(path: str) -> str:
+    """``path`` as Spark's readers take it, with pattern characters escaped."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def readable_path(uri: str) -> str:
     """The path of a listed file as Spark's readers take it: decoded, with pattern characters escaped."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
+    return escaped_path(unquote(uri))
 
 
 def _footer_fingerprint_reader():
