@@ -13,6 +13,7 @@ import pytest
 from compare import assert_same_rows, duckdb_result, spark_result
 from tipscope.plans import queries as Q
 from tipscope.plans import reference_sql as R
+from tipscope.streaming import queries as S
 
 CASES = {
     "load_trips": (Q.load_trips, R.LOAD_TRIPS_SQL, False),
@@ -62,6 +63,10 @@ CASES = {
     "distance_band_tip_stats": (Q.distance_band_tip_stats, R.DISTANCE_BAND_TIP_STATS_SQL, False),
     "zone_tips_versus_expected": (Q.zone_tips_versus_expected, R.ZONE_TIPS_VERSUS_EXPECTED_SQL, False),
     "tip_variation_by_zone_and_hour": (Q.tip_variation_by_zone_and_hour, R.TIP_VARIATION_BY_ZONE_AND_HOUR_SQL, False),
+    "zone_tips_allowing_for_few_trips": (Q.zone_tips_allowing_for_few_trips, R.ZONE_TIPS_ALLOWING_FOR_FEW_TRIPS_SQL, False),
+    "tips_by_trips_under_way": (Q.tips_by_trips_under_way, R.TIPS_BY_TRIPS_UNDER_WAY_SQL, False),
+    "zone_tips_over_onward_trips": (Q.zone_tips_over_onward_trips, R.ZONE_TIPS_OVER_ONWARD_TRIPS_SQL, False),
+    "streaming_trips_counted_once": (S.streaming_trips_counted_once, R.STREAMING_TRIPS_COUNTED_ONCE_SQL, False),
     "publish_monthly_trips": (Q.publish_monthly_trips, R.PUBLISH_MONTHLY_TRIPS_SQL, False),
 }
 

@@ -149,6 +149,30 @@ def pickup_date(c: Column | str, data_type: T.DataType) -> Column:
     return F.lit(None).cast("date")
 
 
+def clock_micros(c: Column | str, data_type: T.DataType) -> Column:
+    """A stored time as microseconds since 1970 on one clock, or null.
+
+    ``TIMESTAMP_NTZ`` counts as shown and ``TIMESTAMP`` in UTC, whatever the
+    session time zone. Other types give null.
+    """
+    c = _as_column(c)
+    if isinstance(data_type, T.TimestampNTZType):
+        seconds = F.unix_date(F.to_date(c)).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+        return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(c)
+    return F.lit(None).cast("long")
+
+
+def stored_text(c: Column | str, data_type: T.DataType) -> Column:
+    """A stored value as text, the same in every session time zone."""
+    c = _as_column(c)
+    if isinstance(data_type, T.TimestampType):
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+        c = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return c.cast("string")
+
+
 def amount(c: Column | str) -> Column:
     """A money amount as a double; null becomes 0.0 and NaN stays NaN."""
     return F.coalesce(_as_column(c).cast("double"), F.lit(0.0))

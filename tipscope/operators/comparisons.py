@@ -30,6 +30,11 @@ def _finite(column: str) -> Column:
     return F.abs(F.col(column)) < F.lit(float("inf"))
 
 
+def with_plain_amounts(trips: DataFrame) -> DataFrame:
+    """Trips with a fare above 0 and finite amounts, which tips per fare dollar are about."""
+    return trips.where((F.col("fare_amount") > 0) & _finite("fare_amount") & _finite("tip_amount"))
+
+
 def distance_band(distance: str, limits: Sequence[float] = DISTANCE_LIMITS) -> Column:
     """Band of a trip distance; ``'unknown'`` when it is null, NaN or negative."""
     d = F.col(distance)
@@ -86,8 +91,7 @@ def zone_tips_versus_expected(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     amounts are not finite, take no part. ``ratio`` is null unless the
     expected tips are above 0.
     """
-    counted = trips.where((F.col("fare_amount") > 0) & _finite("fare_amount") & _finite("tip_amount"))
-    hours = counted.groupBy("PULocationID", "pickup_hour").agg(
+    hours = with_plain_amounts(trips).groupBy("PULocationID", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares"))
     # One row per zone in each hour's window.
     hour = Window.partitionBy("pickup_hour")
@@ -99,6 +103,35 @@ def zone_tips_versus_expected(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         *ZONE_KEYS, "trips", "tips", "expected_tips", "ratio")
 
 
+def zone_tips_allowing_for_few_trips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each zone's tips per fare dollar, drawn towards the city's the fewer trips it has.
+
+    ``tip_share`` is a zone's tips over its fares. What the tips of single
+    trips scatter around it tells how far chance alone moves a zone's share;
+    what the zones' shares scatter beyond that is real. ``fair_share`` moves
+    each share towards the city's by chance's part in the two. Trips
+    without a positive fare or with amounts that are not finite take no part.
+    """
+    trips = with_plain_amounts(trips)
+    zones = materialize(trips.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares")
+    ).withColumn("tip_share", F.col("tips") / F.col("fares")))
+    n, n_zones, tips, fares = zones.agg(F.sum("trips"), F.count(F.lit(1)), F.sum("tips"), F.sum("fares")).first()
+    if n_zones == 0:
+        return join_zone_labels(zones, lookup).select(*ZONE_KEYS, "trips", "tip_share", F.col("tip_share").alias("fair_share"))
+    rest = F.col("tip_amount") - F.col("tip_share") * F.col("fare_amount")
+    squares = trips.join(zones.select("PULocationID", "tip_share"), "PULocationID").agg(F.sum(rest * rest)).first()[0]
+
+    off, part = F.col("tip_share") - F.lit(tips / fares), F.col("fares") / F.lit(fares)
+    # What chance alone does to a zone's share, squared; null where no trips are to spare.
+    chance = F.lit(squares / (n - n_zones) if n > n_zones else None).cast("double") * F.col("trips") / (F.col("fares") * F.col("fares"))
+    above, weight = zones.agg(F.sum(part * (off * off - chance * (1 - part))), F.sum(part * (1 - part))).first()
+    real = F.lit(max(above / weight, 0.0) if weight and above is not None else None).cast("double")
+    fair = F.when(real + chance > 0, F.lit(tips / fares) + off * real / (real + chance))
+    found = zones.withColumn("fair_share", F.coalesce(fair, F.col("tip_share")))
+    return join_zone_labels(found, lookup).select(*ZONE_KEYS, "trips", "tip_share", "fair_share")
+
+
 def _with_positions(values: DataFrame, value: str, size: str) -> DataFrame:
     """Add ``before``, the rows of all smaller values, without sorting everything in one task.
 

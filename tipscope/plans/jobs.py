@@ -29,6 +29,8 @@ from tipscope.operators.aggregates import (
 from tipscope.operators.cleaning import with_tip_pct
 from tipscope.operators.lookup import attach_zone_labels, dedupe_zones
 from tipscope.operators.ranking import tip_order, top_zones
+from tipscope.operators.refunds import SAME_TRIP, zone_tips_after_refunds
+from tipscope.operators.traffic import DROPOFF, PICKUP
 from tipscope.session import materialize, output_path
 from tipscope.sources.layout import CURRENT_TRIP_TABLE, TripDataset
 from tipscope.sources.rankings import (
@@ -36,6 +38,7 @@ from tipscope.sources.rankings import (
     RANKING_SCHEMA,
     write_ranking_csv,
     write_ranking_json,
+    write_table,
 )
 from tipscope.sources.trips import load_single_file_trips, load_trip_batches
 from tipscope.sources.zones import scan_zones
@@ -83,6 +86,17 @@ def clean_trips_with_dropoff(spark: SparkSession, dataset: TripDataset) -> DataF
                                           id_columns=("DOLocationID",)))
 
 
+def clean_trips_with_times(spark: SparkSession, dataset: TripDataset) -> DataFrame:
+    """:func:`clean_trips` plus pickup and drop-off time in microseconds (null where stored as text or not at all)."""
+    return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, clocks=(PICKUP, DROPOFF)))
+
+
+def clean_trips_with_marks(spark: SparkSession, dataset: TripDataset) -> DataFrame:
+    """:func:`clean_trips` plus ``source`` and the stored columns in which a refund equals its charge."""
+    stored = [c.removeprefix("stored_") for c in SAME_TRIP]
+    return with_tip_pct(load_trip_batches(spark, dataset.trip_batches, drop_invalid_ids=True, with_source=True, stored=stored))
+
+
 def single_file_trips(spark: SparkSession, dataset: TripDataset, batch: str = CURRENT_TRIP_TABLE) -> DataFrame:
     """One current-format batch with every row kept (null id -1, negatives stay), ``tip_pct`` added."""
     return with_tip_pct(load_single_file_trips(spark, dataset.trip_batches[batch]))
@@ -171,6 +185,13 @@ def single_file_job(spark: SparkSession, dataset: TripDataset, hour_balanced: bo
     return publish_ranking(top_zones(zones, k), *ranking_paths(spark, name, base))
 
 
+def refund_job(spark: SparkSession, dataset: TripDataset, review: str) -> DataFrame:
+    """Tips per zone without refunded charges; refunds whose charge can't be found are written to ``review``."""
+    zones, unmatched = zone_tips_after_refunds(*clean_inputs(spark, dataset, clean_trips_with_marks))
+    write_table(unmatched, review)
+    return zones
+
+
 def _tagged(job: int, ranking: DataFrame) -> DataFrame:
     return ranking.select(F.lit(job).cast("int").alias("job"), *RANKING_COLUMNS)
 

@@ -16,6 +16,7 @@ from tipscope.operators import clusters as K
 from tipscope.operators import comparisons as D
 from tipscope.operators import model as M
 from tipscope.operators import quality as Q
+from tipscope.operators import shifts, traffic
 from tipscope.operators.lookup import lookup_misses as anti_lookup
 from tipscope.operators.lookup import normalize_zone_ids as read_zone_ids
 from tipscope.operators.lookup import zone_lookup_conflicts as find_conflicts
@@ -224,6 +225,26 @@ def zone_tips_versus_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.zone_tips_versus_expected(*jobs.clean_inputs(spark, _dataset(data_dir)))
 
 
+def zone_tips_allowing_for_few_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's tips per fare dollar, drawn towards the city's the fewer trips it has."""
+    return D.zone_tips_allowing_for_few_trips(*jobs.clean_inputs(spark, _dataset(data_dir)))
+
+
+def zone_tip_shift_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days between which each zone's tips per fare dollar shifted lastingly."""
+    return shifts.zone_tip_shift_dates(*_dated_inputs(spark, _dataset(data_dir)))
+
+
+def tips_by_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip percentage per zone and number of its trips under way at pickup."""
+    return traffic.tips_by_trips_under_way(*jobs.clean_inputs(spark, _dataset(data_dir), jobs.clean_trips_with_times))
+
+
+def zone_tips_over_onward_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected tips over a run of trips from each zone, each starting where the last one ended."""
+    return traffic.zone_tips_over_onward_trips(*jobs.clean_inputs(spark, _dataset(data_dir), jobs.clean_trips_with_dropoff))
+
+
 def tip_variation_by_zone_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the variation in tip ranks that goes with the zone, the hour of day, and both."""
     return D.tip_variation_by_zone_and_hour(jobs.clean_trips(spark, _dataset(data_dir)))

@@ -14,6 +14,8 @@ and times, ``taxi_trips_export`` 32-bit ids and UTC instants.
 
 from __future__ import annotations
 
+import re
+
 # Strict id reading: whole text an optional sign and ASCII digits, in 64-bit range.
 _STRICT_ID = "COALESCE(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END, -1)"
 
@@ -579,6 +581,132 @@ WITH rows AS (
 SELECT * FROM rows WHERE PULocationID >= 0
 """
 
+# Times on one clock: as shown, or in UTC for instants.
+_RIDES = f"""
+rides AS (
+  SELECT PULocationID, {_TIP_PCT} AS tip_pct, epoch_us(tpep_pickup_datetime) AS began,
+         epoch_us(tpep_dropoff_datetime) AS ended
+  FROM (
+    SELECT CAST(PULocationID AS BIGINT) AS PULocationID, tpep_pickup_datetime, tpep_dropoff_datetime, {_AMOUNTS}
+    FROM taxi_trips
+    UNION ALL
+    SELECT CAST(PULocationID AS BIGINT), tpep_pickup_datetime AT TIME ZONE 'UTC',
+           tpep_dropoff_datetime AT TIME ZONE 'UTC', {_AMOUNTS}
+    FROM taxi_trips_export
+  )
+  WHERE PULocationID >= 0 AND tpep_pickup_datetime IS NOT NULL
+)"""
+
+TIPS_BY_TRIPS_UNDER_WAY_SQL = f"""
+WITH {_RIDES}, {_LOOKUP},
+counted AS (
+  SELECT a.PULocationID, a.tip_pct,
+         (SELECT count(*) FROM rides b WHERE b.PULocationID = a.PULocationID AND b.began < a.began
+                                         AND b.ended > a.began) AS under_way
+  FROM rides a
+),
+zones AS (
+  SELECT PULocationID, under_way, count(*) AS trips, avg(tip_pct) AS avg_tip_pct
+  FROM counted GROUP BY PULocationID, under_way
+)
+SELECT PULocationID, Borough, Zone, under_way, trips, avg_tip_pct FROM ({_LABELLED})
+"""
+
+ZONE_TIPS_ALLOWING_FOR_FEW_TRIPS_SQL = f"""
+WITH {_BATCHES}, {_CLEAN}, {_LOOKUP},
+counted AS (SELECT * FROM clean WHERE fare_amount > 0 AND isfinite(fare_amount) AND isfinite(tip_amount)),
+shares AS (
+  SELECT PULocationID, count(*) AS trips, sum(fare_amount) AS fares, sum(tip_amount) / sum(fare_amount) AS tip_share
+  FROM counted GROUP BY PULocationID
+),
+city AS (
+  SELECT sum(tip_amount) / sum(fare_amount) AS c, sum(fare_amount) AS all_fares,
+         sum((tip_amount - tip_share * fare_amount) ** 2) / NULLIF(count(*) - count(DISTINCT PULocationID), 0) AS s
+  FROM counted JOIN shares USING (PULocationID)
+),
+errors AS (SELECT *, s * trips / fares ** 2 AS v, fares / all_fares AS p FROM shares, city),
+spread AS (
+  SELECT greatest(sum(p * ((tip_share - c) ** 2 - v * (1 - p))) / NULLIF(sum(p * (1 - p)), 0), 0) AS t FROM errors
+),
+zones AS (
+  SELECT PULocationID, trips, tip_share,
+         COALESCE(c + (tip_share - c) * t / NULLIF(t + v, 0), tip_share) AS fair_share
+  FROM errors, spread
+)
+SELECT PULocationID, Borough, Zone, trips, tip_share, fair_share FROM ({_LABELLED})
+"""
+
+# Runs of up to 400 trips; what comes after is worth less than rounding.
+ZONE_TIPS_OVER_ONWARD_TRIPS_SQL = f"""
+WITH RECURSIVE {_BATCHES}, {_LOOKUP},
+marked AS (
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID, {_AMOUNTS}
+  FROM taxi_trips
+  UNION ALL
+  SELECT {_TEXT_ID.format(c='PULocationID')}, {_TEXT_ID.format(c='DOLocationID')}, {_AMOUNTS} FROM taxi_trips_legacy
+  UNION ALL
+  SELECT COALESCE(CAST(PULocationID AS BIGINT), -1), CAST(DOLocationID AS BIGINT), {_AMOUNTS} FROM taxi_trips_export
+),
+counted AS (SELECT * FROM marked WHERE PULocationID >= 0 AND isfinite(tip_amount)),
+own AS (SELECT PULocationID, count(*) AS trips, avg(tip_amount) AS own_tip FROM counted GROUP BY PULocationID),
+flows AS (
+  SELECT c.PULocationID, c.DOLocationID, count(*) / any_value(o.trips) AS share
+  FROM counted c JOIN own o USING (PULocationID) GROUP BY c.PULocationID, c.DOLocationID
+),
+runs AS (
+  SELECT 0 AS k, PULocationID, own_tip AS later FROM own
+  UNION ALL
+  SELECT k + 1, f.PULocationID, sum(0.9 * share * later) FROM runs r JOIN flows f ON f.DOLocationID = r.PULocationID
+  WHERE k < 400 GROUP BY k + 1, f.PULocationID
+),
+zones AS (
+  SELECT PULocationID, any_value(trips) AS trips, any_value(own_tip) AS own_tip, sum(later) AS run_tips
+  FROM own JOIN runs USING (PULocationID) GROUP BY PULocationID
+)
+SELECT PULocationID, Borough, Zone, trips, own_tip, run_tips FROM ({_LABELLED})
+"""
+
+# Refunds as they are: each takes the charge with the highest tip that is left.
+ZONE_TIPS_AFTER_REFUNDS_SQL = f"""
+WITH marked AS (
+  SELECT 'taxi_trips' AS source, COALESCE(CAST(PULocationID AS BIGINT), -1) AS PULocationID, {_AMOUNTS},
+         CAST(VendorID AS VARCHAR) AS vendor, CAST(tpep_pickup_datetime AS VARCHAR) AS began, CAST(DOLocationID AS VARCHAR) AS goal
+  FROM taxi_trips
+  UNION ALL
+  SELECT 'taxi_trips_legacy', {_TEXT_ID.format(c='PULocationID')}, {_AMOUNTS}, VendorID, tpep_pickup_datetime, DOLocationID
+  FROM taxi_trips_legacy
+  UNION ALL
+  SELECT 'taxi_trips_export', COALESCE(CAST(PULocationID AS BIGINT), -1), {_AMOUNTS},
+         CAST(VendorID AS VARCHAR), CAST(epoch_us(tpep_pickup_datetime) AS VARCHAR), CAST(DOLocationID AS VARCHAR)
+  FROM taxi_trips_export
+),
+clean AS (SELECT *, {_TIP_PCT} AS tip_pct, fare_amount < 0 AS refund, abs(fare_amount) AS size FROM marked WHERE PULocationID >= 0),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source, PULocationID, size, vendor, began, goal, refund ORDER BY tip_amount DESC) AS nth,
+         count(*) FILTER (refund) OVER same AS refunds, count(*) FILTER (fare_amount > 0) OVER same AS charges,
+         vendor IS NOT NULL AND began IS NOT NULL AND goal IS NOT NULL AND fare_amount <> 0 AND NOT isnan(fare_amount) AS known
+  FROM clean WINDOW same AS (PARTITION BY source, PULocationID, size, vendor, began, goal)
+),
+paired AS (SELECT *, known AND nth <= least(refunds, charges) AS gone FROM numbered),
+{_LOOKUP.strip()},
+zones AS (
+  SELECT PULocationID, count(*) FILTER (NOT gone) AS trips, avg(tip_pct) FILTER (NOT gone) AS avg_tip_pct,
+         count(*) FILTER (gone AND refund) AS cancelled, count(*) FILTER (NOT gone AND refund) AS unmatched_refunds
+  FROM paired GROUP BY PULocationID
+)
+SELECT PULocationID, Borough, Zone, trips, avg_tip_pct, cancelled, unmatched_refunds FROM ({_LABELLED})
+"""
+
+# Whole stored rows made distinct first.
+STREAMING_TRIPS_COUNTED_ONCE_SQL = f"""
+WITH taxi_trips_once AS (SELECT DISTINCT * FROM taxi_trips),
+taxi_trips_legacy_once AS (SELECT DISTINCT * FROM taxi_trips_legacy),
+taxi_trips_export_once AS (SELECT DISTINCT * FROM taxi_trips_export),
+{re.sub(r"FROM (taxi_trips[a-z_]*)", r"FROM \1_once", _BATCHES).strip()}
+SELECT source, PULocationID, pickup_hour, fare_amount, tip_amount, {_TIP_PCT} AS tip_pct
+FROM batches WHERE PULocationID >= 0
+"""
+
 WRITE_ZONE_HOUR_STATS_SQL = ZONE_HOUR_TIP_STATS_SQL
 WRITE_RANKING_CSV_SQL = TOP_ZONES_TRIP_WEIGHTED_SQL
 WRITE_RANKING_JSON_SQL = TOP_ZONES_HOUR_BALANCED_SQL

@@ -223,7 +223,8 @@ def used_fields(group: TripFileGroup) -> T.StructType:
 def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False, extra: Mapping[str, str] | None = None,
                     with_date: bool = False, id_columns: Sequence[str] = (),
-                    with_stored_id: bool = False) -> DataFrame:
+                    with_stored_id: bool = False, stored: Sequence[str] = (),
+                    clocks: Sequence[str] = ()) -> DataFrame:
     """Rows of ``df`` (a batch or streaming scan of ``group``'s files) as ``TRIP_SCHEMA``.
 
     With ``drop_invalid_ids`` trips whose id reads below 0 (null and
@@ -236,7 +237,10 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
     are further zone ids (such as ``DOLocationID``), read like the pickup id
     whatever their stored type, -1 when unreadable or missing. With
     ``with_stored_id`` the pickup id's stored value is added as text,
-    ``stored_pickup_id``.
+    ``stored_pickup_id``. ``stored`` adds further columns as text, named
+    ``stored_<column>``, and ``clocks`` adds times as microseconds
+    (:func:`tipscope.functions.columns.clock_micros`) under their own names;
+    both are null where the group lacks the column.
     """
     id_field, time_field = group.field(PICKUP_ID), group.field(PICKUP_TIME)
     fare_field, tip_field = group.field(FARE), group.field(TIP)
@@ -261,11 +265,15 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
                 else F.lit(None).cast("date"))
         cols.append(date.alias("pickup_date"))
     if with_stored_id:
-        stored = F.col(id_field.name) if id_field is not None else F.lit(None)
-        cols.append(stored.cast("string").alias("stored_pickup_id"))
+        stored_id = F.col(id_field.name) if id_field is not None else F.lit(None)
+        cols.append(stored_id.cast("string").alias("stored_pickup_id"))
     for name in id_columns:
         f = group.field(name)
         cols.append((C.trip_id(f.name, f.dataType) if f is not None else F.lit(C.UNREADABLE).cast("long")).alias(name))
+    for name, label, read, type_name in [*[(n, f"stored_{n}", C.stored_text, "string") for n in stored],
+                                         *[(n, n, C.clock_micros, "long") for n in clocks]]:
+        f = group.field(name)
+        cols.append((read(f.name, f.dataType) if f is not None else F.lit(None).cast(type_name)).alias(label))
     for name, type_name in (extra or {}).items():
         f = group.field(name)
         value = F.col(f.name).try_cast(type_name) if f is not None else F.lit(None).cast(type_name)
@@ -279,11 +287,12 @@ def normalise_trips(df: DataFrame, group: TripFileGroup, drop_invalid_ids: bool
 def normalise_group(spark: SparkSession, group: TripFileGroup, drop_invalid_ids: bool = False,
                     with_source: bool = False, extra: Mapping[str, str] | None = None,
                     with_date: bool = False, id_columns: Sequence[str] = (),
-                    with_stored_id: bool = False) -> DataFrame:
+                    with_stored_id: bool = False, stored: Sequence[str] = (),
+                    clocks: Sequence[str] = ()) -> DataFrame:
     """Scan one file group, reading the four used columns (and the extra ones), as ``TRIP_SCHEMA`` rows."""
-    names = [*USED_COLUMNS, *(extra or {}), *id_columns]
+    names = dict.fromkeys([*USED_COLUMNS, *(extra or {}), *id_columns, *stored, *clocks])
     return normalise_trips(scan_group(spark, group, names), group, drop_invalid_ids, with_source, extra,
-                           with_date, id_columns, with_stored_id)
+                           with_date, id_columns, with_stored_id, stored, clocks)
 
 
 def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
@@ -294,7 +303,8 @@ def union_trips(frames: Sequence[DataFrame]) -> DataFrame:
 def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[str]],
                       drop_invalid_ids: bool = False, with_source: bool = False,
                       extra: Mapping[str, str] | None = None, with_date: bool = False,
-                      id_columns: Sequence[str] = (), with_stored_id: bool = False) -> DataFrame:
+                      id_columns: Sequence[str] = (), with_stored_id: bool = False, stored: Sequence[str] = (),
+                      clocks: Sequence[str] = ()) -> DataFrame:
     """Read all trip batches as one input, normalised to ``TRIP_SCHEMA``.
 
     Every file of every batch is read whatever its column types; each row
@@ -307,7 +317,7 @@ def load_trip_batches(spark: SparkSession, batches: Mapping[str, str | Sequence[
     # Each group's plan is analysed separately; building them at once hides that latency.
     with ThreadPoolExecutor(max_workers=max(1, min(len(groups), _FOOTER_READERS))) as pool:
         frames = list(pool.map(lambda g: normalise_group(spark, g, drop_invalid_ids, with_source, extra, with_date,
-                                                         id_columns, with_stored_id), groups))
+                                                         id_columns, with_stored_id, stored, clocks), groups))
     return union_trips(frames)
 
 

@@ -16,6 +16,7 @@ from tipscope.operators.ranking import tip_order
 from tipscope.session import output_path
 from tipscope.sources.layout import TripDataset
 from tipscope.sources.rankings import RANKING_SCHEMA, ZONE_HOUR_SCHEMA, read_table
+from tipscope.streaming.archive import ARCHIVE_SCHEMA, start_trip_archive
 from tipscope.streaming.tips import run_until_caught_up, start_top_zones, start_zone_hour_stats
 
 
@@ -40,3 +41,11 @@ def streaming_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_caught_up(query)
     # At most 20 rows: ordered inside one task rather than by a global sort.
     return read_table(spark, run + "/table", RANKING_SCHEMA).coalesce(1).sortWithinPartitions(*tip_order())
+
+
+def streaming_trips_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of clean trips kept by a stream over every trip batch, each distinct trip once."""
+    ds = TripDataset.in_folder(data_dir)
+    run = _run_folder(spark, "trip_archive")
+    run_until_caught_up(start_trip_archive(spark, ds.trip_batches, run + "/table", run + "/checkpoint"))
+    return read_table(spark, run + "/table", ARCHIVE_SCHEMA)
