@@ -2,5 +2,6 @@
 
 Each module holds one operator: near-duplicate documents, lines, passages and
 embeddings, quality scores, main text of web pages, source mixing, sequence
-packing, compressed token files and exact vector search.
+packing, compressed token files, exact vector search, hard negatives, whitened
+embeddings and web archives.
 """
