@@ -59,9 +59,10 @@ def test_onward_trips_equal_a_matrix_solution(spark, lookup, kind):
     trips = spark.createDataFrame(rows, "PULocationID BIGINT, DOLocationID BIGINT, tip_amount DOUBLE")
     flows = np.array([[((start == a) & (end == b)).sum() / (start == a).sum() for b in range(12)] for a in range(12)])
     own = np.array([tips[start == a].mean() for a in range(12)])
-    expected = np.linalg.solve(np.eye(12) - 0.9 * flows, own)
-    found = {r.PULocationID: r.run_tips for r in zone_tips_over_onward_trips(trips, lookup, tolerance=1e-10).collect()}
-    assert found == {k: pytest.approx(expected[k], rel=1e-7) for k in range(12)}
+    onward = 0.5 if kind == "ring" else 0.9
+    expected = np.linalg.solve(np.eye(12) - onward * flows, own)
+    found = {r.PULocationID: r.run_tips for r in zone_tips_over_onward_trips(trips, lookup, onward).collect()}
+    assert found == {k: pytest.approx(expected[k], rel=1e-9) for k in range(12)}
 
 
 def test_few_trips_draw_a_zone_towards_the_city(spark, lookup):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tipscope.operators.aggregates import ZONE_KEYS
 from tipscope.operators.lookup import join_zone_labels
 from tipscope.session import materialize
 
+# Times that onward values are put in before it is checked whether they fit.
+STEPS = 4
+
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
@@ -46,7 +51,7 @@ def tips_by_trips_under_way(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def zone_tips_over_onward_trips(trips: DataFrame, lookup: DataFrame, onward: float = 0.9, tolerance: float = 1e-12,
-                                rounds: int = 1000) -> DataFrame:
+                                rounds: int = 500) -> DataFrame:
     """Expected tips over a run of trips, each starting where the last one ended.
 
     ``trips`` are clean trips with ``DOLocationID``; those whose tip is not
@@ -57,37 +62,42 @@ def zone_tips_over_onward_trips(trips: DataFrame, lookup: DataFrame, onward: flo
     trips end.
 
     The trips are read once, into one row for each pair of zones. The values
-    are then put in again and again until they fit; every round brings them
-    closer by ``onward`` at least. Errors soon shrink at one rate, which
-    is used to leap ahead. Raises ``RuntimeError`` if values still
-    change by more than ``tolerance`` of the largest after ``rounds`` rounds.
+    are then put in again and again until they fit; each time brings them
+    closer by ``onward`` at least. As their changes soon shrink at one rate, it
+    is used to leap ahead, and a leap that led away is taken back. Raises
+    ``RuntimeError`` if values still change by more than ``tolerance`` of the
+    largest after ``rounds`` rounds of :data:`STEPS`.
     """
     counted = trips.where(F.abs("tip_amount") < float("inf"))
     pairs = materialize(counted.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"), F.sum("tip_amount").alias("tips")))
-    zones = pairs.groupBy("PULocationID").agg(F.sum("n").alias("trips"), (F.sum("tips") / F.sum("n")).alias("own_tip"))
-    values = materialize(zones.withColumn("value", F.col("own_tip")).withColumn("change", F.lit(0.0)))
-    flows = materialize(pairs.join(zones.select("PULocationID", "trips"), "PULocationID").select(
-        "PULocationID", "DOLocationID", (F.col("n") / F.col("trips")).alias("share")))
-
-    last, plain = float("inf"), None
-    for k in range(rounds):
-        ends = values.select(F.col("PULocationID").alias("DOLocationID"), "value")
-        ahead = flows.join(ends, "DOLocationID").groupBy("PULocationID").agg(F.sum(F.col("share") * F.col("value")).alias("ahead"))
-        fitted = F.col("own_tip") + F.lit(onward) * F.coalesce("ahead", F.lit(0.0))
-        found = materialize(values.join(ahead, "PULocationID", "left").select(
-            "PULocationID", "trips", "own_tip", fitted.alias("value"), (fitted - F.col("value")).alias("change"), F.col("change").alias("earlier")))
+    zones = materialize(pairs.groupBy("PULocationID").agg(F.sum("n").alias("trips"), (F.sum("tips") / F.sum("n")).alias("own_tip")))
+    flows = pairs.join(zones.select("PULocationID", "trips"), "PULocationID").select(
+        "PULocationID", "DOLocationID", (F.col("n") / F.col("trips")).alias("share"), F.lit(None).cast("double").alias("own_tip"))
+    # A row of its own hands each zone's mean tip and earlier values on.
+    flows = materialize(flows.union(zones.select("PULocationID", "PULocationID", F.lit(0.0), "own_tip")))
+    own = lambda c: F.max(F.when(F.col("own_tip").isNotNull(), F.col(c)))
+
+    def step(values: DataFrame) -> DataFrame:
+        ends = values.select(F.col("PULocationID").alias("DOLocationID"), "value", "before")
+        ahead = F.sum(F.col("share") * F.coalesce("value", F.lit(0.0)))
+        return flows.join(ends, "DOLocationID", "left").groupBy("PULocationID").agg(
+            (F.max("own_tip") + F.lit(onward) * ahead).alias("value"), own("value").alias("before"), own("before").alias("earlier"))
+
+    values = zones.select("PULocationID", F.col("own_tip").alias("value"), F.lit(0.0).alias("before"))
+    plain, last = None, float("inf")
+    for _ in range(rounds):
+        found = materialize(reduce(lambda df, _: step(df), range(STEPS), values))
+        change, earlier = F.col("value") - F.col("before"), F.col("before") - F.col("earlier")
         off, largest, along, length = found.agg(
-            F.max(F.abs("change")), F.max(F.abs("value")), F.sum(F.col("change") * F.col("earlier")), F.sum(F.col("earlier") * F.col("earlier"))).first()
+            F.max(F.abs(change)), F.max(F.abs("value")), F.sum(change * earlier), F.sum(earlier * earlier)).first()
         if off is None or off <= tolerance * largest:
-            return join_zone_labels(found, lookup).select(*ZONE_KEYS, "trips", "own_tip", F.col("value").alias("run_tips"))
+            runs = zones.join(found.select("PULocationID", F.col("value").alias("run_tips")), "PULocationID")
+            return join_zone_labels(runs, lookup).select(*ZONE_KEYS, "trips", "own_tip", "run_tips")
         if plain is not None and off > last:
-            # The leap led away: go on from where it began.
-            values, plain, last = plain, None, float("inf")
+            values, plain = plain, None
             continue
-        values, plain = found.drop("earlier"), None
         rate = along / length if length else 0.0
-        if k % 3 == 2 and last < float("inf") and 0 < rate < 1:
-            plain = values
-            values = values.withColumn("value", F.col("value") + F.col("change") * (rate / (1 - rate)))
-        last = off
+        leaps = 0 < rate < 1 and (plain is not None or last == float("inf"))
+        plain, last = found, off
+        values = found.withColumn("value", F.col("value") + change * (rate / (1 - rate))) if leaps else found
     raise RuntimeError(f"values still change after {rounds} rounds")
