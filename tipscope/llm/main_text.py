@@ -1,7 +1,7 @@
 """Main text of web pages: boosted trees judge a page's elements, one decision per subtree.
 
 No page comes with its main text marked. The trees learn from pages of the
-table whose own tags tell article and surroundings apart; their blocks are
+table whose tags or text tell article and surroundings apart; their blocks are
 laid out anew in several ways, so that the trees also know pages made of plain
 ``div`` elements, and notices, forms and comments that few pages have.
 """
@@ -40,8 +40,10 @@ MAIN_TAGS = {"article", "main"}
 OTHER_TAGS = set("aside button dialog fieldset footer form header menu nav".split())
 TEXT_TAGS = set("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre td th".split())
 
+#: Part of a page's text from which on an element may be the whole article.
+MOST_TEXT = 0.6
 #: Pages that the trees learn from, and layouts made of each.
-SAMPLE_PAGES, LAYOUTS = 300, 4
+SAMPLE_PAGES, LAYOUTS = 300, 8
 
 
 class Page(HTMLParser):
@@ -150,30 +152,52 @@ def element_features(page: Page) -> np.ndarray:
     size = np.maximum(chars, 1)
     return np.stack(
         [main, other, kind(TEXT_TAGS), kind({"ul", "ol", "li", "dl"}), good, bad, depth, nth, siblings[parent], below,
-         np.log1p(chars), chars / max(chars[0], 1), linked / size, stops / size, below / size],
+         np.log1p(chars), chars / max(chars[0], 1), linked / size, stops / size, below / size,
+         chars[parent] / max(chars[0], 1), (linked / size)[parent]],
         axis=1,
     )
 
 
 def kept_elements(page: Page, scores: np.ndarray) -> np.ndarray:
-    """The elements to keep: the choice of the highest total log odds in which every kept one has a kept parent."""
+    """The elements to keep: the choice of the highest total log odds in which every kept one has a kept parent.
+
+    Trees that have learnt nothing speak neither for nor against an element, and it stays.
+    """
     scores = np.clip(scores, 0.01, 0.99)
     gain = np.log(scores / (1 - scores))
     for k in range(len(gain) - 1, 0, -1):
         gain[page.parents[k]] += max(0.0, gain[k])
     kept = np.ones(len(gain), bool)
     for k in range(1, len(gain)):
-        kept[k] = kept[page.parents[k]] and gain[k] > 0
+        kept[k] = kept[page.parents[k]] and gain[k] >= 0
     return kept
 
 
+def _fullest_element(page: Page) -> int:
+    """The innermost element that holds most of a page's text outside links; 0 is the page itself."""
+    own = np.zeros(len(page.tags))
+    for element, _, text, links in page.texts:
+        own[element] += max(0, len(text.strip()) - links)
+    for k in range(len(own) - 1, 0, -1):
+        own[page.parents[k]] += own[k]
+    found = 0
+    for k in range(1, len(own)):
+        if page.parents[k] == found and page.tags[k] not in TEXT_TAGS and own[k] > own[0] * MOST_TEXT:
+            found = k
+    return found
+
+
 def _layouts(html: str, seed: int) -> Iterator[str]:
     """Pages made of the blocks of one page, with ``data-part`` telling main text (1) from the rest (0)."""
     page = Page(html)
+    centre = None if MAIN_TAGS & set(page.tags) else _fullest_element(page)
     side = []
-    for tag, parent, words in zip(page.tags, page.parents, page.words, strict=True):
+    for k, (tag, parent, words) in enumerate(zip(page.tags, page.parents, page.words, strict=True)):
         above = side[parent] if side else None
-        side.append("0" if tag in OTHER_TAGS or words & AGAINST else above if above else "1" if tag in MAIN_TAGS else None)
+        inside = tag in MAIN_TAGS or k == centre
+        side.append("0" if tag in OTHER_TAGS or words & AGAINST else above if above else "1" if inside else None)
+    if centre:
+        side = [x or "0" for x in side]
     main, rest = ([escape(" ".join(t.split())) for e, _, t, _ in page.texts if side[e] == x and t.strip()] for x in "10")
     if not main or not rest:
         return
@@ -181,11 +205,13 @@ def _layouts(html: str, seed: int) -> Iterator[str]:
     part = lambda tag, name, inner: f'<{tag} data-part="0"{f" class={chr(34)}{name}{chr(34)}" if name else ""}>{inner}</{tag}>'
     links = lambda: "<ul>" + "".join(f'<li><a href="#">{x[:30]}</a></li>' for x in draw.choices(rest, k=draw.randint(3, 9))) + "</ul>"
     line = lambda: f"<p>{draw.choice(rest)}</p>"
+    # Not every page names its menus and adverts.
+    maybe = lambda name: name if draw.random() < 0.4 else ""
     prose = lambda: "".join(f"<p>{x[:400]}</p>" for x in draw.choices(main, k=draw.randint(1, 4)))
     makers = [
-        lambda: part(*draw.choice([("nav", ""), ("div", "menu"), ("div", "navbar"), ("div", "breadcrumb")]), links()),
-        lambda: part(*draw.choice([("aside", ""), ("div", "sidebar"), ("div", "related")]), line() + links()),
-        lambda: part("div", draw.choice(["ad", "advert", "promo banner", "sponsored"]), draw.choice(rest)),
+        lambda: part(*draw.choice([("nav", ""), ("div", maybe("menu")), ("div", maybe("navbar")), ("div", "breadcrumb")]), links()),
+        lambda: part(*draw.choice([("aside", ""), ("div", maybe("sidebar")), ("div", "related")]), line() + links()),
+        lambda: part("div", maybe(draw.choice(["ad", "advert", "promo banner", "sponsored"])), draw.choice(rest)),
         lambda: part("div", draw.choice(["cookie-notice", "notice", "consent"]), line() + "<button>OK</button>"),
         lambda: part("form", draw.choice(["", "search", "newsletter"]), f"<label>{draw.choice(rest)[:40]}</label><input>"),
         lambda: part(*draw.choice([("section", "comments"), ("div", "comments"), ("div", "replies")]), f'<div class="comment">{prose()}</div>'),
@@ -196,8 +222,8 @@ def _layouts(html: str, seed: int) -> Iterator[str]:
         if draw.random() < 0.4:
             blocks.insert(draw.randint(1, len(blocks)), draw.choice(makers)())
         text = f'<{tag} data-part="1" class="{name}">{"".join(blocks)}</{tag}>'
-        top = part(*draw.choice([("header", ""), ("div", "header")]), line()) + makers[0]()
-        end = part(*draw.choice([("footer", ""), ("div", "footer")]), draw.choice(rest))
+        top = part(*draw.choice([("header", ""), ("div", maybe("header"))]), line()) + makers[0]()
+        end = part(*draw.choice([("footer", ""), ("div", maybe("footer"))]), draw.choice(rest))
         others = [draw.choice(makers)() for _ in range(draw.randint(0, 4))]
         cut = draw.randint(0, len(others))
         yield f"<body>{top}{''.join(others[:cut])}{text}{''.join(others[cut:])}{end}</body>"
@@ -206,8 +232,10 @@ def _layouts(html: str, seed: int) -> Iterator[str]:
 def fit_main_text(pages: DataFrame) -> FlatTrees:
     """Learn which elements hold main text from up to ``SAMPLE_PAGES`` pages of the table.
 
-    The sample is the pages whose hashed ids come first. Pages whose tags do
-    not tell the article from the rest teach nothing.
+    The sample is the pages whose hashed ids come first. On a page without
+    ``article`` or ``main``, the element with most of the text outside links
+    stands for the article. A page that has nothing else teaches nothing, and
+    where no page teaches anything, all text is kept.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +254,7 @@ def fit_main_text(pages: DataFrame) -> FlatTrees:
 
     seeded = pages.where("html is not null").select(F.xxhash64("page_id", "url").alias("seed"), "html")
     first = seeded.orderBy("seed").limit(SAMPLE_PAGES).repartition(8)
-    return train(first.mapInArrow(examples, "features array<double>, label int"))
+    return train(first.mapInArrow(examples, "features array<double>, label int"), trees=30, depth=5)
 
 
 def extract_main_text(pages: DataFrame, trees: FlatTrees) -> DataFrame:
