@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tipscope.llm.huffman import STRIDE, Code, code_lengths
-from tipscope.llm.lines import line_groups
+from tipscope.llm.lines import line_groups, remove_repeated_lines
 from tipscope.llm.main_text import Page
 from tipscope.llm.mixing import share_budget
 from tipscope.llm.near_documents import similar_documents
@@ -30,8 +30,11 @@ def test_documents_link_by_shingles(spark):
 def test_lines_keep_the_first_of_a_group(spark):
     line = "the same long line stands in both of the documents, word for word"
     rows = [(1, f"{line}\nshort"), (2, f"another line of its own\n{line}.\nshort"), (3, None)]
-    gone = line_groups(spark.createDataFrame(rows, TEXTS)).where("not kept").collect()
-    assert [(r.doc_id, r.line, r.first_doc_id) for r in gone] == [(2, 1, 1)]
+    docs = spark.createDataFrame(rows, TEXTS)
+    gone = line_groups(docs).where("not kept").collect()
+    assert {(r.doc_id, r.line, r.first_doc_id, r.first_line) for r in gone} == {(2, 1, 1, 0), (2, 2, 1, 1)}
+    rest = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert rest == {1: (rows[0][1], 0), 2: ("another line of its own\nshort", 1), 3: (None, 0)}
 
 
 def test_passages_are_found_in_both_documents(spark):

@@ -121,18 +121,26 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tupl
     return mix(total, 3) ^ mix(short.astype(np.uint64), 4), where
 
 
-def character_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """As :func:`word_shingles`, over runs of ``width`` bytes of each row."""
+def character_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every row's runs of 8 bytes in order, and each row's first (one more for the end).
+
+    Eight bytes are read as one integer, so different runs never share a hash.
+    A shorter row has its whole text as one run; an empty row has none.
+    """
     lengths = np.diff(offsets)
-    counts = np.where(lengths >= width, lengths - width + 1, (lengths > 0).astype(np.int64))
-    where = np.concatenate([[0], np.cumsum(counts)])
-    if not where[-1]:
-        return np.zeros(0, np.uint64), where
-    up, down = _POWERS.upto(len(data) + width + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
-    at = np.arange(where[-1]) + np.repeat(offsets[:-1] - where[:-1], counts)
-    end = np.minimum(at + width, np.repeat(offsets[1:], counts))
-    return mix((sums[end] - sums[at]) * down[at]), where
+    starts, ends = offsets[:-1], offsets[1:]
+    where = np.concatenate([[0], np.cumsum(np.where(lengths >= 8, lengths - 7, (lengths > 0).astype(np.int64)))])
+    runs = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    inside = np.ones(len(data), bool)
+    for k in range(1, 8):
+        inside[(ends - k)[lengths >= k]] = False
+    short = np.flatnonzero((lengths > 0) & (lengths < 8))
+    inside[starts[short]] = True
+    hashes = mix(runs[inside], 7)
+    if len(short):
+        unused = (8 * (8 - lengths[short])).astype(np.uint64)
+        hashes[where[short]] = mix(runs[starts[short]] << unused, 8) ^ mix(unused, 9)
+    return hashes, where
 
 
 def distinct_per_row(hashes: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
