@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from tipscope.llm.components import release, stored
 from tipscope.llm.huffman import STRIDE, Code, code_lengths
 from tipscope.llm.lines import line_groups, remove_repeated_lines
 from tipscope.llm.main_text import Page
@@ -80,6 +83,22 @@ def test_windows_hold_every_stretch_once():
             assert sum(left <= a <= c < b <= right + 1 for left, c, right in windows) == 1
 
 
+def test_a_text_of_one_repeated_word_has_shallow_windows():
+    windows = list(compact_windows(np.full(100_000, 7, np.uint64), 46))
+    # Halving visits every hash about 17 times; splitting at the first one would take billions of steps.
+    assert sum(right - left for left, _, right in windows) < 20 * 100_000 + 100_000 * 1024
+
+
+def test_released_tables_leave_no_files(spark):
+    table = stored(spark.range(5))
+    folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    release(table)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(spark.range(5))
+
+
 def test_huffman_round_trip():
     draw = np.random.default_rng(2)
     ids = np.minimum(draw.geometric(0.02, 5000), 900)
