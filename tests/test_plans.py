@@ -102,11 +102,13 @@ def test_large_lookup_is_joined_without_broadcast(spark, inputs):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = attach_zone_labels(trips, lookup, max_broadcast_rows=10)
+        shuffled = attach_zone_labels(trips, lookup)
         plan = plan_of(shuffled)
         got = sorted(map(tuple, shuffled.collect()), key=str)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    broadcast = sorted(map(tuple, attach_zone_labels(trips, lookup).collect()), key=str)
+    small = attach_zone_labels(trips, lookup)
+    assert "BroadcastHashJoin" in plan_of(small) and "SortMergeJoin" not in plan_of(small)
+    broadcast = sorted(map(tuple, small.collect()), key=str)
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     assert len(got) == len(broadcast) and str(got) == str(broadcast)

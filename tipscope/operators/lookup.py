@@ -9,8 +9,8 @@ never filled with ``coalesce``.
 The deduplicated lookup has one row per distinct id, bounded by the lookup
 file rather than by the trips. Joins in the aggregated jobs take place after
 the trips are aggregated per zone, so neither side grows with the trip count;
-only :func:`attach_zone_labels` on row-level trips needs a broadcast, and it
-checks the lookup's size before asking for one.
+only :func:`attach_zone_labels` joins row-level trips. The planner chooses every
+join by the lookup's estimated size in bytes.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from tipscope.functions.columns import strict_long
 # Label given to both Borough and Zone when a trip's id is not in the lookup.
 UNKNOWN_LABEL = "Unknown"
 
-# Largest lookup, in rows, that is broadcast to every task for a row-level join.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
 
 def normalize_zone_ids(zones: DataFrame) -> DataFrame:
     """Each lookup line with its id read strictly: ``line_no, LocationID, zone_id``."""
@@ -81,35 +78,26 @@ def label_columns(lookup_alias: str = "zones") -> list:
     ]
 
 
-def join_zone_labels(df: DataFrame, lookup: DataFrame, id_col: str = "PULocationID",
-                     broadcast: bool = False) -> DataFrame:
+def join_zone_labels(df: DataFrame, lookup: DataFrame, id_col: str = "PULocationID") -> DataFrame:
     """Left join ``lookup`` (unique by id) onto ``df`` and add Borough and Zone.
 
     All columns of ``df`` are kept, followed by the two labels; row count is
     unchanged because the lookup is unique by id.
     """
-    right = F.broadcast(lookup) if broadcast else lookup
-    joined = df.alias("trips").join(right.alias("zones"),
+    joined = df.alias("trips").join(lookup.alias("zones"),
                                     F.col(f"trips.{id_col}") == F.col("zones.LocationID"), "left")
     return joined.select(*[F.col(f"trips.{c}") for c in df.columns], *label_columns("zones"))
 
 
-def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> bool:
-    """Whether the lookup has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_zone_labels(trips: DataFrame, lookup: DataFrame, id_col: str = "PULocationID",
-                       max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+def attach_zone_labels(trips: DataFrame, lookup: DataFrame, id_col: str = "PULocationID") -> DataFrame:
     """Label row-level trips with their zone, keeping trips whose zone is unknown.
 
-    The lookup is broadcast (a map-side hash join, no shuffle of the trips)
-    when its row count is within ``max_broadcast_rows``; otherwise the join is
-    left to the planner, which shuffles both sides and, with adaptive query
-    execution, splits partitions of a hot pickup id.
+    The planner broadcasts the lookup, so that the trips stay where they are,
+    when its estimated bytes are within ``spark.sql.autoBroadcastJoinThreshold``.
+    Otherwise it shuffles both sides and, with adaptive query execution, splits
+    the partitions of a hot pickup id.
     """
-    small = lookup_fits_broadcast(lookup, max_broadcast_rows)
-    return join_zone_labels(trips, lookup, id_col, broadcast=small)
+    return join_zone_labels(trips, lookup, id_col)
 
 
 def lookup_misses(trip_counts: DataFrame, lookup: DataFrame, id_col: str = "PULocationID") -> DataFrame:

@@ -26,7 +26,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.operators.lookup import MAX_BROADCAST_LOOKUP_ROWS, lookup_fits_broadcast
 from tipscope.session import materialize
 
 # Training trips a zone-hour pair (or zone) needs before it gets its own prediction.
@@ -37,6 +36,9 @@ MODEL_SCHEMA = "level STRING, PULocationID BIGINT, pickup_hour INT, predicted_ti
 # Size of the quantile sketches (about 0.8 % normalised rank error for a median).
 SKETCH_K = 400
 
+# Largest model, in rows, that is broadcast to every task when trips are scored.
+MAX_BROADCAST_MODEL_ROWS = 1_000_000
+
 
 def _median(sketch: str):
     return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(0.5))
@@ -93,7 +95,7 @@ def _levels(pairs: DataFrame, min_trips: int, sketch_k: int) -> DataFrame:
 
 
 def predict_tip_pct(trips: DataFrame, model: DataFrame,
-                    max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = MAX_BROADCAST_MODEL_ROWS) -> DataFrame:
     """Add ``predicted_tip_pct`` to trips, from the most specific model level available.
 
     The model has at most one row per zone and hour, so the joins keep the
@@ -106,7 +108,7 @@ def predict_tip_pct(trips: DataFrame, model: DataFrame,
         "PULocationID", "pickup_hour", F.col("predicted_tip_pct").alias("_pair"))
     zone = model.where(F.col("level") == "zone").select("PULocationID", F.col("predicted_tip_pct").alias("_zone"))
     overall = model.where(F.col("level") == "global").select("predicted_tip_pct").first()[0]
-    if lookup_fits_broadcast(model, max_broadcast_rows):
+    if model.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         pair, zone = F.broadcast(pair), F.broadcast(zone)
     return (
         trips.join(pair, ["PULocationID", "pickup_hour"], "left")
