@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,4 +141,4 @@ def test_pieces_give_the_ids_of_the_whole_text():
     texts += [gap.join(map(chr, range(1, 0x250))) for gap in ("", " ", "a", "'")]
     for text in texts:
         ids = encode.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode([text.encode()])[0], encode.dtype).tolist() == [*ids, 1], text
+        assert np.frombuffer(encode(pa.array([text]))[0].as_py(), encode.dtype).tolist() == [*ids, 1], text

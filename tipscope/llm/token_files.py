@@ -59,7 +59,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None) -
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, ids in encode_slices(spec, batch.column("text")):
-                yield pa.record_batch([batch.column("doc_id").slice(first, len(ids)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                yield pa.record_batch([batch.column("doc_id").slice(first, len(ids)), ids.cast(pa.binary())], names=["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress, pairwise, repeat
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ REMEMBERED_BYTES = 160 << 20
 #: What Python adds to each remembered text and its ids.
 ENTRY_BYTES = 180
 #: Bytes of text that are encoded in one go; a longer single text is taken alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 #: What a vocabulary appends to an id that ends a word.
 WORD_END = "</w>"
 
@@ -47,6 +48,18 @@ def _word_rule(spec: dict) -> regex.Pattern | None:
     return None
 
 
+def _for_words(spec: dict) -> str:
+    """The same tokenizer for words that are lower-cased and cut already, parted by spaces."""
+    cut = [{"type": "WhitespaceSplit"}, *spec["pre_tokenizer"]["pretokenizers"][1:]]
+    changed = {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": cut}, "added_tokens": []}
+    return json.dumps(spec | changed)
+
+
+def _strings(column: pa.Array) -> list[str]:
+    """An Arrow column as a list, several times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers each piece's ids.
 
@@ -64,62 +77,78 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.end = np.array([END_ID], self.dtype).tobytes()
-        self.pieces: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.remembered = 0
         self.rule = _word_rule(json.loads(spec))
         if self.rule:
-            special = "|".join(regex.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values())
-            self.latin = regex.compile(f"(?!.*(?:{special or '(?!)'}))[\\x00-\u012f\u0131-\u024f]*", regex.DOTALL)
+            self.word_tokenizer = Tokenizer.from_str(_for_words(json.loads(spec)))
+            special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+            #: Found in pieces that the whole tokenizer has to encode.
+            self.beyond_rule = "|".join(["[^\\x00-\u012f\u0131-\u024f]", *special])
             vocabulary = self.tokenizer.get_vocab()
             self.last = np.zeros(max(vocabulary.values()) + 1, bool)
             self.last[[k for word, k in vocabulary.items() if word.endswith(WORD_END)]] = True
 
-    def _remember(self, known: dict, texts: list, ids: list[bytes]) -> None:
+    def _remember(self, known: dict, texts: list[str], ids: list[bytes]) -> None:
         known.update(zip(texts, ids, strict=True))
         self.remembered += len(texts) * ENTRY_BYTES + sum(map(len, texts)) + sum(map(len, ids))
 
     def _learn_words(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        found = self.word_tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found[0].ids, self.dtype)
         ends = ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
         data = ids.tobytes()
         self._remember(self.words, words, [data[a:b] for a, b in pairwise([0, *ends])])
 
-    def _by_rule(self, piece: str) -> bool:
-        return bool(self.rule) and (piece.isascii() and "<" not in piece or self.latin.fullmatch(piece) is not None)
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        texts = b"\n".join(pieces).decode().split("\n")
-        by_rule = list(map(self._by_rule, texts))
-        cut = list(compress(texts, by_rule))
-        if cut:
-            # The words of all these pieces in one list, each piece's closed by a line break.
-            words = self.rule.findall("\n".join(cut).lower() + "\n")
-            new = set(words).difference(self.words)
-            new.discard("\n")
-            if new:
-                self._learn_words(list(new))
-            ids = list(map(self.words.get, words, repeat(b"")))
-            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-            ends = ends[np.fromiter(map("\n".__eq__, words), bool, len(words))].tolist()
-            data = b"".join(ids)
-            self._remember(self.pieces, list(compress(pieces, by_rule)), [data[a:b] for a, b in pairwise([0, *ends])])
-        whole = [k for k, known in enumerate(by_rule) if not known]
-        found = self.tokenizer.encode_batch_fast([texts[k] for k in whole], add_special_tokens=False)
-        self._remember(self.pieces, [pieces[k] for k in whole], [np.array(e.ids, self.dtype).tobytes() for e in found])
-
-    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of every text and the end id, as little-endian integers of ``dtype``."""
+    def _learn_by_rule(self, pieces: list[str]) -> None:
+        # The words of all these pieces in one list, each piece's closed by a line break.
+        words = self.rule.findall("\n".join(pieces).lower() + "\n")
+        new = set(words).difference(self.words)
+        new.discard("\n")
+        if new:
+            self._learn_words(list(new))
+        ids = list(map(self.words.get, words, repeat(b"")))
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        ends = ends[np.fromiter(map("\n".__eq__, words), bool, len(words))].tolist()
+        data = b"".join(ids)
+        self._remember(self.pieces, pieces, [data[a:b] for a, b in pairwise([0, *ends])])
+
+    def _learn(self, pieces: pa.Array) -> None:
+        if self.rule:
+            beyond = pc.match_substring_regex(pieces, self.beyond_rule)
+            by_rule = _strings(pieces.filter(pc.invert(beyond)))
+            if by_rule:
+                self._learn_by_rule(by_rule)
+            pieces = pieces.filter(beyond)
+        texts = _strings(pieces)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        self._remember(self.pieces, texts, [np.array(e.ids, self.dtype).tobytes() for e in found])
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Ids of every text and the end id, as little-endian integers of ``dtype``; a null text counts as empty."""
         if self.remembered > REMEMBERED_BYTES:
             self.pieces.clear()
             self.words.clear()
             self.remembered = 0
-        cut = [text.split() if text else [] for text in texts]
-        new = set().union(*cut).difference(self.pieces)
-        if new:
-            self._learn(list(new))
-        return [b"".join([*map(self.pieces.__getitem__, pieces), self.end]) for pieces in cut]
+        cut = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded = cut.flatten().dictionary_encode()
+        distinct = _strings(coded.dictionary)
+        new = np.fromiter(map(self.pieces.__contains__, distinct), bool, len(distinct))
+        if not new.all():
+            self._learn(coded.dictionary.filter(pa.array(~new)))
+        ids = list(map(self.pieces.__getitem__, distinct))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        known = np.frombuffer(b"".join(ids), self.dtype)
+        # Where each piece of the texts takes its ids from, and where they end.
+        codes = coded.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        out = known[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts) + np.arange(ends[-1])]
+        text_ends = ends[np.cumsum(pc.list_value_length(cut).to_numpy())]
+        out = np.insert(out, text_ends, END_ID)
+        offsets = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)]) * self.dtype.itemsize
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
 
 
 @lru_cache(maxsize=2)
@@ -128,14 +157,14 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def encode_slices(spec: str, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def encode_slices(spec: str, texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Ids of an Arrow column of texts, some rows at a time, each time with the first row's number.
 
-    A null text counts as empty. Only one slice's texts and ids are held at once.
+    A null text counts as empty. Only one slice's pieces and ids are held at once.
     """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     for first, last in chunks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), SLICE_BYTES):
-        yield first, encoder(spec)(texts.slice(first, last - first).cast(pa.large_binary()).to_pylist())
+        yield first, encoder(spec)(texts.slice(first, last - first))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, keep_text: bool = True) -> DataFrame:
@@ -151,7 +180,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, keep_text: bool
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = encoder(spec).dtype.itemsize
-            counts = [len(ids) // size for _, part in encode_slices(spec, batch.column("text")) for ids in part]
-            yield batch.select([f.name for f in kept]).append_column("n_tokens", pa.array(counts, pa.int64()))
+            counts = [pc.divide(pc.binary_length(ids), size) for _, ids in encode_slices(spec, batch.column("text"))]
+            counts = pa.concat_arrays([pa.array([], pa.int64()), *counts])
+            yield batch.select([f.name for f in kept]).append_column("n_tokens", counts)
 
     return docs.mapInArrow(run, StructType([*kept, StructField("n_tokens", LongType())]))
