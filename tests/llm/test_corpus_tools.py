@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tipscope.llm.components import release, stored
@@ -16,6 +17,7 @@ from tipscope.llm.near_documents import similar_documents
 from tipscope.llm.near_vectors import _find_links, similar_vectors
 from tipscope.llm.packing import pack, plan_bins
 from tipscope.llm.passages import compact_windows, repeated_passages, similar_stretches
+from tipscope.llm.token_files import _build_blocks
 from tipscope.llm.vector_search import integer_vectors, largest_inner_products
 
 WORDS = [f"w{k}" for k in range(200)]
@@ -110,6 +112,20 @@ def test_huffman_round_trip():
         assert (code.decode(data, within[a:b:STRIDE], counts) == ids[a:b]).all()
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_blocks_close_when_full_and_at_each_part(monkeypatch, batch_rows):
+    monkeypatch.setattr("tipscope.llm.token_files.BLOCK_BYTES", 5)
+    rows = [{"part": k // 7 * 2, "doc_id": k, "n": k, "offsets": [k] * (k % 3), "bits": bytes([k]) * 2} for k in range(20)]
+    types = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int64()), ("offsets", pa.list_(pa.int32())), ("bits", pa.binary())])
+    table = pa.Table.from_pylist(rows, types)
+    blocks = [x for b in _build_blocks(iter(table.to_batches(batch_rows))) for x in b.to_pylist()]
+    assert [(b["part"], b["block"], b["doc_ids"]) for b in blocks] == [
+        (part, k, ids[3 * k : 3 * k + 3]) for part, ids in ((0, list(range(7))), (2, list(range(7, 14))), (4, list(range(14, 20)))) for k in range(-(-len(ids) // 3))
+    ]
+    assert [x for b in blocks for x in b["offsets"]] == [x for r in rows for x in r["offsets"]]
+    assert b"".join(b["payload"] for b in blocks) == b"".join(r["bits"] for r in rows)
+
+
 def test_vectors_link_within_their_label(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.1], 0), (3, [1.0, 0.0], 1), (4, [0.0, 0.0], 0), (5, None, 0), (6, [1.0, float("nan")], 0), (7, [1.0, 0.0], None)]
     found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()

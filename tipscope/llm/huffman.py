@@ -64,13 +64,12 @@ class Code:
         first_byte = np.concatenate([[0], np.cumsum(n_bytes)])
         within = ends[:-1] - np.repeat(ends[where[:-1]], np.diff(where))
         at = within + np.repeat(first_byte[:-1] * 8, np.diff(where))
-        bits = np.zeros(first_byte[-1] * 8, np.uint8)
-        for k in range(int(lengths.max(initial=0))):
-            if k:
-                more = lengths > k
-                at, lengths, codes = at[more], lengths[more], codes[more]
-            bits[at + k] = (codes >> (lengths - 1 - k)) & 1
-        data = np.packbits(bits).tobytes()
+        # Each code lies in one or two 32-bit words. Codes share no bit, so adding them up sets every bit once.
+        word, size = at >> 5, (first_byte[-1] >> 2) + 2
+        spread = codes.astype(np.uint64) << (64 - lengths - (at & 31)).astype(np.uint64)
+        bits = np.bincount(word, spread >> np.uint64(32), size)
+        bits += np.bincount(word + 1, spread & np.uint64(0xFFFFFFFF), size)
+        data = bits.astype(">u4").tobytes()
         return [data[a:b] for a, b in zip(first_byte[:-1], first_byte[1:], strict=True)], within
 
     def decode(self, data: bytes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

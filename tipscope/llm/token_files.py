@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,74 +83,71 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None) -
     book = pa.table({"id": pa.array(used), "length": pa.array(lengths[used].astype(np.int32))})
     spark.createDataFrame(book).coalesce(1).write.parquet(f"{path}/codebook")
 
+    # Bounds of equal shares of the ids, so that the coded texts are shuffled once and never sampled.
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 10_000))
+    bounds = tokens.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    bounds = np.array(sorted({int(x) for x in bounds}), np.int64)
+
     def code_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths)
         for batch in batches:
+            doc_ids = batch.column("doc_id")
+            part = np.searchsorted(bounds, pc.fill_null(doc_ids, np.iinfo(np.int64).min).to_numpy())
             for first, last, ids, where in _ids(batch.column("ids"), dtype):
                 bits, within = code.encode(ids, where)
                 offsets = [within[a:b:STRIDE] for a, b in zip(where[:-1], where[1:], strict=True)]
-                yield pa.record_batch(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(np.diff(where)), pa.array(offsets, pa.list_(pa.int32())), pa.array(bits, pa.binary())],
-                    names=["doc_id", "n", "offsets", "bits"],
-                )
-
-    def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        size = block = 0
-
-        def close() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "part": rows[0]["part"],
-                        "block": block,
-                        "doc_ids": [r["doc_id"] for r in rows],
-                        "counts": [r["n"] for r in rows],
-                        "n_bytes": [len(r["bits"]) for r in rows],
-                        "offsets": [x for r in rows for x in r["offsets"]],
-                        "payload": b"".join(r["bits"] for r in rows),
-                    }
-                ],
-                pa.schema(
-                    [("part", pa.int32()), ("block", pa.int32())]
-                    + [(x, pa.list_(pa.int64())) for x in ("doc_ids", "counts", "n_bytes")]
-                    + [("offsets", pa.list_(pa.int32())), ("payload", pa.binary())]
-                ),
-            )
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                rows.append(row)
-                size += len(row["bits"])
-                if size >= BLOCK_BYTES:
-                    yield close()
-                    rows, size, block = [], 0, block + 1
-        if rows:
-            yield close()
-
-    coded = tokens.mapInArrow(code_documents, "doc_id long, n long, offsets array<int>, bits binary")
-    # Bounds of equal shares of the ids, so that the coded texts are shuffled once and never sampled.
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 10_000))
-    bounds = tokens.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    bounds = sorted({int(x) for x in bounds})
-    part = F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda x: x < F.col("doc_id"))) if bounds else F.lit(0)
-    ordered = coded.withColumn("part", part.cast("int")).repartition(len(bounds) + 1, "part").sortWithinPartitions("part", "doc_id")
-    ordered.mapInArrow(_by_part(build_blocks), _BLOCKS).write.parquet(f"{path}/blocks")
-
-
-def _by_part(build):
-    """Call ``build`` for each part's rows alone; a task may hold several parts, in order."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tipscope.llm.groups import whole_groups
-
-        for table in whole_groups(batches, "part"):
-            values = table.column("part").to_numpy()
-            edges = np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
-            for first, last in zip(edges[:-1], edges[1:], strict=True):
-                yield from build(table.slice(first, last - first).to_batches())
-
-    return run
+                columns = {
+                    "part": pa.array(part[first:last], pa.int32()),
+                    "doc_id": doc_ids.slice(first, last - first),
+                    "n": pa.array(np.diff(where)),
+                    "offsets": pa.array(offsets, pa.list_(pa.int32())),
+                    "bits": pa.array(bits, pa.binary()),
+                }
+                yield pa.record_batch(list(columns.values()), names=list(columns))
+
+    coded = tokens.mapInArrow(code_documents, "part int, doc_id long, n long, offsets array<int>, bits binary")
+    ordered = coded.repartition(len(bounds) + 1, "part").sortWithinPartitions("part", "doc_id")
+    ordered.mapInArrow(_build_blocks, _BLOCKS).write.parquet(f"{path}/blocks")
+
+
+def _block(rows: list[pa.RecordBatch], part: int, block: int) -> pa.RecordBatch:
+    """One block of coded documents."""
+    table = pa.Table.from_batches(rows).combine_chunks()
+    doc_ids, counts, offsets, bits = (pa.concat_arrays(table.column(x).chunks) for x in ("doc_id", "n", "offsets", "bits"))
+    in_one_row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    columns = {
+        "part": pa.array([part], pa.int32()),
+        "block": pa.array([block], pa.int32()),
+        "doc_ids": in_one_row(doc_ids),
+        "counts": in_one_row(counts),
+        "n_bytes": in_one_row(pc.binary_length(bits).cast(pa.int64())),
+        "offsets": in_one_row(offsets.flatten()),
+        "payload": pa.array([b"".join(bits.to_pylist())], pa.binary()),
+    }
+    return pa.record_batch(list(columns.values()), names=list(columns))
+
+
+def _build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents that come ordered by part; a task holds one open block at a time."""
+    held: list[pa.RecordBatch] = []
+    part = block = size = 0
+    for batch in batches:
+        while batch.num_rows:
+            parts = batch.column("part").to_numpy()
+            if held and parts[0] != part:
+                yield _block(held, part, block)
+                held, size = [], 0
+            if parts[0] != part:
+                part, block = int(parts[0]), 0
+            ends = size + np.cumsum(pc.binary_length(batch.column("bits")).to_numpy(), dtype=np.int64)
+            last = int(min(np.searchsorted(parts, part, side="right"), np.searchsorted(ends, BLOCK_BYTES) + 1))
+            held.append(batch.slice(0, last))
+            size, batch = int(ends[last - 1]), batch.slice(last)
+            if size >= BLOCK_BYTES:
+                yield _block(held, part, block)
+                held, size, block = [], 0, block + 1
+    if held:
+        yield _block(held, part, block)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
