@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise, repeat
+from itertools import chain, compress, repeat
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +25,8 @@ DEFAULT_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Bytes that a task spends on remembering the ids of pieces and words before it starts afresh.
 REMEMBERED_BYTES = 160 << 20
-#: What Python adds to each remembered text and its ids.
-ENTRY_BYTES = 180
+#: What a remembered text takes besides its characters and ids.
+ENTRY_BYTES = 160
 #: Bytes of text that are encoded in one go; a longer single text is taken alone.
 SLICE_BYTES = 1 << 21
 #: What a vocabulary appends to an id that ends a word.
@@ -60,6 +60,38 @@ def _strings(column: pa.Array) -> list[str]:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+class Known:
+    """Texts with their ids, which lie one after the other in a single array."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids = np.zeros(0, dtype)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.characters = 0
+
+    def find(self, texts: list[str]) -> np.ndarray:
+        """Each text's number, -1 for a new one."""
+        return np.fromiter(map(self.numbers.get, texts, repeat(-1)), np.int64, len(texts))
+
+    def add(self, texts: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Remember new texts, whose ids end at ``ends`` in ``ids``."""
+        self.numbers.update(zip(texts, range(len(self.starts), len(self.starts) + len(texts)), strict=True))
+        starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
+        self.starts = np.concatenate([self.starts, len(self.ids) + starts])
+        self.sizes = np.concatenate([self.sizes, ends - starts])
+        self.ids = np.concatenate([self.ids, ids])
+        self.characters += sum(map(len, texts))
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts with these numbers, and where each text's ids end."""
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
+    def n_bytes(self) -> int:
+        return len(self.starts) * ENTRY_BYTES + self.characters + self.ids.nbytes
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers each piece's ids.
 
@@ -77,9 +109,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.remembered = 0
+        self._forget()
         self.rule = _word_rule(json.loads(spec))
         if self.rule:
             self.word_tokenizer = Tokenizer.from_str(_for_words(json.loads(spec)))
@@ -90,29 +120,25 @@ class Encoder:
             self.last = np.zeros(max(vocabulary.values()) + 1, bool)
             self.last[[k for word, k in vocabulary.items() if word.endswith(WORD_END)]] = True
 
-    def _remember(self, known: dict, texts: list[str], ids: list[bytes]) -> None:
-        known.update(zip(texts, ids, strict=True))
-        self.remembered += len(texts) * ENTRY_BYTES + sum(map(len, texts)) + sum(map(len, ids))
-
-    def _learn_words(self, words: list[str]) -> None:
-        found = self.word_tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(found[0].ids, self.dtype)
-        ends = ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
-        data = ids.tobytes()
-        self._remember(self.words, words, [data[a:b] for a, b in pairwise([0, *ends])])
+    def _forget(self) -> None:
+        self.pieces = Known(self.dtype)
+        self.words = Known(self.dtype)
+        # The first word has no ids; it closes each piece in a list of words.
+        self.words.add(["\n"], np.zeros(0, self.dtype), np.zeros(1, np.int64))
 
     def _learn_by_rule(self, pieces: list[str]) -> None:
-        # The words of all these pieces in one list, each piece's closed by a line break.
         words = self.rule.findall("\n".join(pieces).lower() + "\n")
-        new = set(words).difference(self.words)
-        new.discard("\n")
-        if new:
-            self._learn_words(list(new))
-        ids = list(map(self.words.get, words, repeat(b"")))
-        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-        ends = ends[np.fromiter(map("\n".__eq__, words), bool, len(words))].tolist()
-        data = b"".join(ids)
-        self._remember(self.pieces, pieces, [data[a:b] for a, b in pairwise([0, *ends])])
+        numbers = self.words.find(words)
+        is_new = numbers < 0
+        if is_new.any():
+            found = list(compress(words, is_new))
+            new = list(set(found))
+            ids = self.word_tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids
+            ids = np.array(ids, self.dtype)
+            self.words.add(new, ids, np.flatnonzero(self.last[ids]) + 1)
+            numbers[is_new] = self.words.find(found)
+        ids, ends = self.words.take(numbers)
+        self.pieces.add(pieces, ids, ends[numbers == 0])
 
     def _learn(self, pieces: pa.Array) -> None:
         if self.rule:
@@ -122,33 +148,27 @@ class Encoder:
                 self._learn_by_rule(by_rule)
             pieces = pieces.filter(beyond)
         texts = _strings(pieces)
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        self._remember(self.pieces, texts, [np.array(e.ids, self.dtype).tobytes() for e in found])
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.pieces.add(texts, np.fromiter(chain.from_iterable(found), self.dtype), ends)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Ids of every text and the end id, as little-endian integers of ``dtype``; a null text counts as empty."""
-        if self.remembered > REMEMBERED_BYTES:
-            self.pieces.clear()
-            self.words.clear()
-            self.remembered = 0
+        if self.pieces.n_bytes() + self.words.n_bytes() > REMEMBERED_BYTES:
+            self._forget()
         cut = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = cut.flatten().dictionary_encode()
         distinct = _strings(coded.dictionary)
-        new = np.fromiter(map(self.pieces.__contains__, distinct), bool, len(distinct))
-        if not new.all():
-            self._learn(coded.dictionary.filter(pa.array(~new)))
-        ids = list(map(self.pieces.__getitem__, distinct))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
-        known = np.frombuffer(b"".join(ids), self.dtype)
-        # Where each piece of the texts takes its ids from, and where they end.
-        codes = coded.indices.to_numpy()
-        counts = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        out = known[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts) + np.arange(ends[-1])]
-        text_ends = ends[np.cumsum(pc.list_value_length(cut).to_numpy())]
-        out = np.insert(out, text_ends, END_ID)
+        numbers = self.pieces.find(distinct)
+        is_new = numbers < 0
+        if is_new.any():
+            self._learn(coded.dictionary.filter(pa.array(is_new)))
+            numbers[is_new] = self.pieces.find(list(compress(distinct, is_new)))
+        ids, ends = self.pieces.take(numbers[coded.indices.to_numpy()])
+        text_ends = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(cut).to_numpy())]
+        ids = np.insert(ids, text_ends, END_ID)
         offsets = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)]) * self.dtype.itemsize
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=2)
