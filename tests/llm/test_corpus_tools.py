@@ -16,7 +16,8 @@ from tipscope.llm.mixing import share_budget
 from tipscope.llm.near_documents import similar_documents
 from tipscope.llm.near_vectors import _find_links, similar_vectors
 from tipscope.llm.packing import pack, plan_bins
-from tipscope.llm.passages import compact_windows, repeated_passages, similar_stretches
+from tipscope.llm import passages
+from tipscope.llm.passages import compact_windows, repeated_passages, repeated_regions, run_marks, similar_stretches, unchanged_run
 from tipscope.llm.token_files import _build_blocks
 from tipscope.llm.vector_search import integer_vectors, largest_inner_products
 
@@ -77,6 +78,37 @@ def test_a_passage_is_found_behind_texts_with_its_phrases(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.other_doc_id) for r in found} == {(20, 30, 60, 21), (21, 30, 60, 20)}
 
 
+def test_texts_that_share_only_phrases_have_no_windows(spark, monkeypatch):
+    rows_of = {}
+
+    def counted(table):
+        kept = stored(table)
+        rows_of.setdefault(tuple(kept.columns), kept.count())
+        return kept
+
+    monkeypatch.setattr(passages, "stored", counted)
+    monkeypatch.setattr(passages, "release", lambda *tables: None)
+    phrases = [" ".join(f"p{k}_{j}" for j in range(7)) for k in range(8)]
+    rows = [(d, " ".join(f"{p} own{d}_{k}" for k, p in enumerate(phrases[d:] + phrases[:d]))) for d in range(8)]
+    assert repeated_passages(spark.createDataFrame(rows, TEXTS)).count() == 0
+    assert rows_of["key", "doc_id", "k", "left", "centre", "right"] == 0
+
+
+def test_regions_hold_every_passage():
+    draw = np.random.default_rng(3)
+    assert unchanged_run(46, 0.8) == 12
+    for least, share in ((46, 0.8), (46, 0.6), (20, 0.9), (10, 0.5), (46, 1.0)):
+        for _ in range(200):
+            text = draw.integers(0, 1 << 62, 400).astype(np.uint64)
+            size = int(draw.integers(least, 200))
+            same = np.ones(size, bool)
+            for at in draw.permutation(size - 4)[: int((1 - share) * size + 1e-6) // 4]:
+                same[at : at + 4] = False
+            other = np.where(same, text[100 : 100 + size], draw.integers(0, 1 << 62, size).astype(np.uint64))
+            marks = run_marks(other, unchanged_run(least, share))
+            assert any(a <= 100 and 100 + size <= b for a, b in repeated_regions(text, marks, least, share)), (least, share, size)
+
+
 def test_windows_hold_every_stretch_once():
     hashes = np.random.default_rng(1).permutation(30).astype(np.uint64)
     windows = list(compact_windows(hashes, 4))
