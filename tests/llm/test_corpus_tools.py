@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tipscope.llm.components import release, stored
+from tipscope.llm.components import SHUFFLE_CLEANUP, release, stored
 from tipscope.llm.huffman import STRIDE, Code, code_lengths
 from tipscope.llm.lines import line_groups, remove_repeated_lines
 from tipscope.llm.main_text import Page
@@ -91,6 +92,19 @@ def test_a_text_of_one_repeated_word_has_shallow_windows():
     assert sum(right - left for left, _, right in windows) < 20 * 100_000 + 100_000 * 1024
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP)
+    table = stored(spark.range(1000).repartition(4))
+    for _ in range(50):  # Spark deletes them in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
 def test_released_tables_leave_no_files(spark):
     table = stored(spark.range(5))
     folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
